@@ -305,3 +305,127 @@ __all__ = [
     "top_tone_words_by_day",
     "topic_share_by_day",
 ]
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# input tables registered as views under their own names. Tests compare the
+# Spark jobs with these.
+
+# Token array of a text column, written for the placeholder TEXT.
+TOKENS_SQL = r"""regexp_extract_all(
+  regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+    lower(coalesce(TEXT, '')) || ' ',
+    '(\.{2,}|--|[;@#$%&?!*()\[\]{}<>"«»“”‘’„])', ' \1 ', 'g'),
+    '([:,])([^0-9])', ' \1 \2', 'g'),
+    '([^.])\.(''?)\s', '\1 . \2 ', 'g'),
+    '([^''\s])(n''t|''ll|''re|''ve|''s|''m|''d|'')\s', '\1 \2 ', 'g'),
+    '\b(?:(can)(not)|(gon|wan)(na)|(got)(ta)|(gim|lem)(me))\b', ' \1\3\5\7 \2\4\6\8 ', 'g'),
+  '[^\s\p{Z}]+')"""
+
+TOKENIZE_TEXT_SQL = f"""
+SELECT comment_id, scraped_at, tokens, len(tokens)::INTEGER AS n_tokens
+FROM (SELECT comment_id, scraped_at, {TOKENS_SQL.replace('TEXT', 'comment_text')} AS tokens FROM forum_comments)
+"""
+
+CRITERION_WORDS_SQL = "SELECT DISTINCT lower(word) AS word FROM finance_lexicon WHERE negative > 0"
+
+SCORE_COMMENTS_SQL = f"""
+WITH w AS (SELECT list(DISTINCT lower(word)) AS words FROM finance_lexicon WHERE negative > 0),
+t AS (SELECT comment_id, scraped_at, comment_time, {TOKENS_SQL.replace('TEXT', 'comment_text')} AS tokens FROM forum_comments)
+SELECT comment_id, scraped_at, comment_time,
+       CASE WHEN len(tokens) = 0 THEN 0.0
+            ELSE len(list_filter(tokens, lambda x: list_contains(w.words, x)))::DOUBLE / len(tokens) END AS score
+FROM t, w
+"""
+
+FILTER_TOPIC_COMMENTS_SQL = """
+SELECT * FROM forum_comments WHERE comment_text IS NOT NULL AND regexp_matches(comment_text, '(?i)(?:dail|dailom)')
+"""
+
+LATEST_COMMENT_SNAPSHOTS_SQL = """
+SELECT DISTINCT ON (comment_id) * FROM forum_comments ORDER BY comment_id, scraped_at DESC
+"""
+
+COMMENT_DAYS_SQL = "SELECT comment_id, scraped_at, CAST(comment_time AS DATE) AS comment_date FROM forum_comments"
+
+# Typed (date, price) quotes of the default asset.
+_DAIL_PRICES_SQL = r"""
+SELECT CAST(substr(regexp_replace(replace(date, '"', ''), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 1, 10) AS DATE) AS date,
+       TRY_CAST(nullif(regexp_replace(replace(price, '"', ''), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS DOUBLE) AS price
+FROM price_quotes WHERE symbol = 'DAIL'
+"""
+
+
+def _scored_sql(source: str, criteria: tuple[str, ...] = ("negative",)) -> str:
+    """Per-row scores of ``source`` rows (with comment_text, comment_time) for each criterion."""
+    words = ", ".join(
+        f"(SELECT list(DISTINCT lower(word)) FROM finance_lexicon WHERE {c} > 0) AS w_{c}" for c in criteria
+    )
+    scores = ", ".join(
+        f"CASE WHEN len(tokens) = 0 THEN 0.0 ELSE len(list_filter(tokens, lambda x: list_contains(w_{c}, x)))::DOUBLE / len(tokens) END AS {c}_score"
+        for c in criteria
+    )
+    return f"""
+SELECT s.*, {scores} FROM (
+  SELECT src.*, CAST(comment_time AS DATE) AS comment_date, {TOKENS_SQL.replace('TEXT', 'comment_text')} AS tokens, {words}
+  FROM ({source}) src) s
+"""
+
+
+DAILY_TONE_AND_PRICE_SQL = f"""
+WITH d AS (
+  SELECT comment_date, avg(negative_score) AS avg_negative_score
+  FROM ({_scored_sql(FILTER_TOPIC_COMMENTS_SQL)}) WHERE comment_date IS NOT NULL GROUP BY comment_date)
+SELECT d.comment_date, d.avg_negative_score, p.date, p.price
+FROM d LEFT JOIN ({_DAIL_PRICES_SQL}) p ON d.comment_date = p.date
+"""
+
+DAILY_TONE_DEDUPED_SQL = f"""
+WITH d AS (
+  SELECT comment_date, avg(negative_score) AS avg_negative_score
+  FROM ({_scored_sql(f"SELECT * FROM ({LATEST_COMMENT_SNAPSHOTS_SQL}) WHERE comment_text IS NOT NULL AND regexp_matches(comment_text, '(?i)(?:dail|dailom)')")})
+  WHERE comment_date IS NOT NULL GROUP BY comment_date)
+SELECT d.comment_date, d.avg_negative_score, p.date, p.price
+FROM d LEFT JOIN ({_DAIL_PRICES_SQL}) p ON d.comment_date = p.date
+"""
+
+TONE_IN_WINDOW_SQL = f"""
+SELECT * FROM ({DAILY_TONE_AND_PRICE_SQL}) WHERE comment_date BETWEEN DATE '2024-03-01' AND DATE '2024-06-30'
+"""
+
+DAILY_TONE_PARTITIONED_WRITE_SQL = f"""
+SELECT *, CAST(date_trunc('month', comment_date) AS DATE) AS month FROM ({DAILY_TONE_AND_PRICE_SQL})
+"""
+
+DAILY_TONE_ALL_CRITERIA_SQL = f"""
+SELECT comment_date, count(*) AS n_comments, avg(negative_score) AS avg_negative_score,
+       avg(positive_score) AS avg_positive_score, avg(uncertainty_score) AS avg_uncertainty_score,
+       avg(litigious_score) AS avg_litigious_score
+FROM ({_scored_sql(FILTER_TOPIC_COMMENTS_SQL, ("negative", "positive", "uncertainty", "litigious"))})
+WHERE comment_date IS NOT NULL GROUP BY comment_date
+"""
+
+TOPIC_SHARE_BY_DAY_SQL = """
+SELECT CAST(comment_time AS DATE) AS comment_date, count(*) AS n_comments,
+       count(*) FILTER (WHERE comment_text IS NOT NULL AND regexp_matches(comment_text, '(?i)(?:dail|dailom)')) AS n_topic,
+       n_topic / n_comments AS share
+FROM forum_comments WHERE comment_time IS NOT NULL GROUP BY 1
+"""
+
+LEXICON_NORMALIZED_SQL = r"""
+SELECT lower(regexp_replace(word, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS word, count(*) AS n_rows,
+       bool_or(negative > 0) AS in_negative, bool_or(positive > 0) AS in_positive,
+       bool_or(uncertainty > 0) AS in_uncertainty, bool_or(litigious > 0) AS in_litigious,
+       bool_or(strong_modal > 0) AS in_strong_modal, bool_or(weak_modal > 0) AS in_weak_modal,
+       bool_or(constraining > 0) AS in_constraining
+FROM finance_lexicon WHERE word IS NOT NULL GROUP BY 1
+"""
+
+DAILY_TEXT_PROFILE_SQL = f"""
+SELECT CAST(comment_time AS DATE) AS comment_date, count(*) AS n_comments,
+       sum(len({TOKENS_SQL.replace('TEXT', 'comment_text')}))::BIGINT AS n_tokens,
+       n_tokens / n_comments AS mean_tokens,
+       count(*) FILTER (WHERE comment_text IS NULL OR regexp_matches(comment_text, '^[\\s\\p{{Z}}]*$')) AS n_empty,
+       count(*) FILTER (WHERE regexp_replace(comment_text, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') IN ('[deleted]', '[removed]')) AS n_removed
+FROM forum_comments WHERE comment_time IS NOT NULL GROUP BY 1
+"""
