@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tonetide.functions.text import tokenize
 from tonetide.operators.comments import COMMENT_COLUMNS, comment_days, latest_snapshots, scored_comments
 from tonetide.plans import common
+from tonetide.plans.tone import LATEST_COMMENT_SNAPSHOTS_SQL, scored_rows_sql
 
 DELETED = "[deleted]"
 DAILY_THREAD = 5000000000001
@@ -141,3 +142,43 @@ def approx_frequent_tokens(spark: SparkSession, tables_dir: str, s: float = 0.00
     staged = common.staged(counts, "token_counts")
     total = staged.agg(F.sum("approx_count")).first()[0] or 0
     return staged.where(F.col("approx_count") >= F.lit(s * total))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the input tables
+# registered as views under their own names.
+
+_SCORED_SNAPSHOTS_SQL = scored_rows_sql(LATEST_COMMENT_SNAPSHOTS_SQL)
+
+THREAD_TONE_SQL = f"""
+SELECT post_id, arg_max_null(board, (scraped_at, comment_id)) AS board, arg_max_null(post_title, (scraped_at, comment_id)) AS post_title,
+       count(*) AS n_comments, count(DISTINCT author) FILTER (WHERE author <> '[deleted]') AS n_authors,
+       min(comment_time) AS first_time, max(comment_time) AS last_time, avg(negative_score) AS avg_negative_score
+FROM ({_SCORED_SNAPSHOTS_SQL}) GROUP BY post_id
+"""
+
+BOARD_DAILY_TONE_SQL = f"""
+SELECT board, comment_date, count(*) AS n_comments, avg(negative_score) AS avg_negative_score
+FROM ({_SCORED_SNAPSHOTS_SQL}) WHERE comment_date IS NOT NULL GROUP BY board, comment_date
+"""
+
+AUTHOR_ACTIVITY_SQL = f"""
+SELECT author, count(*) AS n_comments, count(DISTINCT post_id) AS n_threads, count(DISTINCT comment_date) AS n_days,
+       sum(score)::BIGINT AS total_score, avg(negative_score) AS avg_negative_score
+FROM ({_SCORED_SNAPSHOTS_SQL}) WHERE author <> '[deleted]' GROUP BY author
+"""
+
+HOT_THREAD_HOURLY_TONE_SQL = f"""
+SELECT date_trunc('hour', comment_time) AS hour_start, count(*) AS n_comments,
+       count(DISTINCT author) FILTER (WHERE author <> '[deleted]') AS n_authors, avg(negative_score) AS avg_negative_score
+FROM ({_SCORED_SNAPSHOTS_SQL}) WHERE post_id = 5000000000001 AND comment_time IS NOT NULL GROUP BY 1
+"""
+
+SCRAPE_LAG_BY_DAY_SQL = """
+WITH f AS (SELECT comment_id, min(scraped_at) AS first_scraped, arg_min_null(comment_time, scraped_at) AS comment_time
+           FROM forum_comments GROUP BY comment_id),
+l AS (SELECT CAST(comment_time AS DATE) AS comment_date, epoch_us(first_scraped) - epoch_us(comment_time) AS lag_us
+      FROM f WHERE comment_time IS NOT NULL)
+SELECT comment_date, count(*) AS n_comments, count(*) FILTER (WHERE lag_us > 86400000000) AS n_late_1d,
+       count(*) FILTER (WHERE lag_us > 7 * 86400000000) AS n_late_7d, max(lag_us) / 3600000000.0 AS max_lag_hours
+FROM l GROUP BY comment_date
+"""

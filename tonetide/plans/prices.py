@@ -114,3 +114,69 @@ def bars_round_trip_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rolling_price_volatility(spark: SparkSession, tables_dir: str, w: int = 30) -> DataFrame:
     """Trailing ``w``-day sample volatility of daily log returns per asset."""
     return ops.rolling_volatility(common.bars(spark, tables_dir), w)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the input tables
+# registered as views under their own names.
+
+CLEAN_PRICE_EXPORT_SQL = """
+SELECT replace(symbol, '"', '') AS symbol, replace(date, '"', '') AS date, replace(price, '"', '') AS price,
+       replace(market_cap, '"', '') AS market_cap, replace(volume_24h, '"', '') AS volume_24h,
+       replace(export_name, '"', '') AS export_name
+FROM price_quotes
+"""
+
+CLEAN_PRICE_QUOTES_SQL = r"""
+SELECT symbol, CAST(substr(regexp_replace(replace(date, '"', ''), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 1, 10) AS DATE) AS date,
+       TRY_CAST(nullif(regexp_replace(replace(price, '"', ''), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS DOUBLE) AS price,
+       export_name
+FROM price_quotes
+"""
+
+_DISTINCT_BARS_SQL = "SELECT DISTINCT * FROM daily_bars"
+
+FIRST_BAR_DAYS_SQL = """
+SELECT row_number() OVER (ORDER BY date)::INTEGER AS position, symbol, date, open, high, low, close, volume
+FROM daily_bars WHERE symbol = 'DAIL' ORDER BY date LIMIT 5
+"""
+
+BAR_QUALITY_ISSUES_SQL = """
+WITH c AS (SELECT symbol, date, count(*) AS n_copies FROM daily_bars GROUP BY symbol, date),
+g AS (SELECT c.symbol, c.date, c.n_copies,
+             EXISTS (SELECT 1 FROM c p2 WHERE p2.symbol = c.symbol AND p2.date = c.date - INTERVAL 2 DAY)
+             AND NOT EXISTS (SELECT 1 FROM c p1 WHERE p1.symbol = c.symbol AND p1.date = c.date - INTERVAL 1 DAY) AS gap
+      FROM c),
+b AS (SELECT d.*, g.n_copies, g.gap FROM daily_bars d JOIN g USING (symbol, date)),
+r AS (
+  SELECT symbol, date, 'duplicate' AS rule, n_copies FROM b WHERE n_copies > 1
+  UNION ALL SELECT symbol, date, 'high_below', n_copies FROM b WHERE high < greatest(open, close, low)
+  UNION ALL SELECT symbol, date, 'low_above', n_copies FROM b WHERE low > least(open, close)
+  UNION ALL SELECT symbol, date, 'non_positive', n_copies FROM b WHERE open <= 0 OR high <= 0 OR low <= 0 OR close <= 0
+  UNION ALL SELECT symbol, date, 'negative_volume', n_copies FROM b WHERE volume < 0
+  UNION ALL SELECT symbol, date, 'gap', n_copies FROM b WHERE gap)
+SELECT * FROM r
+"""
+
+RECONCILE_QUOTES_WITH_BARS_SQL = f"""
+WITH q AS (SELECT symbol, date, price AS quote_price FROM ({CLEAN_PRICE_QUOTES_SQL}) WHERE price IS NOT NULL),
+b AS (SELECT symbol, date, close FROM ({_DISTINCT_BARS_SQL})),
+m AS (SELECT coalesce(q.symbol, b.symbol) AS symbol, coalesce(q.date, b.date) AS date, quote_price, close
+      FROM q FULL OUTER JOIN b ON q.symbol = b.symbol AND q.date = b.date)
+SELECT symbol, date, quote_price, close,
+       CASE WHEN quote_price IS NOT NULL AND close IS NOT NULL AND close <> 0 THEN abs(quote_price - close) / close END AS rel_diff,
+       CASE WHEN close IS NULL THEN 'quote_only' WHEN quote_price IS NULL THEN 'bar_only'
+            WHEN abs(quote_price - close) / close <= 0.02 THEN 'match' ELSE 'mismatch' END AS status
+FROM m
+"""
+
+BARS_ROUND_TRIP_CSV_SQL = "SELECT symbol, date, open, high, low, close, volume FROM daily_bars"
+
+ROLLING_PRICE_VOLATILITY_SQL = """
+WITH b AS (SELECT DISTINCT symbol, date, close FROM daily_bars),
+r AS (SELECT b.symbol, b.date, ln(b.close / p.close) AS log_return
+      FROM b JOIN b p ON p.symbol = b.symbol AND p.date = b.date - INTERVAL 1 DAY)
+SELECT r.symbol, r.date, r.log_return, count(w.log_return) AS n,
+       CASE WHEN count(w.log_return) >= 2 THEN stddev_samp(w.log_return) END AS volatility
+FROM r JOIN r w ON w.symbol = r.symbol AND w.date BETWEEN r.date - INTERVAL 29 DAY AND r.date
+GROUP BY r.symbol, r.date, r.log_return
+"""

@@ -356,7 +356,7 @@ FROM price_quotes WHERE symbol = 'DAIL'
 """
 
 
-def _scored_sql(source: str, criteria: tuple[str, ...] = ("negative",)) -> str:
+def scored_rows_sql(source: str, criteria: tuple[str, ...] = ("negative",)) -> str:
     """Per-row scores of ``source`` rows (with comment_text, comment_time) for each criterion."""
     words = ", ".join(
         f"(SELECT list(DISTINCT lower(word)) FROM finance_lexicon WHERE {c} > 0) AS w_{c}" for c in criteria
@@ -375,7 +375,7 @@ SELECT s.*, {scores} FROM (
 DAILY_TONE_AND_PRICE_SQL = f"""
 WITH d AS (
   SELECT comment_date, avg(negative_score) AS avg_negative_score
-  FROM ({_scored_sql(FILTER_TOPIC_COMMENTS_SQL)}) WHERE comment_date IS NOT NULL GROUP BY comment_date)
+  FROM ({scored_rows_sql(FILTER_TOPIC_COMMENTS_SQL)}) WHERE comment_date IS NOT NULL GROUP BY comment_date)
 SELECT d.comment_date, d.avg_negative_score, p.date, p.price
 FROM d LEFT JOIN ({_DAIL_PRICES_SQL}) p ON d.comment_date = p.date
 """
@@ -383,7 +383,7 @@ FROM d LEFT JOIN ({_DAIL_PRICES_SQL}) p ON d.comment_date = p.date
 DAILY_TONE_DEDUPED_SQL = f"""
 WITH d AS (
   SELECT comment_date, avg(negative_score) AS avg_negative_score
-  FROM ({_scored_sql(f"SELECT * FROM ({LATEST_COMMENT_SNAPSHOTS_SQL}) WHERE comment_text IS NOT NULL AND regexp_matches(comment_text, '(?i)(?:dail|dailom)')")})
+  FROM ({scored_rows_sql(f"SELECT * FROM ({LATEST_COMMENT_SNAPSHOTS_SQL}) WHERE comment_text IS NOT NULL AND regexp_matches(comment_text, '(?i)(?:dail|dailom)')")})
   WHERE comment_date IS NOT NULL GROUP BY comment_date)
 SELECT d.comment_date, d.avg_negative_score, p.date, p.price
 FROM d LEFT JOIN ({_DAIL_PRICES_SQL}) p ON d.comment_date = p.date
@@ -401,7 +401,7 @@ DAILY_TONE_ALL_CRITERIA_SQL = f"""
 SELECT comment_date, count(*) AS n_comments, avg(negative_score) AS avg_negative_score,
        avg(positive_score) AS avg_positive_score, avg(uncertainty_score) AS avg_uncertainty_score,
        avg(litigious_score) AS avg_litigious_score
-FROM ({_scored_sql(FILTER_TOPIC_COMMENTS_SQL, ("negative", "positive", "uncertainty", "litigious"))})
+FROM ({scored_rows_sql(FILTER_TOPIC_COMMENTS_SQL, ("negative", "positive", "uncertainty", "litigious"))})
 WHERE comment_date IS NOT NULL GROUP BY comment_date
 """
 
