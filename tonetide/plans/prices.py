@@ -180,3 +180,41 @@ SELECT r.symbol, r.date, r.log_return, count(w.log_return) AS n,
 FROM r JOIN r w ON w.symbol = r.symbol AND w.date BETWEEN r.date - INTERVAL 29 DAY AND r.date
 GROUP BY r.symbol, r.date, r.log_return
 """
+
+# Payload bodies whose daily series is a JSON object, with that object.
+_SERIES_SQL = """
+SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+                 AND json_type(json_extract(body, '$."Time Series (Digital Currency Daily)"')) = 'OBJECT'
+               THEN json_extract(body, '$."Time Series (Digital Currency Daily)"') END AS series
+FROM api_payloads
+"""
+
+REJECTED_PRICE_PAYLOADS_SQL = f"SELECT payload_id, symbol, http_status, body FROM ({_SERIES_SQL}) WHERE series IS NULL"
+
+
+def _field_sql(key: str) -> str:
+    return f"""TRY_CAST(nullif(trim(json_extract_string(series, '$."' || k || '"."{key}"')), '') AS DOUBLE)"""
+
+
+INGEST_PRICE_PAYLOADS_SQL = f"""
+SELECT payload_id, symbol, market, TRY_CAST(k AS DATE) AS date,
+       {_field_sql('1. open')} AS open, {_field_sql('2. high')} AS high, {_field_sql('3. low')} AS low,
+       {_field_sql('4. close')} AS close, {_field_sql('5. volume')} AS volume, fetched_at
+FROM (SELECT *, unnest(json_keys(series)) AS k FROM ({_SERIES_SQL}) WHERE series IS NOT NULL)
+"""
+
+CURRENT_BARS_FROM_PAYLOADS_SQL = f"""
+SELECT symbol, market, date, open, high, low, close, volume, payload_id
+FROM ({INGEST_PRICE_PAYLOADS_SQL})
+QUALIFY row_number() OVER (PARTITION BY symbol, market, date ORDER BY fetched_at DESC, payload_id DESC) = 1
+"""
+
+PAYLOAD_COVERAGE_SQL = f"""
+WITH c AS (SELECT symbol, market, count(*) AS n_payloads, count(*) FILTER (WHERE series IS NULL) AS n_rejected
+           FROM ({_SERIES_SQL}) GROUP BY symbol, market),
+d AS (SELECT symbol, market, count(DISTINCT date) AS n_days, min(date) AS first_date, max(date) AS last_date
+      FROM ({CURRENT_BARS_FROM_PAYLOADS_SQL}) GROUP BY symbol, market)
+SELECT c.symbol, c.market, n_payloads, n_rejected, coalesce(n_days, 0) AS n_days, first_date, last_date,
+       coalesce(datediff('day', first_date, last_date) + 1 - n_days, 0) AS n_missing_days
+FROM c LEFT JOIN d USING (symbol, market)
+"""
