@@ -54,7 +54,9 @@ def diff(spark_rows, duck_rows, limit: int = 5):
 
 
 def assert_same(df, con, sql, columns=None):
-    cols = columns or df.columns
+    """Columns default to those of the Spark result that the SQL also returns."""
+    sql_cols = con.sql(sql).columns
+    cols = columns or [c for c in df.columns if c in sql_cols]
     s_rows = rows_of_spark(df, cols)
     d_rows = rows_of_duck(con, sql, cols)
     only_s, only_d = diff(s_rows, d_rows)

@@ -13,6 +13,7 @@ from tonetide.operators.regression import ols_fit, with_inference
 from tonetide.functions.stats import t_two_sided_p
 from tonetide.plans import common
 from tonetide.plans.headlines import headline_tone_frame
+from tonetide.plans.tone import scored_rows_sql
 
 
 def mentions_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,3 +128,70 @@ def tone_price_fit_by_asset(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(ok, F.lit(1.0) - F.col("sse") / F.col("syy")).alias("r_squared"),
         F.when(ok, t_two_sided_p(F.col("t_slope"), F.col("df_resid"))).alias("slope_p_value"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the input tables
+# registered as views under their own names.
+
+ASSET_MENTIONS_DAILY_SQL = f"""
+WITH s AS (SELECT DISTINCT symbol FROM daily_bars WHERE symbol IS NOT NULL),
+c AS ({scored_rows_sql("SELECT comment_text, comment_time FROM forum_comments WHERE comment_text IS NOT NULL AND comment_time IS NOT NULL")})
+SELECT s.symbol, c.comment_date, count(*) AS n_comments, avg(c.negative_score) AS avg_negative_score
+FROM c JOIN s ON strpos(lower(c.comment_text), lower(s.symbol)) > 0
+GROUP BY s.symbol, c.comment_date
+"""
+
+_RETURNS_SQL = """
+WITH b AS (SELECT DISTINCT symbol, date, close FROM daily_bars)
+SELECT b.symbol, b.date, b.close, b.close / p.close - 1 AS ret_same, n.close / b.close - 1 AS ret_next
+FROM b LEFT JOIN b p ON p.symbol = b.symbol AND p.date = b.date - INTERVAL 1 DAY
+       LEFT JOIN b n ON n.symbol = b.symbol AND n.date = b.date + INTERVAL 1 DAY
+"""
+
+TONE_VS_NEXT_DAY_RETURN_SQL = f"""
+SELECT m.symbol, m.comment_date, m.n_comments, m.avg_negative_score, r.close, r.ret_same, r.ret_next
+FROM ({ASSET_MENTIONS_DAILY_SQL}) m LEFT JOIN ({_RETURNS_SQL}) r ON r.symbol = m.symbol AND r.date = m.comment_date
+"""
+
+ROLLING_TONE_RETURN_CORRELATION_SQL = f"""
+WITH t AS (SELECT * FROM ({TONE_VS_NEXT_DAY_RETURN_SQL}) WHERE ret_next IS NOT NULL)
+SELECT a.symbol, a.comment_date, count(*) AS n,
+       CASE WHEN count(*) >= 3 AND var_pop(b.avg_negative_score) > 0 AND var_pop(b.ret_next) > 0
+            THEN greatest(-1.0, least(1.0, covar_pop(b.avg_negative_score, b.ret_next)
+                 / sqrt(var_pop(b.avg_negative_score) * var_pop(b.ret_next)))) END AS corr
+FROM t a JOIN t b ON b.symbol = a.symbol AND b.comment_date BETWEEN a.comment_date - INTERVAL 29 DAY AND a.comment_date
+GROUP BY a.symbol, a.comment_date
+"""
+
+TONE_EVENT_WINDOW_SQL = f"""
+WITH e AS (SELECT symbol, date FROM ({_RETURNS_SQL}) WHERE ret_same <= -0.2),
+m AS ({ASSET_MENTIONS_DAILY_SQL})
+SELECT e.symbol, (m.comment_date - e.date)::INTEGER AS offset, count(*) AS n_events, avg(m.avg_negative_score) AS avg_negative_score
+FROM e JOIN m ON m.symbol = e.symbol AND m.comment_date BETWEEN e.date - INTERVAL 5 DAY AND e.date + INTERVAL 5 DAY
+GROUP BY 1, 2
+"""
+
+WEEKLY_TONE_AND_RETURN_SQL = f"""
+WITH m AS (SELECT symbol, CAST(date_trunc('week', comment_date) AS DATE) AS week_start, n_comments, avg_negative_score
+           FROM ({ASSET_MENTIONS_DAILY_SQL})),
+t AS (SELECT symbol, week_start, sum(n_comments)::BIGINT AS n_comments,
+             sum(avg_negative_score * n_comments) / sum(n_comments) AS avg_negative_score FROM m GROUP BY 1, 2),
+w AS (SELECT symbol, CAST(date_trunc('week', date) AS DATE) AS week_start, arg_max(close, date) AS last_close
+      FROM (SELECT DISTINCT * FROM daily_bars) GROUP BY 1, 2)
+SELECT t.symbol, t.week_start, t.n_comments, t.avg_negative_score, w.last_close / p.last_close - 1 AS week_return
+FROM t LEFT JOIN w ON w.symbol = t.symbol AND w.week_start = t.week_start
+       LEFT JOIN w p ON p.symbol = t.symbol AND p.week_start = t.week_start - INTERVAL 7 DAY
+"""
+
+TONE_PRICE_FIT_BY_ASSET_SQL = f"""
+WITH p AS (SELECT m.symbol, m.avg_negative_score AS x, b.close AS y
+           FROM ({ASSET_MENTIONS_DAILY_SQL}) m JOIN (SELECT DISTINCT symbol, date, close FROM daily_bars) b
+             ON b.symbol = m.symbol AND b.date = m.comment_date),
+f AS (SELECT symbol, count(*) AS n, regr_intercept(y, x) AS a, regr_slope(y, x) AS b,
+             regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy FROM p GROUP BY symbol)
+SELECT symbol, n,
+       CASE WHEN n > 2 AND sxx > 0 AND syy > 0 THEN a END AS intercept,
+       CASE WHEN n > 2 AND sxx > 0 AND syy > 0 THEN b END AS slope,
+       CASE WHEN n > 2 AND sxx > 0 AND syy > 0 THEN 1 - greatest(syy - b * sxy, 0) / syy END AS r_squared
+FROM f
+"""

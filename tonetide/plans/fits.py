@@ -20,7 +20,7 @@ from tonetide.operators.regression import (
     ols_predict,
 )
 from tonetide.plans import common
-from tonetide.plans.tone import DEFAULT_SYMBOL, DEFAULT_WINDOW, daily_tone_all_criteria_frame, daily_tone_frame, symbol_prices
+from tonetide.plans.tone import DAILY_TONE_AND_PRICE_SQL, DEFAULT_SYMBOL, DEFAULT_WINDOW, daily_tone_all_criteria_frame, daily_tone_frame, symbol_prices
 
 X = "avg_negative_score"
 Y = "price"
@@ -114,3 +114,55 @@ def multi_criterion_price_fit(
     xs = ["avg_negative_score", "avg_positive_score", "avg_uncertainty_score", "avg_litigious_score"]
     staged = common.staged(rows.select("comment_date", "price", *xs), "multi_fit_rows")
     return multi_ols(staged, "price", xs, ["intercept", "negative", "positive", "uncertainty", "litigious"])
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the input tables
+# registered as views under their own names. DuckDB has no Student t
+# distribution, so p-values and intervals are checked by unit tests instead.
+
+_WINDOW_ROWS_SQL = f"SELECT * FROM ({DAILY_TONE_AND_PRICE_SQL}) WHERE comment_date BETWEEN DATE '2024-03-01' AND DATE '2024-06-30'"
+
+_FIT_SQL = f"""
+SELECT count(*) AS n, avg(avg_negative_score) AS mean_x, avg(price) AS mean_y,
+       coalesce(regr_sxx(price, avg_negative_score), 0) AS sxx, coalesce(regr_syy(price, avg_negative_score), 0) AS syy,
+       coalesce(regr_sxy(price, avg_negative_score), 0) AS sxy
+FROM ({_WINDOW_ROWS_SQL}) WHERE price IS NOT NULL AND avg_negative_score IS NOT NULL
+"""
+
+TONE_PRICE_FIT_SQL = f"""
+SELECT n, CASE WHEN n >= 2 AND sxx > 0 THEN mean_y - sxy / sxx * mean_x END AS intercept,
+       CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope, mean_x, mean_y, sxx, syy, sxy
+FROM ({_FIT_SQL})
+"""
+
+REGRESS_PRICE_ON_TONE_SQL = f"""
+SELECT w.comment_date, w.avg_negative_score, w.price, f.intercept + f.slope * w.avg_negative_score AS predicted_price
+FROM ({_WINDOW_ROWS_SQL}) w, ({TONE_PRICE_FIT_SQL}) f
+"""
+
+TONE_PRICE_FIT_STATS_SQL = f"""
+WITH f AS ({TONE_PRICE_FIT_SQL}),
+s AS (SELECT *, greatest(syy - slope * sxy, 0) AS sse FROM f),
+ok AS (SELECT *, n > 2 AND sxx > 0 AND syy > 0 AND sse > 0 AS good FROM s)
+SELECT n, 1 AS df_model, n - 2 AS df_resid,
+       CASE WHEN good THEN 1 - sse / syy END AS r_squared,
+       CASE WHEN good THEN 1 - (sse / syy) * (n - 1) / (n - 2) END AS adj_r_squared,
+       CASE WHEN good THEN slope * slope / (sse / (n - 2) / sxx) END AS f_value,
+       CASE WHEN good THEN -n / 2 * (ln(2 * pi()) + ln(sse / n) + 1) END AS log_likelihood,
+       CASE WHEN good THEN 4 + n * (ln(2 * pi()) + ln(sse / n) + 1) END AS aic,
+       CASE WHEN good THEN 2 * ln(n) + n * (ln(2 * pi()) + ln(sse / n) + 1) END AS bic
+FROM ok
+"""
+
+ROLLING_TONE_PRICE_FIT_SQL = f"""
+WITH r AS (SELECT comment_date, avg_negative_score AS x, price AS y FROM ({DAILY_TONE_AND_PRICE_SQL}) WHERE price IS NOT NULL),
+d AS (SELECT DISTINCT comment_date FROM r),
+f AS (SELECT d.comment_date, count(*) AS n, regr_sxx(r.y, r.x) AS sxx, regr_syy(r.y, r.x) AS syy, regr_sxy(r.y, r.x) AS sxy,
+             avg(r.x) AS mx, avg(r.y) AS my
+      FROM d JOIN r ON r.comment_date BETWEEN d.comment_date - INTERVAL 89 DAY AND d.comment_date GROUP BY d.comment_date)
+SELECT comment_date, n,
+       CASE WHEN n >= 2 AND sxx > 0 THEN my - sxy / sxx * mx END AS intercept,
+       CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope,
+       CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN 1 - greatest(syy - sxy / sxx * sxy, 0) / syy END AS r_squared
+FROM f
+"""

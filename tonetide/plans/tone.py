@@ -239,21 +239,24 @@ def top_tone_words_by_day(
 def lexicon_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences and comment counts of every criterion word over all comments.
 
-    Tokens are exploded once and joined to the (criterion, word) table, whose
-    size is bounded by the word list; words with no occurrence get zeros.
+    Tokens (and each row's distinct tokens) are exploded and semi-joined to
+    the criterion vocabulary, whose size is bounded by the word list, then
+    counted per word with map-side partial aggregation; words with no
+    occurrence get zeros.
     """
     lex = common.lexicon(spark, tables_dir)
     crit_words = None
     for c in CRITERIA:
         part = lexicon_criterion_words(lex, c).withColumn("criterion", F.lit(c.lower()))
         crit_words = part if crit_words is None else crit_words.unionByName(part)
-    rows = common.comments(spark, tables_dir).select("comment_text")
-    rid = F.monotonically_increasing_id()
-    toks = rows.select(rid.alias("__row"), F.explode(tokenize(F.col("comment_text"))).alias("word"))
+    tokens = common.comments(spark, tables_dir).select(tokenize(F.col("comment_text")).alias("tokens"))
     vocab = crit_words.select("word").distinct()
-    hits = toks.join(vocab, "word", "left_semi")
-    per_row = hits.groupBy("word", "__row").agg(F.count(F.lit(1)).alias("__n"))
-    per_word = per_row.groupBy("word").agg(F.sum("__n").alias("occurrences"), F.count(F.lit(1)).alias("n_comments"))
+    # Every occurrence counts once; the distinct tokens of a row count it once.
+    hits = tokens.select(F.explode("tokens").alias("word")).join(vocab, "word", "left_semi")
+    rows_with = tokens.select(F.explode(F.array_distinct("tokens")).alias("word")).join(vocab, "word", "left_semi")
+    occurrences = hits.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
+    holders = rows_with.groupBy("word").agg(F.count(F.lit(1)).alias("n_comments"))
+    per_word = occurrences.join(holders, "word", "full_outer")
     out = crit_words.join(per_word, "word", "left")
     return out.select(
         "criterion",
@@ -429,3 +432,37 @@ SELECT CAST(comment_time AS DATE) AS comment_date, count(*) AS n_comments,
        count(*) FILTER (WHERE regexp_replace(comment_text, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') IN ('[deleted]', '[removed]')) AS n_removed
 FROM forum_comments WHERE comment_time IS NOT NULL GROUP BY 1
 """
+
+COMMENT_VOLUME_SPIKES_SQL = f"""
+WITH c AS (SELECT comment_date, n_topic FROM ({TOPIC_SHARE_BY_DAY_SQL})),
+f AS (SELECT min(comment_date) AS first_date FROM c),
+b AS (SELECT c.comment_date, c.n_topic,
+             (SELECT coalesce(sum(p.n_topic), 0) FROM c p
+              WHERE p.comment_date BETWEEN c.comment_date - INTERVAL 28 DAY AND c.comment_date - INTERVAL 1 DAY) / 28.0 AS baseline
+      FROM c, f WHERE c.comment_date - INTERVAL 28 DAY >= f.first_date)
+SELECT comment_date, n_topic, baseline, CASE WHEN baseline <> 0 THEN n_topic / baseline END AS ratio
+FROM b WHERE n_topic > 3 * baseline AND n_topic > 0
+"""
+
+TOP_TONE_WORDS_BY_DAY_SQL = f"""
+WITH k AS ({scored_rows_sql(FILTER_TOPIC_COMMENTS_SQL)}),
+t AS (SELECT comment_date, unnest(tokens) AS word FROM k WHERE comment_date IS NOT NULL),
+h AS (SELECT comment_date, word, count(*) AS occurrences FROM t
+      WHERE word IN (SELECT lower(word) FROM finance_lexicon WHERE negative > 0) GROUP BY 1, 2)
+SELECT comment_date, rank::INTEGER AS rank, word, occurrences FROM (
+  SELECT *, row_number() OVER (PARTITION BY comment_date ORDER BY occurrences DESC, word) AS rank FROM h)
+WHERE rank <= 10
+"""
+
+LEXICON_WORD_HITS_SQL = f"""
+WITH w AS (
+  SELECT DISTINCT 'negative' AS criterion, lower(word) AS word FROM finance_lexicon WHERE negative > 0
+  UNION SELECT DISTINCT 'positive', lower(word) FROM finance_lexicon WHERE positive > 0
+  UNION SELECT DISTINCT 'uncertainty', lower(word) FROM finance_lexicon WHERE uncertainty > 0
+  UNION SELECT DISTINCT 'litigious', lower(word) FROM finance_lexicon WHERE litigious > 0),
+r AS (SELECT row_number() OVER () AS rid, {TOKENS_SQL.replace('TEXT', 'comment_text')} AS tokens FROM forum_comments),
+t AS (SELECT rid, unnest(tokens) AS word FROM r),
+h AS (SELECT word, count(*) AS occurrences, count(DISTINCT rid) AS n_comments FROM t GROUP BY word)
+SELECT w.criterion, w.word, coalesce(h.occurrences, 0) AS occurrences, coalesce(h.n_comments, 0) AS n_comments
+FROM w LEFT JOIN h USING (word)
+"""
