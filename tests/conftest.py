@@ -17,7 +17,7 @@ def tables_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     builder = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("tonetide-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -32,11 +32,13 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001() -> str:
+    """Tables at scale 0.01."""
     return os.path.join(tables_root(), "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def sf0001() -> str:
+    """Tables at scale 0.001."""
     return os.path.join(tables_root(), "sf0.001")
 
 

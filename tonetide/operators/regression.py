@@ -171,42 +171,66 @@ def ols_diagnostics(df: DataFrame, y: str, x: str, order_col: str, by: Sequence[
         F.sum(F.col(x) * F.col(x)).alias("__sxx"),
     ]
     d = res.groupBy(*by).agg(*aggs) if by else res.agg(*aggs)
-    n = F.col("n").cast("double")
-    s, k = F.col("skew"), F.col("kurtosis")
-    ok = (F.col("n") > 2) & (F.col("__sse") > 0)
-    jb = n / 6.0 * (s * s + (k - 3.0) * (k - 3.0) / 4.0)
-    # D'Agostino-Pearson omnibus: skewness and kurtosis z-scores.
-    yv = s * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
-    w2 = F.sqrt(2.0 * (beta2 - 1)) - 1
-    delta = F.lit(1.0) / F.sqrt(F.log(F.sqrt(w2)))
-    alpha = F.sqrt(F.lit(2.0) / (w2 - 1))
-    ya = yv / alpha
-    z1 = delta * F.log(ya + F.sqrt(ya * ya + 1))
-    e_k = 3.0 * (n - 1) / (n + 1)
-    var_k = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
-    xk = (k - e_k) / F.sqrt(var_k)
-    root_b1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
-    a_k = 6.0 + 8.0 / root_b1 * (2.0 / root_b1 + F.sqrt(1 + 4.0 / (root_b1 * root_b1)))
-    term = (1 - 2.0 / a_k) / (1 + xk * F.sqrt(2.0 / (a_k - 4)))
-    z2 = (1 - 2.0 / (9 * a_k) - F.signum(term) * F.pow(F.abs(term), 1.0 / 3.0)) / F.sqrt(2.0 / (9 * a_k))
-    omni = z1 * z1 + z2 * z2
-    tr = n + F.col("__sxx")
-    det = n * F.col("__sxx") - F.col("__sx") * F.col("__sx")
-    disc = F.sqrt(F.greatest(tr * tr - 4 * det, F.lit(0.0)))
-    lam_max, lam_min = (tr + disc) / 2.0, (tr - disc) / 2.0
-    out = d.select(
+    # Each intermediate is its own named column, so the optimizer keeps the
+    # steps apart instead of inlining every formula into every later use
+    # (which would grow one generated method past the JVM's size limit).
+    steps = [
+        ("__nd", F.col("n").cast("double")),
+        ("__ok", (F.col("n") > 2) & (F.col("__sse") > 0)),
+        ("__jb", F.col("__nd") / 6.0 * (F.col("skew") ** 2 + (F.col("kurtosis") - 3.0) ** 2 / 4.0)),
+        # D'Agostino-Pearson omnibus: skewness z-score ...
+        ("__y", F.col("skew") * F.sqrt((F.col("__nd") + 1) * (F.col("__nd") + 3) / (6.0 * (F.col("__nd") - 2)))),
+        (
+            "__beta2",
+            3.0 * (F.col("__nd") ** 2 + 27 * F.col("__nd") - 70) * (F.col("__nd") + 1) * (F.col("__nd") + 3)
+            / ((F.col("__nd") - 2) * (F.col("__nd") + 5) * (F.col("__nd") + 7) * (F.col("__nd") + 9)),
+        ),
+        ("__w2", F.sqrt(2.0 * (F.col("__beta2") - 1)) - 1),
+        ("__ya", F.col("__y") / F.sqrt(F.lit(2.0) / (F.col("__w2") - 1))),
+        ("__z1", F.asinh(F.col("__ya")) / F.sqrt(F.log(F.sqrt(F.col("__w2"))))),
+        # ... and kurtosis z-score.
+        (
+            "__xk",
+            (F.col("kurtosis") - 3.0 * (F.col("__nd") - 1) / (F.col("__nd") + 1))
+            / F.sqrt(
+                24.0 * F.col("__nd") * (F.col("__nd") - 2) * (F.col("__nd") - 3)
+                / ((F.col("__nd") + 1) ** 2 * (F.col("__nd") + 3) * (F.col("__nd") + 5))
+            ),
+        ),
+        (
+            "__rb1",
+            6.0 * (F.col("__nd") ** 2 - 5 * F.col("__nd") + 2) / ((F.col("__nd") + 7) * (F.col("__nd") + 9))
+            * F.sqrt(6.0 * (F.col("__nd") + 3) * (F.col("__nd") + 5) / (F.col("__nd") * (F.col("__nd") - 2) * (F.col("__nd") - 3))),
+        ),
+        ("__a", 6.0 + 8.0 / F.col("__rb1") * (2.0 / F.col("__rb1") + F.sqrt(1 + 4.0 / F.col("__rb1") ** 2))),
+        ("__term", (1 - 2.0 / F.col("__a")) / (1 + F.col("__xk") * F.sqrt(2.0 / (F.col("__a") - 4)))),
+        (
+            "__z2",
+            (1 - 2.0 / (9 * F.col("__a")) - F.signum(F.col("__term")) * F.pow(F.abs(F.col("__term")), 1.0 / 3.0))
+            / F.sqrt(2.0 / (9 * F.col("__a"))),
+        ),
+        ("__omni", F.col("__z1") ** 2 + F.col("__z2") ** 2),
+        # Eigenvalues of the 2 x 2 cross-product matrix [[n, sum x], [sum x, sum x^2]].
+        ("__tr", F.col("__nd") + F.col("__sxx")),
+        ("__disc", F.sqrt(F.greatest(F.col("__tr") ** 2 - 4 * (F.col("__nd") * F.col("__sxx") - F.col("__sx") ** 2), F.lit(0.0)))),
+        ("__lmax", (F.col("__tr") + F.col("__disc")) / 2.0),
+        ("__lmin", (F.col("__tr") - F.col("__disc")) / 2.0),
+    ]
+    for name, expr in steps:
+        d = d.withColumn(name, expr)
+    ok = F.col("__ok")
+    big = ok & (F.col("n") >= 8)
+    return d.select(
         *by,
         F.when(ok, F.col("__sdd") / F.col("__sse")).alias("durbin_watson"),
-        F.when(ok, s).alias("skew"),
-        F.when(ok, k).alias("kurtosis"),
-        F.when(ok, jb).alias("jarque_bera"),
-        F.when(ok, F.exp(-jb / 2.0)).alias("jarque_bera_p"),
-        F.when(ok & (F.col("n") >= 8), omni).alias("omnibus"),
-        F.when(ok & (F.col("n") >= 8), F.exp(-omni / 2.0)).alias("omnibus_p"),
-        F.when((F.col("n") > 0) & (lam_min > 0), F.sqrt(lam_max / lam_min)).alias("condition_number"),
+        F.when(ok, F.col("skew")).alias("skew"),
+        F.when(ok, F.col("kurtosis")).alias("kurtosis"),
+        F.when(ok, F.col("__jb")).alias("jarque_bera"),
+        F.when(ok, F.exp(-F.col("__jb") / 2.0)).alias("jarque_bera_p"),
+        F.when(big, F.col("__omni")).alias("omnibus"),
+        F.when(big, F.exp(-F.col("__omni") / 2.0)).alias("omnibus_p"),
+        F.when((F.col("n") > 0) & (F.col("__lmin") > 0), F.sqrt(F.col("__lmax") / F.col("__lmin"))).alias("condition_number"),
     )
-    return out
 
 
 def multi_ols(df: DataFrame, y: str, xs: Sequence[str], terms: Sequence[str] | None = None) -> DataFrame:
