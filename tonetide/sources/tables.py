@@ -88,8 +88,10 @@ def scan_csv(
     """Read headed, comma-separated CSV whose quotes are doubled inside fields.
 
     Without a schema every column is read as text, keeping values such as
-    ``1.50`` spelled as written; only empty fields are null. ``multi_line``
-    allows newlines inside quoted fields but makes each file one task.
+    ``1.50`` spelled as written. An empty unquoted field is null and a quoted
+    empty field (``""``, as :func:`sink_csv` writes an empty string) is
+    empty text. ``multi_line`` allows newlines inside quoted fields but makes
+    each file one task.
     """
     reader = (
         spark.read.option("header", True)
@@ -99,6 +101,9 @@ def scan_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
+        # Spark's default null marker is the empty string, which would turn a
+        # quoted "" into null; a lone NUL character never occurs as a field.
+        .option("nullValue", "\u0000")
     )
     if schema is not None:
         reader = reader.schema(schema)
