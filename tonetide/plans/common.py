@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tonetide.sources.tables import fresh_path, read_table, scan_table, sink_table, spread
 
@@ -43,9 +44,14 @@ def staged(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFr
     """Write ``df`` to a new table under the shared folder and read it back.
 
     The path is created by this call, so overwriting it removes nothing else.
-    Reading the table back also cuts the lineage for later steps.
+    Reading the table back also cuts the lineage for later steps. The table is
+    read with the schema it was written with (partition columns last), so an
+    empty result, which leaves no data files to infer a schema from, still
+    reads back as an empty table.
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
     sink_table(df, path, partition_by=partition_by, mode="overwrite")
-    return scan_table(spark, path)
+    fields = [f for f in df.schema.fields if f.name not in partition_by]
+    fields += [df.schema[c] for c in partition_by]
+    return scan_table(spark, path, StructType(fields))

@@ -66,9 +66,10 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tonetide-runs/{name}-{uuid.uuid4().hex}"
 
 
-def scan_table(spark: SparkSession, path: str) -> DataFrame:
-    """Load a stage table written by :func:`sink_table`."""
-    return spark.read.parquet(path)
+def scan_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Load a stage table written by :func:`sink_table`, optionally with its known schema."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def sink_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
