@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonetide.functions.dates import to_day
@@ -85,3 +85,32 @@ def score_comments(df: DataFrame, lexicon: DataFrame, criterion: str = "Negative
     keep = ["comment_id", "scraped_at", "comment_time", "comment_text"]
     scored = scored_comments(df, lexicon, [criterion], keep=keep)
     return scored.select("comment_id", "scraped_at", "comment_time", F.col(score_column_name(criterion)).alias("score"))
+
+
+def latest_scored(
+    df: DataFrame,
+    lexicon: DataFrame,
+    keep: Sequence[str],
+    criterion: str = "Negative",
+    text_col: str = "comment_text",
+    only: Column | None = None,
+) -> DataFrame:
+    """The latest scrape of each comment, with ``keep`` columns, its tone score and comment_date.
+
+    Equal to scoring :func:`latest_snapshots` rows, but each scrape is scored
+    where it is read and only the narrow columns (ids, times, ``keep`` and
+    the score) are shuffled to pick the latest one; the text never crosses
+    the network. With ``only``, just the rows meeting it are tokenized and
+    the others score null, so a selective condition saves the tokenizing.
+    """
+    cols = list(dict.fromkeys(["comment_id", "scraped_at", *keep, text_col]))
+    rows = df.select(*cols)
+    tok = "__tonetide_tokens"
+    name = score_column_name(criterion)
+    tokens = tokenize(F.col(text_col))
+    rows = rows.withColumn(tok, tokens if only is None else F.when(only, tokens))
+    scored = with_scores(rows, tok, lexicon, [criterion])
+    if only is not None:
+        scored = scored.withColumn(name, F.when(only, F.col(name)))
+    narrow = scored.drop(tok, *([] if text_col in keep else [text_col]))
+    return comment_days(latest_snapshots(narrow))

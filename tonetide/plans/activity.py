@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonetide.functions.text import tokenize
-from tonetide.operators.comments import COMMENT_COLUMNS, comment_days, latest_snapshots, scored_comments
+from tonetide.operators.comments import comment_days, latest_scored, latest_snapshots
 from tonetide.plans import common
 from tonetide.plans.tone import LATEST_COMMENT_SNAPSHOTS_SQL, scored_rows_sql
 
@@ -19,9 +19,9 @@ DELETED = "[deleted]"
 DAILY_THREAD = 5000000000001
 
 
-def scored_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = latest_snapshots(common.comments(spark, tables_dir).select(*COMMENT_COLUMNS))
-    return scored_comments(current, common.lexicon(spark, tables_dir), ["Negative"])
+def scored_snapshots(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
+    """Current comment snapshots with ``keep`` columns, negative_score and comment_date."""
+    return latest_scored(common.comments(spark, tables_dir), common.lexicon(spark, tables_dir), keep)
 
 
 def _author_or_null():
@@ -30,7 +30,7 @@ def _author_or_null():
 
 def thread_tone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, authors, time span and mean negative tone of every thread."""
-    rows = scored_snapshots(spark, tables_dir)
+    rows = scored_snapshots(spark, tables_dir, ["post_id", "board", "post_title", "author", "comment_time"])
     latest = F.max(F.struct("scraped_at", "comment_id", "board", "post_title")).alias("__latest")
     agg = rows.groupBy("post_id").agg(
         latest,
@@ -54,7 +54,7 @@ def thread_tone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def board_daily_tone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily comment count and mean negative tone per board."""
-    rows = scored_snapshots(spark, tables_dir).where(F.col("comment_date").isNotNull())
+    rows = scored_snapshots(spark, tables_dir, ["board", "comment_time"]).where(F.col("comment_date").isNotNull())
     return rows.groupBy("board", "comment_date").agg(
         F.count(F.lit(1)).alias("n_comments"), F.avg("negative_score").alias("avg_negative_score")
     )
@@ -62,7 +62,8 @@ def board_daily_tone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author: comments, threads, active days, total votes and mean negative tone."""
-    rows = scored_snapshots(spark, tables_dir).where(F.col("author") != DELETED)
+    rows = scored_snapshots(spark, tables_dir, ["author", "post_id", "comment_time", "score"])
+    rows = rows.where(F.col("author") != DELETED)
     return rows.groupBy("author").agg(
         F.count(F.lit(1)).alias("n_comments"),
         F.countDistinct("post_id").alias("n_threads"),
@@ -74,9 +75,14 @@ def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hot_thread_hourly_tone(spark: SparkSession, tables_dir: str, post_id: int = DAILY_THREAD) -> DataFrame:
     """Hour-by-hour comments, authors and negative tone of one thread."""
-    current = latest_snapshots(common.comments(spark, tables_dir).select(*COMMENT_COLUMNS))
-    thread = current.where((F.col("post_id") == post_id) & F.col("comment_time").isNotNull())
-    rows = scored_comments(thread, common.lexicon(spark, tables_dir), ["Negative"])
+    in_thread = F.col("post_id") == post_id
+    current = latest_scored(
+        common.comments(spark, tables_dir),
+        common.lexicon(spark, tables_dir),
+        ["post_id", "author", "comment_time"],
+        only=in_thread,
+    )
+    rows = current.where(in_thread & F.col("comment_time").isNotNull())
     hour = F.date_trunc("hour", F.col("comment_time")).cast("timestamp_ntz")
     return rows.groupBy(hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_comments"),
@@ -120,8 +126,8 @@ def approx_daily_distinct_authors(spark: SparkSession, tables_dir: str, rsd: flo
 
 def approx_comment_score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of vote scores per day (mergeable sketches)."""
-    current = latest_snapshots(common.comments(spark, tables_dir).select(*COMMENT_COLUMNS))
-    rows = comment_days(current.select("score", "comment_time")).where(F.col("comment_date").isNotNull())
+    narrow = common.comments(spark, tables_dir).select("comment_id", "scraped_at", "score", "comment_time")
+    rows = comment_days(latest_snapshots(narrow).select("score", "comment_time")).where(F.col("comment_date").isNotNull())
     agg = rows.groupBy("comment_date").agg(
         F.count(F.lit(1)).alias("n_comments"),
         F.percentile_approx("score", [0.5, 0.9], accuracy).alias("__q"),

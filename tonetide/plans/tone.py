@@ -20,6 +20,7 @@ from tonetide.operators.comments import (
     DEFAULT_KEYWORDS,
     comment_days,
     keyword_filter,
+    latest_scored,
     latest_snapshots,
     score_comments as score_comment_rows,
     scored_comments,
@@ -122,9 +123,17 @@ def daily_tone_and_price(
 
 
 def daily_tone_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship daily result, counting each comment once in its latest scrape."""
-    current = latest_snapshots(common.comments(spark, tables_dir).select(*COMMENT_COLUMNS))
-    return daily_tone_frame(current, common.lexicon(spark, tables_dir), common.quotes(spark, tables_dir))
+    """The flagship daily result, counting each comment once in its latest scrape.
+
+    Topic and tone are found where each scrape is read; only ids, times, the
+    topic flag and the score are shuffled to keep each comment's latest
+    scrape.
+    """
+    on_topic = mentions_any(F.col("comment_text"), DEFAULT_KEYWORDS)
+    rows = common.comments(spark, tables_dir).withColumn("__on_topic", on_topic)
+    current = latest_scored(rows, common.lexicon(spark, tables_dir), ["comment_time", "__on_topic"], only=F.col("__on_topic"))
+    daily = daily_sentiment(current.where(F.col("__on_topic")), ["negative_score"], ["avg_negative_score"])
+    return join_prices(daily, symbol_prices(common.quotes(spark, tables_dir), DEFAULT_SYMBOL))
 
 
 def daily_tone_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
