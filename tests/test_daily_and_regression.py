@@ -196,3 +196,19 @@ def test_multiple_regression_rank_deficient_is_null(spark):
     df = spark.createDataFrame(rows, "y double, a double, b double")
     got = multi_ols(df, "y", ["a", "b"]).collect()
     assert len(got) == 3 and all(r["estimate"] is None and r["std_error"] is None for r in got)
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 3])
+def test_small_fits_give_nulls_not_errors(spark, n):
+    df = _frame(spark, X[:n], Y[:n]) if n else _frame(spark).where(F.lit(False))
+    diag = ols_diagnostics(df, "y", "x", "d").collect()
+    assert len(diag) == 1 and diag[0]["omnibus"] is None
+    stats = ols_fit_stats(df, "y", "x").first()
+    coef = ols_coefficients(df, "y", "x").collect()
+    assert stats["n"] == n and len(coef) == 2
+    if n <= 2:
+        assert diag[0]["durbin_watson"] is None and stats["r_squared"] is None
+        assert all(r["p_value"] is None and r["ci_low"] is None for r in coef)
+    else:
+        assert diag[0]["durbin_watson"] == pytest.approx(3.0)
+        assert all(r["p_value"] is not None for r in coef)

@@ -177,13 +177,16 @@ def ols_diagnostics(df: DataFrame, y: str, x: str, order_col: str, by: Sequence[
     steps = [
         ("__nd", F.col("n").cast("double")),
         ("__ok", (F.col("n") > 2) & (F.col("__sse") > 0)),
+        # The omnibus needs n >= 8; below that its count is null, so every
+        # later step is null rather than a division by zero.
+        ("__n8", F.when(F.col("n") >= 8, F.col("__nd"))),
         ("__jb", F.col("__nd") / 6.0 * (F.col("skew") ** 2 + (F.col("kurtosis") - 3.0) ** 2 / 4.0)),
         # D'Agostino-Pearson omnibus: skewness z-score ...
-        ("__y", F.col("skew") * F.sqrt((F.col("__nd") + 1) * (F.col("__nd") + 3) / (6.0 * (F.col("__nd") - 2)))),
+        ("__y", F.col("skew") * F.sqrt((F.col("__n8") + 1) * (F.col("__n8") + 3) / (6.0 * (F.col("__n8") - 2)))),
         (
             "__beta2",
-            3.0 * (F.col("__nd") ** 2 + 27 * F.col("__nd") - 70) * (F.col("__nd") + 1) * (F.col("__nd") + 3)
-            / ((F.col("__nd") - 2) * (F.col("__nd") + 5) * (F.col("__nd") + 7) * (F.col("__nd") + 9)),
+            3.0 * (F.col("__n8") ** 2 + 27 * F.col("__n8") - 70) * (F.col("__n8") + 1) * (F.col("__n8") + 3)
+            / ((F.col("__n8") - 2) * (F.col("__n8") + 5) * (F.col("__n8") + 7) * (F.col("__n8") + 9)),
         ),
         ("__w2", F.sqrt(2.0 * (F.col("__beta2") - 1)) - 1),
         ("__ya", F.col("__y") / F.sqrt(F.lit(2.0) / (F.col("__w2") - 1))),
@@ -191,19 +194,19 @@ def ols_diagnostics(df: DataFrame, y: str, x: str, order_col: str, by: Sequence[
         # ... and kurtosis z-score.
         (
             "__xk",
-            (F.col("kurtosis") - 3.0 * (F.col("__nd") - 1) / (F.col("__nd") + 1))
+            (F.col("kurtosis") - 3.0 * (F.col("__n8") - 1) / (F.col("__n8") + 1))
             / F.sqrt(
-                24.0 * F.col("__nd") * (F.col("__nd") - 2) * (F.col("__nd") - 3)
-                / ((F.col("__nd") + 1) ** 2 * (F.col("__nd") + 3) * (F.col("__nd") + 5))
+                24.0 * F.col("__n8") * (F.col("__n8") - 2) * (F.col("__n8") - 3)
+                / ((F.col("__n8") + 1) ** 2 * (F.col("__n8") + 3) * (F.col("__n8") + 5))
             ),
         ),
         (
             "__rb1",
-            6.0 * (F.col("__nd") ** 2 - 5 * F.col("__nd") + 2) / ((F.col("__nd") + 7) * (F.col("__nd") + 9))
-            * F.sqrt(6.0 * (F.col("__nd") + 3) * (F.col("__nd") + 5) / (F.col("__nd") * (F.col("__nd") - 2) * (F.col("__nd") - 3))),
+            6.0 * (F.col("__n8") ** 2 - 5 * F.col("__n8") + 2) / ((F.col("__n8") + 7) * (F.col("__n8") + 9))
+            * F.sqrt(6.0 * (F.col("__n8") + 3) * (F.col("__n8") + 5) / (F.col("__n8") * (F.col("__n8") - 2) * (F.col("__n8") - 3))),
         ),
         ("__a", 6.0 + 8.0 / F.col("__rb1") * (2.0 / F.col("__rb1") + F.sqrt(1 + 4.0 / F.col("__rb1") ** 2))),
-        ("__term", (1 - 2.0 / F.col("__a")) / (1 + F.col("__xk") * F.sqrt(2.0 / (F.col("__a") - 4)))),
+        ("__term", F.try_divide(1 - 2.0 / F.col("__a"), 1 + F.col("__xk") * F.sqrt(2.0 / (F.col("__a") - 4)))),
         (
             "__z2",
             (1 - 2.0 / (9 * F.col("__a")) - F.signum(F.col("__term")) * F.pow(F.abs(F.col("__term")), 1.0 / 3.0))
