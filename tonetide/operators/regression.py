@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tonetide.functions.stats import t_critical, t_two_sided_p
+from tonetide.operators.frames import date_window
 
 
 def complete_pairs(df: DataFrame, y: str, x: str) -> DataFrame:
@@ -143,6 +144,25 @@ def ols_predict(df: DataFrame, model: DataFrame, x: str, by: Sequence[str] = (),
     return df.withColumn(out_col, F.lit(float(a)) + F.lit(float(b)) * F.col(x))
 
 
+def fitted_in_window(
+    daily: DataFrame,
+    y: str,
+    x: str,
+    day_col: str,
+    start: str | None = None,
+    end: str | None = None,
+    by: Sequence[str] = (),
+    out_col: str = "predicted",
+) -> DataFrame:
+    """In-sample fitted ``y`` for each row in the date window [start, end].
+
+    The fit uses the window's complete (x, y) pairs; every row of the window,
+    a missing ``y`` included, gets its fitted value.
+    """
+    rows = daily if start is None or end is None else date_window(daily, day_col, start, end)
+    return ols_predict(rows, ols_fit(rows, y, x, by), x, by, out_col)
+
+
 def residuals(df: DataFrame, y: str, x: str, by: Sequence[str] = ()) -> DataFrame:
     """Complete pairs with ``resid = y - (intercept + slope * x)``."""
     pairs = complete_pairs(df, y, x)

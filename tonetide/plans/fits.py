@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonetide.operators.frames import date_window
 from tonetide.operators.prices import trailing_days
 from tonetide.operators.regression import (
+    fitted_in_window,
     multi_ols,
     ols_coefficients,
     ols_diagnostics,
@@ -31,7 +33,7 @@ def window_rows(spark: SparkSession, tables_dir: str, start: str = DEFAULT_WINDO
     frame = daily_tone_frame(
         common.comments(spark, tables_dir), common.lexicon(spark, tables_dir), common.quotes(spark, tables_dir)
     )
-    inside = frame.where(F.col("comment_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    inside = date_window(frame, "comment_date", start, end)
     return common.staged(inside, "tone_window_rows")
 
 
@@ -67,8 +69,7 @@ def regress_price_on_tone(
 ) -> DataFrame:
     """In-sample fitted price for every day in the window, saved as a table."""
     rows = window_rows(spark, tables_dir, start, end)
-    model = ols_fit(rows, Y, X)
-    pred = ols_predict(rows, model, X, out_col="predicted_price")
+    pred = fitted_in_window(rows, Y, X, "comment_date", out_col="predicted_price")
     out = pred.select("comment_date", X, Y, "predicted_price")
     return common.staged(out, "regression_predictions")
 
@@ -108,9 +109,7 @@ def multi_criterion_price_fit(
     daily = daily_tone_all_criteria_frame(common.comments(spark, tables_dir), common.lexicon(spark, tables_dir))
     prices = symbol_prices(common.quotes(spark, tables_dir), symbol)
     joined = daily.join(prices, daily["comment_date"] == prices["date"], "inner")
-    rows = joined.where(
-        F.col("price").isNotNull() & F.col("comment_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    )
+    rows = date_window(joined.where(F.col("price").isNotNull()), "comment_date", start, end)
     xs = ["avg_negative_score", "avg_positive_score", "avg_uncertainty_score", "avg_litigious_score"]
     staged = common.staged(rows.select("comment_date", "price", *xs), "multi_fit_rows")
     return multi_ols(staged, "price", xs, ["intercept", "negative", "positive", "uncertainty", "litigious"])

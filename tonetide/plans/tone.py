@@ -27,6 +27,7 @@ from tonetide.operators.comments import (
     tokenized_comments,
 )
 from tonetide.operators.daily import daily_sentiment, join_prices
+from tonetide.operators.frames import date_window
 from tonetide.operators.lexicon import CRITERIA, criterion_words as lexicon_criterion_words
 from tonetide.operators.lexicon import lexicon_normalized as merge_lexicon
 from tonetide.operators.lexicon import validate_criterion, word_list
@@ -153,7 +154,7 @@ def tone_in_window(
     frame = daily_tone_frame(
         common.comments(spark, tables_dir), common.lexicon(spark, tables_dir), common.quotes(spark, tables_dir)
     )
-    return frame.where(F.col("comment_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    return date_window(frame, "comment_date", start, end)
 
 
 def daily_tone_all_criteria_frame(
