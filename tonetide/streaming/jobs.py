@@ -6,7 +6,9 @@ results idempotently per micro-batch, so a stop and restart (even one that
 replays the last batch) neither loses nor double-counts a row.
 
 Pass the same ``work_dir`` to resume a job; by default each call starts a
-fresh run under ``spark.checkpoint.dir``.
+fresh run under ``spark.checkpoint.dir``. Each call performs ``runs``
+scheduled runs (``availableNow`` triggers); every run after the first is a
+restart from the saved progress, as when the job is scheduled repeatedly.
 """
 
 from __future__ import annotations
@@ -44,11 +46,16 @@ def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return work_dir.rstrip("/") if work_dir else fresh_path(spark, name)
 
 
-def _run(writer, checkpoint: str, path: str | None = None) -> None:
-    """Process everything available now, then stop."""
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    q = w.start(path) if path else w.start()
-    q.awaitTermination()
+def _run(make_writer, checkpoint: str, path: str | None = None, runs: int = 1) -> None:
+    """Process everything available now, then stop; repeat ``runs`` times from the saved progress.
+
+    ``make_writer`` builds a fresh ``DataStreamWriter`` for each run, so each
+    run is a new query that resumes from the checkpoint.
+    """
+    for _ in range(max(1, runs)):
+        w = make_writer().option("checkpointLocation", checkpoint).trigger(availableNow=True)
+        q = w.start(path) if path else w.start()
+        q.awaitTermination()
 
 
 # Daily tone --------------------------------------------------------------
@@ -73,6 +80,7 @@ def stream_daily_tone(
     keywords: Sequence[str] = DEFAULT_KEYWORDS,
     work_dir: str | None = None,
     max_files: int | None = None,
+    runs: int = 2,
 ) -> DataFrame:
     """Daily tone of on-topic comments kept current from a stream of comment rows.
 
@@ -80,13 +88,17 @@ def stream_daily_tone(
     ``batch_id``; a replayed batch rewrites the same version.
     """
     work = _work(spark, "stream_daily_tone", work_dir)
-    updates = daily_tone_updates(stream_table(spark, tables_dir, "forum_comments", max_files), common.lexicon(spark, tables_dir), keywords)
+    lexicon = common.lexicon(spark, tables_dir)
     root = f"{work}/daily"
 
     def save(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, root, batch_id)
 
-    _run(updates.writeStream.outputMode("complete").foreachBatch(save), f"{work}/checkpoint")
+    def writer():
+        updates = daily_tone_updates(stream_table(spark, tables_dir, "forum_comments", max_files), lexicon, keywords)
+        return updates.writeStream.outputMode("complete").foreachBatch(save)
+
+    _run(writer, f"{work}/checkpoint", runs=runs)
     version = latest_version(spark, root)
     schema = "comment_date date, n_comments bigint, sum_negative_score double"
     if version is None:
@@ -99,7 +111,7 @@ def stream_daily_tone(
 
 
 def stream_comment_snapshots(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None, runs: int = 2
 ) -> DataFrame:
     """The latest snapshot of each comment, merged from a stream of scrapes.
 
@@ -117,7 +129,10 @@ def stream_comment_snapshots(
         current = read_version(spark, root, batch_id, schema)
         write_version(merge_comments(current, batch), root, batch_id + 1)
 
-    _run(source.writeStream.foreachBatch(merge), f"{work}/checkpoint")
+    def writer():
+        return stream_table(spark, tables_dir, "forum_comments", max_files).select(*COMMENT_COLUMNS).writeStream.foreachBatch(merge)
+
+    _run(writer, f"{work}/checkpoint", runs=runs)
     return read_version(spark, root, latest_version(spark, root), schema)
 
 
@@ -125,7 +140,7 @@ def stream_comment_snapshots(
 
 
 def stream_headline_scores(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None, runs: int = 2
 ) -> DataFrame:
     """Score news batches as they arrive and append them to the scored table.
 
@@ -133,10 +148,15 @@ def stream_headline_scores(
     own log, so a restart neither loses nor repeats rows.
     """
     work = _work(spark, "stream_headline_scores", work_dir)
-    source = stream_table(spark, tables_dir, "news_headlines", max_files)
-    scored = scored_batches(source, common.lexicon(spark, tables_dir), "Negative").select(*BATCH_COLUMNS)
+    lexicon = common.lexicon(spark, tables_dir)
     out = f"{work}/scored"
-    _run(scored.writeStream.format("parquet").outputMode("append"), f"{work}/checkpoint", out)
+
+    def writer():
+        source = stream_table(spark, tables_dir, "news_headlines", max_files)
+        scored = scored_batches(source, lexicon, "Negative").select(*BATCH_COLUMNS)
+        return scored.writeStream.format("parquet").outputMode("append")
+
+    _run(writer, f"{work}/checkpoint", out, runs=runs)
     return spark.read.parquet(out).select(*BATCH_COLUMNS)
 
 
@@ -146,7 +166,7 @@ BAR_KEY = ("symbol", "market", "date")
 
 
 def stream_price_payloads(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None, runs: int = 2
 ) -> DataFrame:
     """Upsert bars from API responses as they arrive; quarantine rejected responses.
 
@@ -155,7 +175,6 @@ def stream_price_payloads(
     written to their own folder, which a replay rewrites.
     """
     work = _work(spark, "stream_price_payloads", work_dir)
-    source = stream_table(spark, tables_dir, "api_payloads", max_files)
     bars_root = f"{work}/bars"
     quarantine = f"{work}/quarantine"
     bar_schema = (
@@ -172,7 +191,10 @@ def stream_price_payloads(
         current = read_version(spark, bars_root, batch_id, bar_schema)
         write_version(merge_batch(current, bars.select(*current.columns), reducer), bars_root, batch_id + 1)
 
-    _run(source.writeStream.foreachBatch(upsert), f"{work}/checkpoint")
+    def writer():
+        return stream_table(spark, tables_dir, "api_payloads", max_files).writeStream.foreachBatch(upsert)
+
+    _run(writer, f"{work}/checkpoint", runs=runs)
     final = read_version(spark, bars_root, latest_version(spark, bars_root), bar_schema)
     return final.select(*BAR_KEY, *PRICE_COLUMNS, "payload_id")
 
@@ -192,6 +214,7 @@ def stream_hourly_activity_watermarked(
     lateness: str = "6 hours",
     work_dir: str | None = None,
     max_files: int | None = None,
+    runs: int = 2,
 ) -> DataFrame:
     """Hourly comment counts per board; an hour closes once the stream passes it by ``lateness``.
 
@@ -199,14 +222,18 @@ def stream_hourly_activity_watermarked(
     state to the open hours. Closed hours are appended once each.
     """
     work = _work(spark, "stream_hourly_activity", work_dir)
-    source = stream_table(spark, tables_dir, "forum_comments", max_files).select("board", "comment_time")
-    timed = source.where(F.col("comment_time").isNotNull()).withColumn("__t", F.col("comment_time").cast("timestamp"))
-    hourly = (
-        timed.withWatermark("__t", lateness)
-        .groupBy("board", F.window("__t", "1 hour").alias("__w"))
-        .agg(F.count(F.lit(1)).alias("n_comments"))
-        .select("board", F.col("__w.start").cast("timestamp_ntz").alias("hour_start"), "n_comments")
-    )
     out = f"{work}/hourly"
-    _run(hourly.writeStream.format("parquet").outputMode("append"), f"{work}/checkpoint", out)
+
+    def writer():
+        source = stream_table(spark, tables_dir, "forum_comments", max_files).select("board", "comment_time")
+        timed = source.where(F.col("comment_time").isNotNull()).withColumn("__t", F.col("comment_time").cast("timestamp"))
+        hourly = (
+            timed.withWatermark("__t", lateness)
+            .groupBy("board", F.window("__t", "1 hour").alias("__w"))
+            .agg(F.count(F.lit(1)).alias("n_comments"))
+            .select("board", F.col("__w.start").cast("timestamp_ntz").alias("hour_start"), "n_comments")
+        )
+        return hourly.writeStream.format("parquet").outputMode("append")
+
+    _run(writer, f"{work}/checkpoint", out, runs=runs)
     return spark.read.parquet(out)
