@@ -24,9 +24,29 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{VERSION_COL}={version}"
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a finished Spark write left its ``_SUCCESS`` marker in ``path``."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless a finished write is already there.
+
+    A replayed micro-batch or merge computes exactly the rows already written,
+    so a finished folder is kept as it is and nothing is ever deleted. A folder
+    left by a write that failed before committing holds no committed files and
+    is completed in place.
+    """
+    if not is_complete(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
+
+
 def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write one complete version; a replay of the same version rewrites it identically."""
-    df.write.mode("overwrite").parquet(version_path(root, version))
+    """Write one complete version; a replay of the same version leaves it as it is."""
+    write_once(df, version_path(root, version))
 
 
 def read_version(spark: SparkSession, root: str, version: int, schema) -> DataFrame:

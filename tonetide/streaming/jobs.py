@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tonetide.operators.comments import COMMENT_COLUMNS, DEFAULT_KEYWORDS, keyword_filter, scored_comments
 from tonetide.operators.headlines import scored_batches
 from tonetide.operators.prices import PRICE_COLUMNS, ohlcv_from_json, rejected_payloads
-from tonetide.operators.snapshots import keep_latest, merge_batch, merge_comments, read_version, write_version
+from tonetide.operators.snapshots import keep_latest, merge_batch, merge_comments, read_version, write_once, write_version
 from tonetide.operators.snapshots import latest_version
 from tonetide.plans import common
 from tonetide.plans.headlines import BATCH_COLUMNS
@@ -85,7 +85,7 @@ def stream_daily_tone(
     """Daily tone of on-topic comments kept current from a stream of comment rows.
 
     Each micro-batch writes the whole (calendar-sized) daily table as version
-    ``batch_id``; a replayed batch rewrites the same version.
+    ``batch_id``; a replayed batch finds that version written and keeps it.
     """
     work = _work(spark, "stream_daily_tone", work_dir)
     lexicon = common.lexicon(spark, tables_dir)
@@ -116,7 +116,8 @@ def stream_comment_snapshots(
     """The latest snapshot of each comment, merged from a stream of scrapes.
 
     Micro-batch ``b`` merges its rows into version ``b`` of the snapshot
-    table and writes version ``b + 1``; a replay recomputes the same version.
+    table and writes version ``b + 1``; a replay finds that version written
+    and keeps it.
     """
     work = _work(spark, "stream_comment_snapshots", work_dir)
     source = stream_table(spark, tables_dir, "forum_comments", max_files).select(*COMMENT_COLUMNS)
@@ -172,7 +173,7 @@ def stream_price_payloads(
 
     The bar table keeps fetched_at and payload_id so that the latest response
     wins whatever the arrival order. Rejected responses of batch ``b`` are
-    written to their own folder, which a replay rewrites.
+    written to their own folder, which a replay keeps as it is.
     """
     work = _work(spark, "stream_price_payloads", work_dir)
     bars_root = f"{work}/bars"
@@ -186,7 +187,7 @@ def stream_price_payloads(
     reducer = keep_latest(BAR_KEY, ("fetched_at", "payload_id"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rejected_payloads(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        write_once(rejected_payloads(batch), f"{quarantine}/batch_id={batch_id}")
         bars = ohlcv_from_json(batch, keep=("payload_id", "symbol", "market", "fetched_at"))
         current = read_version(spark, bars_root, batch_id, bar_schema)
         write_version(merge_batch(current, bars.select(*current.columns), reducer), bars_root, batch_id + 1)
