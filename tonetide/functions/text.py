@@ -64,11 +64,53 @@ def mentions_any(text: Column | str, keywords: Iterable[str]) -> Column:
     return c.isNotNull() & c.rlike(pattern)
 
 
+def sql_text(value: str) -> str:
+    """A Spark SQL constant for a string, whatever characters it holds.
+
+    Plain text is quoted as is; text with a quote, a backslash or a control
+    character is written as UTF-8 hex, which no string-escaping setting of
+    the session can change.
+    """
+    if any(ch in value for ch in "'\\") or any(ord(ch) < 32 for ch in value):
+        return f"CAST(X'{value.encode('utf-8').hex()}' AS STRING)"
+    return f"'{value}'"
+
+
+def in_words(var: str, words: Sequence[str]) -> str:
+    """SQL predicate: ``var`` is one of ``words`` (false for no words).
+
+    The whole set is one expression string, so building it costs a single
+    call into the JVM however many words there are, and the optimizer turns
+    the list into a hashed set lookup.
+    """
+    word_list = sorted(set(words))
+    if not word_list:
+        return "false"
+    return f"{var} IN ({', '.join(sql_text(w) for w in word_list)})"
+
+
+def word_share_of(tokens_col: str, words: Sequence[str]) -> Column:
+    """Share of the tokens in the array column named ``tokens_col`` that are in ``words``.
+
+    Every occurrence counts; an empty token array scores 0.0.
+    """
+    hits = f"size(filter(`{tokens_col}`, __w -> {in_words('__w', words)}))"
+    return F.expr(f"coalesce(try_divide(CAST({hits} AS DOUBLE), CAST(size(`{tokens_col}`) AS DOUBLE)), 0D)")
+
+
+def word_shares_of(token_lists_col: str, words: Sequence[str]) -> Column:
+    """For a column holding an array of token arrays, the share of each, in order."""
+    hits = f"size(filter(__t, __w -> {in_words('__w', words)}))"
+    share = f"coalesce(try_divide(CAST({hits} AS DOUBLE), CAST(size(__t) AS DOUBLE)), 0D)"
+    return F.expr(f"transform(`{token_lists_col}`, __t -> {share})")
+
+
 def word_share(tokens: Column, words: Sequence[str]) -> Column:
     """Share of tokens equal to one of ``words``, every occurrence counting.
 
     An empty token array scores 0.0. A long word list becomes a hashed set
-    lookup inside the array lambda, so the cost per token is constant.
+    lookup inside the array lambda, so the cost per token is constant. For a
+    long list over a named column, :func:`word_share_of` is cheaper to build.
     """
     word_list = sorted(set(words))
     if word_list:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonetide.functions.text import tokenize, word_share
+from tonetide.functions.text import tokenize, word_share, word_share_of, word_shares_of
 from tonetide.operators.lexicon import MAX_INLINE_WORDS, criterion_words, validate_criterion, word_list
 
 
@@ -63,7 +63,7 @@ def with_scores(
         words_df = criterion_words(lexicon, criterion)
         words = word_list(words_df, max_inline_words)
         if words is not None:
-            df = df.withColumn(name, word_share(F.col(tokens_col), words))
+            df = df.withColumn(name, word_share_of(tokens_col, words))
         else:
             df = _share_by_join(df, tokens_col, words_df, name)
     return df
@@ -105,7 +105,9 @@ def score_lists(
     words_df = criterion_words(lexicon, criterion)
     words = word_list(words_df, max_inline_words)
     if words is not None:
-        return df.withColumn(out_col, list_scores_expr(F.col(list_col), words))
+        toks = "__tonetide_token_lists"
+        with_toks = df.withColumn(toks, F.transform(F.col(list_col), lambda h: tokenize(h)))
+        return with_toks.withColumn(out_col, word_shares_of(toks, words)).drop(toks)
     rid = "__tonetide_list_row"
     base = df.withColumn(rid, F.monotonically_increasing_id())
     items = base.select(rid, F.posexplode(F.col(list_col)).alias("__pos", "__text"))

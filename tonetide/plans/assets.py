@@ -101,6 +101,21 @@ def weekly_tone_and_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def headline_tone_vs_next_day_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each asset-day's headline tone beside its same-day and next-day close-to-close returns.
+
+    The news-side twin of :func:`tone_vs_next_day_return`: one row per asset
+    and day with at least one headline (the day is the calendar date at the
+    start of ``begins_at``), with the close of that day and the returns to it
+    and from it, calendar neighbours only. Both sides hold one row per asset
+    and day, so the join is bounded by assets times days.
+    """
+    news = headline_tone_frame(spark, tables_dir).where(F.col("day").isNotNull())
+    rets = price_ops.bar_returns(common.bars(spark, tables_dir)).withColumnRenamed("date", "day")
+    out = news.join(rets, ["symbol", "day"], "left")
+    return out.select("symbol", "day", "n_headlines", "avg_negativity_score", "close", "ret_same", "ret_next")
+
+
 def news_comments_price_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per asset and day with comment tone, headline tone and the close."""
     mentions = mentions_frame(spark, tables_dir).withColumnRenamed("comment_date", "date")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tonetide.functions.text import is_blank, is_removed, mentions_any, tokenize
+from tonetide.functions.text import in_words, is_blank, is_removed, mentions_any, tokenize
 from tonetide.operators.comments import (
     COMMENT_COLUMNS,
     DEFAULT_KEYWORDS,
@@ -237,7 +237,7 @@ def top_tone_words_by_day(
     rows = comment_days(on_topic).where(F.col("comment_date").isNotNull())
     toks = rows.select("comment_date", F.explode(tokenize(F.col("comment_text"))).alias("word"))
     if words is not None:
-        hits = toks.where(F.col("word").isin(words))
+        hits = toks.where(F.expr(in_words("word", words)))
     else:
         hits = toks.join(lexicon_criterion_words(lex, criterion), "word", "left_semi")
     counts = hits.groupBy("comment_date", "word").agg(F.count(F.lit(1)).alias("occurrences"))

@@ -31,15 +31,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields too few partitions over the cluster's cores.
+    """Spread a scan that would keep most of the cluster idle over its cores.
 
     A single large row group is read by one task; text scoring then runs on
-    one core. Large inputs already scan in many partitions and pass through
-    unchanged, so no shuffle is added at scale.
+    one core. Only a scan whose splits would keep at most a quarter of the
+    cores busy is repartitioned (after Spark has pushed any filter below the
+    repartition). Larger inputs pass through unchanged, so a big table is
+    never shuffled just to widen a scan.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() * 4 <= target:
         return df.repartition(target)
     return df
 
