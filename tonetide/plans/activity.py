@@ -109,8 +109,14 @@ def scrape_lag_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_daily_distinct_authors(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct authors per board and day, with exact row counts."""
+def approx_daily_distinct_authors(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimate of distinct authors per board and day, with exact row counts.
+
+    With ``rsd`` 0.02 each sketch has 4,096 registers (about 3 KB), so every
+    map task ships a small fixed-size state per board and day whatever the
+    number of authors, and the estimate stays within 5% for well over 95% of
+    groups (small groups are counted almost exactly).
+    """
     rows = comment_days(common.comments(spark, tables_dir).select("board", "author", "comment_time"))
     rows = rows.where(F.col("comment_date").isNotNull())
     agg = rows.groupBy("board", "comment_date").agg(
@@ -124,8 +130,13 @@ def approx_daily_distinct_authors(spark: SparkSession, tables_dir: str, rsd: flo
     )
 
 
-def approx_comment_score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th percentile of vote scores per day (mergeable sketches)."""
+def approx_comment_score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1_000) -> DataFrame:
+    """Approximate median and 90th percentile of vote scores per day (mergeable sketches).
+
+    A quantile summary with ``accuracy`` 1,000 places each value within 0.1%
+    of the day's count from its exact rank, ten times inside a 1% bound, and
+    stays small however many comments a day has.
+    """
     narrow = common.comments(spark, tables_dir).select("comment_id", "scraped_at", "score", "comment_time")
     rows = comment_days(latest_snapshots(narrow).select("score", "comment_time")).where(F.col("comment_date").isNotNull())
     agg = rows.groupBy("comment_date").agg(
