@@ -115,3 +115,15 @@ def test_lexicon_normalized_merges_case_and_space(spark):
     assert set(got) == {"loss", "gain"}
     assert got["loss"]["n_rows"] == 2 and got["loss"]["in_negative"] and got["loss"]["in_positive"]
     assert not got["gain"]["in_positive"]
+
+
+def test_criteria_word_lists_in_one_job(spark):
+    from tonetide.operators.lexicon import criteria_word_lists
+
+    lists = criteria_word_lists(lexicon(spark), ["Negative", "Positive", "Litigious", "Uncertainty"])
+    assert sorted(lists["Negative"]) == ["bad", "fraud", "lawsuit", "loss"]
+    assert lists["Positive"] == ["gain"] and lists["Litigious"] == ["lawsuit"] and lists["Uncertainty"] == ["may"]
+    capped = criteria_word_lists(lexicon(spark), ["Negative", "Positive"], max_words=2)
+    assert capped["Negative"] is None and capped["Positive"] == ["gain"]
+    with pytest.raises(ValueError):
+        criteria_word_lists(lexicon(spark), ["Negative", "bogus"])

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 # The four tone criteria a score can be computed for, as users spell them.
 CRITERIA: tuple[str, ...] = ("Negative", "Positive", "Uncertainty", "Litigious")
@@ -73,3 +76,29 @@ def lexicon_normalized(lexicon: DataFrame, word_col: str = "word") -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     aggs += [F.coalesce(F.max(F.col(c) > 0), F.lit(False)).alias(f"in_{c}") for c in CATEGORIES]
     return lexicon.where(F.col(word_col).isNotNull()).groupBy(key.alias("word")).agg(*aggs)
+
+
+def criteria_word_lists(
+    lexicon: DataFrame, criteria: Sequence[str], word_col: str = "word", max_words: int = MAX_INLINE_WORDS
+) -> dict[str, list[str] | None]:
+    """Criterion words of several criteria, fetched in one size-checked job.
+
+    Returns, per criterion, its distinct lower-case words (as
+    :func:`criterion_words` gives them), or None when there are more than
+    ``max_words`` and the list should not be inlined. At most
+    ``max_words + 1`` rows per criterion reach the driver.
+    """
+    flags = [validate_criterion(c) for c in criteria]
+    pairs = None
+    for criterion, flag in zip(criteria, flags):
+        part = lexicon.where(F.col(flag) > 0).select(
+            F.lit(criterion).alias("criterion"), F.lower(F.col(word_col)).alias("word")
+        )
+        pairs = part if pairs is None else pairs.unionByName(part)
+    ranked = pairs.where(F.col("word").isNotNull()).distinct()
+    w = Window.partitionBy("criterion").orderBy("word")
+    capped = ranked.withColumn("__n", F.row_number().over(w)).where(F.col("__n") <= max_words + 1)
+    lists: dict[str, list[str]] = {c: [] for c in criteria}
+    for row in capped.select("criterion", "word").collect():
+        lists[row["criterion"]].append(row["word"])
+    return {c: (None if len(ws) > max_words else ws) for c, ws in lists.items()}

@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonetide.functions.text import tokenize, word_share, word_share_of, word_shares_of
-from tonetide.operators.lexicon import MAX_INLINE_WORDS, criterion_words, validate_criterion, word_list
+from tonetide.operators.lexicon import (
+    MAX_INLINE_WORDS,
+    criteria_word_lists,
+    criterion_words,
+    validate_criterion,
+    word_list,
+)
 
 
 def score_column_name(criterion: str) -> str:
@@ -59,13 +65,16 @@ def with_scores(
 ) -> DataFrame:
     """Add one score column per criterion to a frame that already has tokens."""
     names = list(out_cols) if out_cols is not None else [score_column_name(c) for c in criteria]
+    if len(criteria) > 1:
+        lists = criteria_word_lists(lexicon, criteria, max_words=max_inline_words)
+    else:
+        lists = {c: word_list(criterion_words(lexicon, c), max_inline_words) for c in criteria}
     for criterion, name in zip(criteria, names):
-        words_df = criterion_words(lexicon, criterion)
-        words = word_list(words_df, max_inline_words)
+        words = lists[criterion]
         if words is not None:
             df = df.withColumn(name, word_share_of(tokens_col, words))
         else:
-            df = _share_by_join(df, tokens_col, words_df, name)
+            df = _share_by_join(df, tokens_col, criterion_words(lexicon, criterion), name)
     return df
 
 
