@@ -31,17 +31,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that would keep most of the cluster idle over its cores.
-
-    A single large row group is read by one task; text scoring then runs on
-    one core. Only a scan whose splits would keep at most a quarter of the
-    cores busy is repartitioned (after Spark has pushed any filter below the
-    repartition). Larger inputs pass through unchanged, so a big table is
-    never shuffled just to widen a scan.
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A Parquet row group is never split, so a small file with one large row
+    group is read by one task (even when Spark plans several byte ranges for
+    it) and text scoring would run on one core. Spark pushes later filters
+    and column pruning below this repartition, so only the needed columns of
+    the kept rows move. A large table scans in far more partitions than
+    there are cores and passes through unchanged.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 <= target:
+    if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 
