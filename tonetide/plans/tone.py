@@ -249,24 +249,29 @@ def top_tone_words_by_day(
 def lexicon_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences and comment counts of every criterion word over all comments.
 
-    Tokens (and each row's distinct tokens) are exploded and semi-joined to
-    the criterion vocabulary, whose size is bounded by the word list, then
-    counted per word with map-side partial aggregation; words with no
-    occurrence get zeros.
+    Each row's tokens are exploded once and semi-joined to the criterion
+    vocabulary (bounded by the word list); hits are counted per row and word,
+    then per word with map-side partial aggregation. Words with no occurrence
+    get zeros.
     """
     lex = common.lexicon(spark, tables_dir)
     crit_words = None
     for c in CRITERIA:
         part = lexicon_criterion_words(lex, c).withColumn("criterion", F.lit(c.lower()))
         crit_words = part if crit_words is None else crit_words.unionByName(part)
-    tokens = common.comments(spark, tables_dir).select(tokenize(F.col("comment_text")).alias("tokens"))
+    rows = common.comments(spark, tables_dir).select(
+        F.monotonically_increasing_id().alias("__row"), tokenize(F.col("comment_text")).alias("tokens")
+    )
     vocab = crit_words.select("word").distinct()
-    # Every occurrence counts once; the distinct tokens of a row count it once.
-    hits = tokens.select(F.explode("tokens").alias("word")).join(vocab, "word", "left_semi")
-    rows_with = tokens.select(F.explode(F.array_distinct("tokens")).alias("word")).join(vocab, "word", "left_semi")
-    occurrences = hits.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
-    holders = rows_with.groupBy("word").agg(F.count(F.lit(1)).alias("n_comments"))
-    per_word = occurrences.join(holders, "word", "full_outer")
+    # One explode of the tokens: hits per (comment row, word), then per word
+    # the summed hits (every occurrence) and the number of rows holding it.
+    # All tokens of a row sit in one partition, so the first count is
+    # complete before its shuffle.
+    hits = rows.select("__row", F.explode("tokens").alias("word")).join(vocab, "word", "left_semi")
+    per_row = hits.groupBy("__row", "word").agg(F.count(F.lit(1)).alias("__n"))
+    per_word = per_row.groupBy("word").agg(
+        F.sum("__n").alias("occurrences"), F.count(F.lit(1)).alias("n_comments")
+    )
     out = crit_words.join(per_word, "word", "left")
     return out.select(
         "criterion",
