@@ -53,3 +53,18 @@ def test_write_once_keeps_a_finished_version(spark):
     assert read_version(spark, root, 1, SCHEMA).count() == len(ROWS)
     write_once(df, f"{root}/other")
     assert spark.read.parquet(f"{root}/other").count() == len(ROWS)
+
+
+def test_merge_batch_matches_null_keys_like_grouping(spark):
+    from tonetide.operators.snapshots import keep_latest, merge_batch
+
+    schema = "symbol string, date date, fetched_at timestamp_ntz, close double"
+    stored = spark.createDataFrame(
+        [("A", dt.date(2024, 1, 1), T(2024, 1, 2), 1.0), ("A", None, T(2024, 1, 2), 2.0), ("B", dt.date(2024, 1, 1), T(2024, 1, 2), 3.0)],
+        schema,
+    )
+    batch = spark.createDataFrame([("A", None, T(2024, 1, 5), 9.0), ("A", dt.date(2024, 1, 1), T(2024, 1, 1), 0.5)], schema)
+    reducer = keep_latest(["symbol", "date"], ["fetched_at"])
+    got = sorted(tuple(r) for r in merge_batch(reducer(stored), batch, reducer, ["symbol", "date"]).collect())
+    want = sorted(tuple(r) for r in reducer(stored.unionByName(batch)).collect())
+    assert got == want and len(got) == 3

@@ -84,15 +84,34 @@ def keep_latest(key: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame
     return reduce
 
 
-def merge_batch(current: DataFrame | None, batch: DataFrame, reducer: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Stored rows and a new batch, reduced to one row per key."""
+def merge_batch(
+    current: DataFrame | None,
+    batch: DataFrame,
+    reducer: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+) -> DataFrame:
+    """Stored rows and a new batch, reduced to one row per key.
+
+    Only keys present in the batch can change, so the stored rows of other
+    keys pass through untouched (an anti-join on the batch's keys) and only
+    the rest is shuffled and reduced. When the batch's key set is small,
+    adaptive execution broadcasts it (its size is measured at run time), so
+    the stored table is read and written but never shuffled. Keys are
+    compared null-safely, as grouping compares them.
+    """
     if current is None:
         return reducer(batch)
-    return reducer(current.unionByName(batch.select(*current.columns)))
+    batch = batch.select(*current.columns)
+    keys = batch.select(*[F.col(k).alias(f"__k_{k}") for k in key]).distinct()
+    cond = None
+    for k in key:
+        part = F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+        cond = part if cond is None else cond & part
+    untouched = current.join(keys, cond, "left_anti")
+    touched = current.join(keys, cond, "left_semi")
+    return untouched.unionByName(reducer(touched.unionByName(batch)))
 
 
 def merge_comments(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Insert unseen comments; replace a stored one only by a later scrape."""
-    if current is None:
-        return latest_snapshots(batch)
-    return latest_snapshots(current.unionByName(batch.select(*current.columns)))
+    return merge_batch(current, batch, latest_snapshots, ["comment_id"])

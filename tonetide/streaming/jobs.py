@@ -190,7 +190,7 @@ def stream_price_payloads(
         write_once(rejected_payloads(batch), f"{quarantine}/batch_id={batch_id}")
         bars = ohlcv_from_json(batch, keep=("payload_id", "symbol", "market", "fetched_at"))
         current = read_version(spark, bars_root, batch_id, bar_schema)
-        write_version(merge_batch(current, bars.select(*current.columns), reducer), bars_root, batch_id + 1)
+        write_version(merge_batch(current, bars.select(*current.columns), reducer, BAR_KEY), bars_root, batch_id + 1)
 
     def writer():
         return stream_table(spark, tables_dir, "api_payloads", max_files).writeStream.foreachBatch(upsert)
