@@ -65,6 +65,9 @@ def test_merge_batch_matches_null_keys_like_grouping(spark):
     )
     batch = spark.createDataFrame([("A", None, T(2024, 1, 5), 9.0), ("A", dt.date(2024, 1, 1), T(2024, 1, 1), 0.5)], schema)
     reducer = keep_latest(["symbol", "date"], ["fetched_at"])
-    got = sorted(tuple(r) for r in merge_batch(reducer(stored), batch, reducer, ["symbol", "date"]).collect())
-    want = sorted(tuple(r) for r in reducer(stored.unionByName(batch)).collect())
+    def ordered(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: (r[0], r[1] is not None, r[1] or dt.date.min))
+
+    got = ordered(merge_batch(reducer(stored), batch, reducer, ["symbol", "date"]))
+    want = ordered(reducer(stored.unionByName(batch)))
     assert got == want and len(got) == 3
