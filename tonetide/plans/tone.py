@@ -255,10 +255,13 @@ def lexicon_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     get zeros.
     """
     lex = common.lexicon(spark, tables_dir)
-    crit_words = None
-    for c in CRITERIA:
-        part = lexicon_criterion_words(lex, c).withColumn("criterion", F.lit(c.lower()))
-        crit_words = part if crit_words is None else crit_words.unionByName(part)
+    # (criterion, word) pairs of all four criteria in one pass over the word list.
+    flags = F.array(*[F.when(F.col(c.lower()) > 0, F.lit(c.lower())) for c in CRITERIA])
+    crit_words = (
+        lex.select(F.lower(F.col("word")).alias("word"), F.explode(F.filter(flags, lambda f: f.isNotNull())).alias("criterion"))
+        .where(F.col("word").isNotNull())
+        .distinct()
+    )
     rows = common.comments(spark, tables_dir).select(
         F.monotonically_increasing_id().alias("__row"), tokenize(F.col("comment_text")).alias("tokens")
     )
