@@ -13,6 +13,7 @@ from tonetide.operators.regression import ols_fit, with_inference
 from tonetide.functions.stats import t_two_sided_p
 from tonetide.plans import common
 from tonetide.plans.headlines import headline_tone_frame
+from tonetide.plans.prices import CLEAN_PRICE_QUOTES_SQL
 from tonetide.plans.tone import scored_rows_sql
 
 
@@ -33,6 +34,24 @@ def asset_mentions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mentions_frame(spark, tables_dir)
 
 
+def daily_tone_and_price_by_asset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship for every asset at once: daily mention tone beside that day's quoted price.
+
+    Each asset's comments are those naming its ticker (as in
+    :func:`asset_mentions_daily`); each (asset, day) row is left-joined to
+    the asset's typed quotes on (symbol, date) the way the flagship joins one
+    asset's quotes: a day without a quote gets null date and price, and a day
+    quoted twice gives two rows. Both sides are bounded by assets times days.
+    """
+    mentions = mentions_frame(spark, tables_dir)
+    quotes = price_ops.clean_price_quotes(common.quotes(spark, tables_dir)).select("symbol", "date", "price")
+    m, q = mentions.alias("m"), quotes.alias("q")
+    cond = (F.col("m.symbol") == F.col("q.symbol")) & (F.col("m.comment_date") == F.col("q.date"))
+    return m.join(q, cond, "left").select(
+        "m.symbol", "m.comment_date", "m.n_comments", "m.avg_negative_score", "q.date", "q.price"
+    )
+
+
 def tone_returns_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     mentions = mentions_frame(spark, tables_dir)
     rets = price_ops.bar_returns(common.bars(spark, tables_dir)).withColumnRenamed("date", "comment_date")
@@ -156,6 +175,13 @@ FROM c JOIN s ON strpos(lower(c.comment_text), lower(s.symbol)) > 0
 GROUP BY s.symbol, c.comment_date
 """
 
+DAILY_TONE_AND_PRICE_BY_ASSET_SQL = f"""
+WITH m AS ({ASSET_MENTIONS_DAILY_SQL}),
+q AS (SELECT symbol, date, price FROM ({CLEAN_PRICE_QUOTES_SQL}))
+SELECT m.symbol, m.comment_date, m.n_comments, m.avg_negative_score, q.date, q.price
+FROM m LEFT JOIN q ON q.symbol = m.symbol AND q.date = m.comment_date
+"""
+
 _RETURNS_SQL = """
 WITH b AS (SELECT DISTINCT symbol, date, close FROM daily_bars)
 SELECT b.symbol, b.date, b.close, b.close / p.close - 1 AS ret_same, n.close / b.close - 1 AS ret_next
