@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonetide.functions.text import sql_text
+
 # Above this many distinct tickers the list is not inlined into the matching
 # expression; matching then equi-joins text substrings to the tickers.
 MAX_INLINE_SYMBOLS = 20_000
@@ -16,10 +18,15 @@ def asset_symbols(bars: DataFrame) -> DataFrame:
 
 
 def _inline_matches(df: DataFrame, text_col: str, symbols: list[str]) -> DataFrame:
-    lowered = F.lower(F.col(text_col))
-    candidates = F.array(*[F.lit(s) for s in sorted(symbols)]) if symbols else F.array().cast("array<string>")
-    hits = F.filter(candidates, lambda s: F.instr(lowered, F.lower(s)) > 0)
-    return df.withColumn("symbol", F.explode(hits))
+    """Test each ticker against the text lower-cased once per row, not once per ticker."""
+    low = "__mention_text"
+    lowered = df.withColumn(low, F.lower(F.col(text_col)))
+    if not symbols:
+        return lowered.withColumn("symbol", F.lit(None).cast("string")).where(F.lit(False)).drop(low)
+    # Ticker and its lower-case form, as one array literal built in a single call.
+    pairs = ", ".join(f"named_struct('s', {sql_text(s)}, 'l', {sql_text(s.lower())})" for s in sorted(symbols))
+    hits = F.expr(f"transform(filter(array({pairs}), __c -> instr(`{low}`, __c.l) > 0), __c -> __c.s)")
+    return lowered.withColumn("symbol", F.explode(hits)).drop(low)
 
 
 def _joined_matches(df: DataFrame, text_col: str, symbols: DataFrame) -> DataFrame:
