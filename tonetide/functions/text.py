@@ -120,12 +120,6 @@ def word_share(tokens: Column, words: Sequence[str]) -> Column:
     return F.coalesce(F.try_divide(hits.cast("double"), F.size(tokens).cast("double")), F.lit(0.0))
 
 
-def word_count(tokens: Column, word: Column | str) -> Column:
-    """Occurrences of one word among the tokens."""
-    w = _as_col(word)
-    return F.size(F.filter(tokens, lambda t: t == w))
-
-
 def is_blank(text: Column | str) -> Column:
     """Null text, or text made only of white space (Unicode spaces included)."""
     c = _as_col(text)

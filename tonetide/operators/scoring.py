@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonetide.functions.text import tokenize, word_share, word_share_of, word_shares_of
+from tonetide.functions.text import tokenize, word_share_of, word_shares_of
 from tonetide.operators.lexicon import (
     MAX_INLINE_WORDS,
     criteria_word_lists,
@@ -97,11 +97,6 @@ def score_texts(
     return scored.drop(tok)
 
 
-def list_scores_expr(list_col: Column, words: Sequence[str]) -> Column:
-    """Score of each text of an array column, in list order."""
-    return F.transform(list_col, lambda h: word_share(tokenize(h), words))
-
-
 def score_lists(
     df: DataFrame,
     list_col: str,
