@@ -17,31 +17,21 @@ def asset_symbols(bars: DataFrame) -> DataFrame:
     return bars.select("symbol").where(F.col("symbol").isNotNull()).distinct()
 
 
-def symbol_list(symbols: DataFrame, max_inline: int = MAX_INLINE_SYMBOLS) -> list[str] | None:
-    """The tickers as a list when there are at most ``max_inline``, checked on the cluster first."""
-    rows = symbols.select("symbol").limit(max_inline + 1).collect()
-    return [r["symbol"] for r in rows] if len(rows) <= max_inline else None
-
-
-def with_mention_array(df: DataFrame, text_col: str, symbols: list[str], out_col: str = "symbols") -> DataFrame:
-    """Add the array of tickers the text contains, ignoring case (empty for null text).
+def _inline_matches(df: DataFrame, text_col: str, symbols: list[str]) -> DataFrame:
+    """Test each ticker against the text lower-cased once per row, not once per ticker.
 
-    The text is lower-cased once per row, not once per ticker, and the
-    tickers with their lower-case forms are one array literal built in a
-    single call.
+    The ticker array feeds ``explode`` directly: were it a projected column,
+    the optimizer would fold the lower-cased text (used once in the
+    expression) back into the lambda and lower-case it again per ticker.
     """
     low = "__mention_text"
     lowered = df.withColumn(low, F.lower(F.col(text_col)))
     if not symbols:
-        return lowered.withColumn(out_col, F.array().cast("array<string>")).drop(low)
+        return lowered.withColumn("symbol", F.lit(None).cast("string")).where(F.lit(False)).drop(low)
+    # Ticker and its lower-case form, as one array literal built in a single call.
     pairs = ", ".join(f"named_struct('s', {sql_text(s)}, 'l', {sql_text(s.lower())})" for s in sorted(symbols))
     hits = F.expr(f"transform(filter(array({pairs}), __c -> instr(`{low}`, __c.l) > 0), __c -> __c.s)")
-    return lowered.withColumn(out_col, F.coalesce(hits, F.array().cast("array<string>"))).drop(low)
-
-
-def _inline_matches(df: DataFrame, text_col: str, symbols: list[str]) -> DataFrame:
-    tagged = with_mention_array(df, text_col, symbols, "__symbols")
-    return tagged.withColumn("symbol", F.explode("__symbols")).drop("__symbols")
+    return lowered.withColumn("symbol", F.explode(hits)).drop(low)
 
 
 def _joined_matches(df: DataFrame, text_col: str, symbols: DataFrame) -> DataFrame:
@@ -75,8 +65,8 @@ def with_mentions(df: DataFrame, text_col: str, symbols: DataFrame, max_inline:
     literal array; beyond the bound an exact substring join is used instead.
     Rows with null text mention nothing.
     """
+    rows = symbols.select("symbol").limit(max_inline + 1).collect()
     kept = df.where(F.col(text_col).isNotNull())
-    listed = symbol_list(symbols, max_inline)
-    if listed is not None:
-        return _inline_matches(kept, text_col, listed)
+    if len(rows) <= max_inline:
+        return _inline_matches(kept, text_col, [r["symbol"] for r in rows])
     return _joined_matches(kept, text_col, symbols)
