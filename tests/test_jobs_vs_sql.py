@@ -65,6 +65,7 @@ CASES = [
     (snapshots.upsert_comment_snapshots, tone.LATEST_COMMENT_SNAPSHOTS_SQL),
     (streams.stream_comment_snapshots, tone.LATEST_COMMENT_SNAPSHOTS_SQL),
     (streams.stream_price_payloads, prices.CURRENT_BARS_FROM_PAYLOADS_SQL),
+    (streams.stream_board_daily_tone, activity.BOARD_DAILY_TONE_SQL),
 ]
 
 SCALES = ("odd", "sf0.001")

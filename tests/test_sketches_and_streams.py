@@ -163,3 +163,19 @@ def test_watermarked_hours_never_exceed_exact(spark, split_odd):
     joined = got.join(exact, ["board", "hour_start"], "left").collect()
     assert joined and all(r["exact"] is not None and r["n_comments"] <= r["exact"] for r in joined)
     assert got.groupBy("board", "hour_start").count().where("count > 1").count() == 0
+
+
+def test_stream_board_daily_tone_restart_replaces_rescrapes(spark, odd):
+    """Half the scrapes, then the rest after a restart: later scrapes replace earlier ones."""
+    src = spark.read.parquet(f"{odd}/forum_comments.parquet")
+    folder = tempfile.mkdtemp(prefix="stream-restart-")
+    table = f"{folder}/forum_comments.parquet"
+    spark.read.parquet(f"{odd}/finance_lexicon.parquet").write.parquet(f"{folder}/finance_lexicon.parquet")
+    early = src.where(F.col("scraped_at") < F.lit("2024-07-01").cast("timestamp_ntz"))
+    late = src.where(F.col("scraped_at") >= F.lit("2024-07-01").cast("timestamp_ntz"))
+    late.repartition(2).write.parquet(table)
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    streams.stream_board_daily_tone(spark, folder, work_dir=work, max_files=1)
+    early.repartition(3).write.mode("append").parquet(table)
+    got = streams.stream_board_daily_tone(spark, folder, work_dir=work, max_files=1)
+    assert _rows(got) == _rows(activity.board_daily_tone(spark, odd), got.columns)

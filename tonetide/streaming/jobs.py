@@ -18,7 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonetide.operators.comments import COMMENT_COLUMNS, DEFAULT_KEYWORDS, keyword_filter, scored_comments
+from tonetide.operators.comments import (
+    COMMENT_COLUMNS,
+    DEFAULT_KEYWORDS,
+    keyword_filter,
+    latest_scored,
+    latest_snapshots,
+    scored_comments,
+)
 from tonetide.operators.headlines import scored_batches
 from tonetide.operators.prices import PRICE_COLUMNS, ohlcv_from_json, rejected_payloads
 from tonetide.operators.snapshots import keep_latest, merge_batch, merge_comments, read_version, write_once, write_version
@@ -161,6 +168,76 @@ def stream_headline_scores(
     return spark.read.parquet(out).select(*BATCH_COLUMNS)
 
 
+# Board daily tone over current snapshots ---------------------------------
+
+
+def stream_board_daily_tone(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    max_files: int | None = None,
+    runs: int = 2,
+) -> DataFrame:
+    """Daily comment count and mean negative tone per board, each comment counted once in its latest scrape.
+
+    A later scrape of a comment replaces its earlier contribution, whenever
+    it arrives. Each micro-batch ``b``:
+
+    1. scores its rows where they are read and keeps only narrow columns
+       (ids, board, times, score), never the text;
+    2. merges them by comment_id into version ``b`` of a narrow snapshot
+       table, writing version ``b + 1``;
+    3. recomputes only the (board, day) groups that the batch touches, in
+       the new snapshots and in the rows they replaced, and merges those
+       groups into version ``b`` of the daily table, writing ``b + 1``.
+
+    Untouched snapshot rows and groups pass through the anti-joins of the
+    merges without being shuffled. A replayed batch finds its versions
+    written and keeps them.
+    """
+    work = _work(spark, "stream_board_daily_tone", work_dir)
+    lexicon = common.lexicon(spark, tables_dir)
+    snap_root, daily_root = f"{work}/snapshots", f"{work}/daily"
+    snap_schema = "comment_id bigint, scraped_at timestamp_ntz, board string, comment_time timestamp_ntz, negative_score double, comment_date date"
+    daily_schema = "board string, comment_date date, n_comments bigint, avg_negative_score double"
+    if latest_version(spark, snap_root) is None:
+        write_version(spark.createDataFrame([], snap_schema), snap_root, 0)
+        write_version(spark.createDataFrame([], daily_schema), daily_root, 0)
+    group = ["board", "comment_date"]
+    snap_columns = ["comment_id", "scraped_at", "board", "comment_time", "negative_score", "comment_date"]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        scored = latest_scored(batch, lexicon, ["board", "comment_time"]).select(*snap_columns)
+        current = read_version(spark, snap_root, batch_id, snap_schema)
+        merged = merge_batch(current, scored, latest_snapshots, ["comment_id"])
+        write_version(merged, snap_root, batch_id + 1)
+        snapshots = read_version(spark, snap_root, batch_id + 1, snap_schema)
+        # Groups whose rows may have changed: those of the batch and of the stored rows it replaces.
+        keys = scored.select("comment_id").distinct()
+        replaced = current.join(keys, "comment_id", "left_semi").select(*group)
+        touched = scored.select(*group).unionByName(replaced).distinct()
+        fresh = (
+            snapshots.where(F.col("comment_date").isNotNull())
+            .join(touched, group, "left_semi")
+            .groupBy(*group)
+            .agg(F.count(F.lit(1)).alias("n_comments"), F.avg("negative_score").alias("avg_negative_score"))
+        )
+        daily = read_version(spark, daily_root, batch_id, daily_schema)
+        untouched = daily.alias("d").join(
+            touched.alias("t"),
+            (F.col("d.board").eqNullSafe(F.col("t.board"))) & (F.col("d.comment_date").eqNullSafe(F.col("t.comment_date"))),
+            "left_anti",
+        )
+        write_version(untouched.unionByName(fresh.select(*untouched.columns)), daily_root, batch_id + 1)
+
+    def writer():
+        rows = stream_table(spark, tables_dir, "forum_comments", max_files)
+        return rows.select("comment_id", "scraped_at", "board", "comment_time", "comment_text").writeStream.foreachBatch(update)
+
+    _run(writer, f"{work}/checkpoint", runs=runs)
+    return read_version(spark, daily_root, latest_version(spark, daily_root), daily_schema)
+
+
 # Price payloads ----------------------------------------------------------
 
 BAR_KEY = ("symbol", "market", "date")
