@@ -39,3 +39,63 @@ def test_headline_tone_vs_next_day_return(spark, odd):
         assert r["n_headlines"] == tone[key]["n_headlines"]
         close, same, nxt = rets.get(key, (None, None, None))
         assert _same(r["close"], close) and _same(r["ret_same"], same) and _same(r["ret_next"], nxt)
+
+
+def test_news_comments_price_daily_by_hand(spark, odd):
+    from tonetide.plans.assets import asset_mentions_daily
+
+    got = {(r["symbol"], r["date"]): r for r in assets.news_comments_price_daily(spark, odd).collect()}
+    comments = {(r["symbol"], r["comment_date"]): r for r in asset_mentions_daily(spark, odd).collect()}
+    news = {(r["symbol"], r["day"]): r for r in headlines.headline_tone_by_symbol_day(spark, odd).collect()}
+    bars = spark.read.parquet(f"{odd}/daily_bars.parquet").toPandas().drop_duplicates()
+    close = {(r.symbol, r.date): r.close for r in bars.itertuples()}
+    keys = set(comments) | set(news)
+    assert set(got) == keys
+    for k in keys:
+        r = got[k]
+        c, n = comments.get(k), news.get(k)
+        assert r["n_comments"] == (c["n_comments"] if c else None)
+        assert _same(r["avg_negative_score"], c["avg_negative_score"] if c else None)
+        assert r["n_headlines"] == (n["n_headlines"] if n else None)
+        assert _same(r["avg_negativity_score"], n["avg_negativity_score"] if n else None)
+        assert _same(r["close"], close.get(k))
+
+
+def _t_two_sided_p(t: float, df: int) -> float:
+    """Two-sided Student t p-value by numerical integration of the density (test helper)."""
+    import numpy as np
+
+    x = np.linspace(0.0, abs(t), 200_001)
+    log_c = math.lgamma((df + 1) / 2) - math.lgamma(df / 2) - 0.5 * math.log(df * math.pi)
+    pdf = np.exp(log_c - (df + 1) / 2 * np.log1p(x * x / df))
+    return 1.0 - 2.0 * float(np.trapezoid(pdf, x))
+
+
+def test_tone_price_fit_by_asset_matches_numpy(spark, sf001):
+    import numpy as np
+
+    from tonetide.plans.assets import asset_mentions_daily
+
+    got = {r["symbol"]: r for r in assets.tone_price_fit_by_asset(spark, sf001).collect()}
+    mentions = asset_mentions_daily(spark, sf001).toPandas()
+    bars = spark.read.parquet(f"{sf001}/daily_bars.parquet").toPandas().drop_duplicates()
+    pairs = mentions.merge(bars, left_on=["symbol", "comment_date"], right_on=["symbol", "date"])
+    assert set(got) == set(pairs["symbol"])
+    checked = 0
+    for sym, g in pairs.groupby("symbol"):
+        x, y = g["avg_negative_score"].to_numpy(), g["close"].to_numpy()
+        r = got[sym]
+        assert r["n"] == len(g)
+        if len(g) <= 2 or np.ptp(x) == 0 or np.ptp(y) == 0:
+            assert r["slope"] is None and r["r_squared"] is None
+            continue
+        b, a = np.polyfit(x, y, 1)
+        resid = y - (a + b * x)
+        r2 = 1 - resid @ resid / ((y - y.mean()) @ (y - y.mean()))
+        assert math.isclose(r["slope"], b, rel_tol=1e-6, abs_tol=1e-9)
+        assert math.isclose(r["intercept"], a, rel_tol=1e-6, abs_tol=1e-9)
+        assert math.isclose(r["r_squared"], r2, rel_tol=1e-6, abs_tol=1e-9)
+        se = math.sqrt(resid @ resid / (len(g) - 2) / ((x - x.mean()) @ (x - x.mean())))
+        assert math.isclose(r["slope_p_value"], _t_two_sided_p(b / se, len(g) - 2), abs_tol=1e-6)
+        checked += 1
+    assert checked > 0
