@@ -56,6 +56,7 @@ CASES = [
     (assets.tone_vs_next_day_return, assets.TONE_VS_NEXT_DAY_RETURN_SQL),
     (assets.rolling_tone_return_correlation, assets.ROLLING_TONE_RETURN_CORRELATION_SQL),
     (assets.tone_event_window, assets.TONE_EVENT_WINDOW_SQL),
+    (assets.tone_return_lead_lag, assets.TONE_RETURN_LEAD_LAG_SQL),
     (assets.weekly_tone_and_return, assets.WEEKLY_TONE_AND_RETURN_SQL),
     (activity.thread_tone, activity.THREAD_TONE_SQL),
     (activity.board_daily_tone, activity.BOARD_DAILY_TONE_SQL),

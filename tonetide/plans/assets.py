@@ -87,6 +87,32 @@ def rolling_tone_return_correlation(spark: SparkSession, tables_dir: str, w: int
     return kept.select("symbol", "comment_date", "n", corr.alias("corr"))
 
 
+def tone_return_lead_lag(spark: SparkSession, tables_dir: str, max_lag: int = 5) -> DataFrame:
+    """Per asset and lag k in [-max_lag, max_lag]: correlation of day d's mention tone with the return on d + k.
+
+    Returns are close-to-close over calendar neighbours (``ret_same`` of the
+    bar series); positive k asks whether tone leads price, negative k whether
+    it follows. Each tone row is copied once per lag and equi-joined to the
+    returns on (symbol, day), so the work is bounded by assets times days
+    times lags. ``n`` counts the pairs; ``corr`` is null with fewer than
+    three pairs or a constant side.
+    """
+    tone = mentions_frame(spark, tables_dir).select("symbol", F.col("comment_date").alias("__day"), "avg_negative_score")
+    lags = F.sequence(F.lit(-max_lag), F.lit(max_lag))
+    shifted = tone.select("symbol", "__day", "avg_negative_score", F.explode(lags).alias("lag"))
+    shifted = shifted.withColumn("date", F.date_add(F.col("__day"), F.col("lag")))
+    rets = price_ops.bar_returns(common.bars(spark, tables_dir)).where(F.col("ret_same").isNotNull())
+    pairs = shifted.join(rets.select("symbol", "date", "ret_same"), ["symbol", "date"], "inner")
+    x, y = F.col("avg_negative_score"), F.col("ret_same")
+    agg = pairs.groupBy("symbol", F.col("lag").cast("int").alias("lag")).agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop(x, y).alias("__cov"), F.var_pop(x).alias("__vx"), F.var_pop(y).alias("__vy")
+    )
+    defined = (F.col("n") >= 3) & (F.col("__vx") > 0) & (F.col("__vy") > 0)
+    corr = F.when(defined, F.col("__cov") / F.sqrt(F.col("__vx") * F.col("__vy")))
+    corr = F.when(corr > 1.0, F.lit(1.0)).when(corr < -1.0, F.lit(-1.0)).otherwise(corr)
+    return agg.select("symbol", "lag", "n", corr.alias("corr"))
+
+
 def tone_event_window(spark: SparkSession, tables_dir: str, drop: float = -0.2, h: int = 5) -> DataFrame:
     """Mean mention tone at each day offset around an asset's sharp price drops."""
     rets = price_ops.bar_returns(common.bars(spark, tables_dir))
@@ -182,6 +208,18 @@ SELECT m.symbol, m.comment_date, m.n_comments, m.avg_negative_score, q.date, q.p
 FROM m LEFT JOIN q ON q.symbol = m.symbol AND q.date = m.comment_date
 """
 
+TONE_RETURN_LEAD_LAG_SQL_TEMPLATE = """
+WITH t AS (SELECT symbol, comment_date, avg_negative_score FROM ({mentions})),
+r AS (SELECT symbol, date, ret_same FROM ({returns}) WHERE ret_same IS NOT NULL),
+s AS (SELECT symbol, comment_date, avg_negative_score, unnest(range(-5, 6)) AS lag FROM t),
+p AS (SELECT s.symbol, s.lag, s.avg_negative_score AS x, r.ret_same AS y
+      FROM s JOIN r ON r.symbol = s.symbol AND r.date = s.comment_date + CAST(s.lag AS INTEGER))
+SELECT symbol, CAST(lag AS INTEGER) AS lag, count(*) AS n,
+       CASE WHEN count(*) >= 3 AND var_pop(x) > 0 AND var_pop(y) > 0
+            THEN greatest(-1.0, least(1.0, covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)))) END AS corr
+FROM p GROUP BY symbol, lag
+"""
+
 _RETURNS_SQL = """
 WITH b AS (SELECT DISTINCT symbol, date, close FROM daily_bars)
 SELECT b.symbol, b.date, b.close, b.close / p.close - 1 AS ret_same, n.close / b.close - 1 AS ret_next
@@ -236,3 +274,6 @@ SELECT symbol, n,
        CASE WHEN n > 2 AND sxx > 0 AND syy > 0 THEN 1 - greatest(syy - b * sxy, 0) / syy END AS r_squared
 FROM f
 """
+
+# Lead-lag correlations of tone and returns, lags -5 to +5.
+TONE_RETURN_LEAD_LAG_SQL = TONE_RETURN_LEAD_LAG_SQL_TEMPLATE.format(mentions=ASSET_MENTIONS_DAILY_SQL, returns=_RETURNS_SQL)
