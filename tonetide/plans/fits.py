@@ -135,8 +135,10 @@ FROM ({_FIT_SQL})
 """
 
 REGRESS_PRICE_ON_TONE_SQL = f"""
-SELECT w.comment_date, w.avg_negative_score, w.price, f.intercept + f.slope * w.avg_negative_score AS predicted_price
-FROM ({_WINDOW_ROWS_SQL}) w, ({TONE_PRICE_FIT_SQL}) f
+WITH f AS ({TONE_PRICE_FIT_SQL})
+SELECT w.comment_date, w.avg_negative_score, w.price,
+       (SELECT intercept FROM f) + (SELECT slope FROM f) * w.avg_negative_score AS predicted_price
+FROM ({_WINDOW_ROWS_SQL}) w
 """
 
 TONE_PRICE_FIT_STATS_SQL = f"""

@@ -351,12 +351,14 @@ FROM (SELECT comment_id, scraped_at, {TOKENS_SQL.replace('TEXT', 'comment_text')
 CRITERION_WORDS_SQL = "SELECT DISTINCT lower(word) AS word FROM finance_lexicon WHERE negative > 0"
 
 SCORE_COMMENTS_SQL = f"""
-WITH w AS (SELECT list(DISTINCT lower(word)) AS words FROM finance_lexicon WHERE negative > 0),
-t AS (SELECT comment_id, scraped_at, comment_time, {TOKENS_SQL.replace('TEXT', 'comment_text')} AS tokens FROM forum_comments)
+WITH t AS (
+  SELECT comment_id, scraped_at, comment_time, {TOKENS_SQL.replace('TEXT', 'comment_text')} AS tokens,
+         (SELECT list(DISTINCT lower(word)) FROM finance_lexicon WHERE negative > 0) AS words
+  FROM forum_comments)
 SELECT comment_id, scraped_at, comment_time,
        CASE WHEN len(tokens) = 0 THEN 0.0
-            ELSE len(list_filter(tokens, lambda x: list_contains(w.words, x)))::DOUBLE / len(tokens) END AS score
-FROM t, w
+            ELSE len(list_filter(tokens, lambda x: list_contains(words, x)))::DOUBLE / len(tokens) END AS score
+FROM t
 """
 
 FILTER_TOPIC_COMMENTS_SQL = """
@@ -453,11 +455,10 @@ FROM forum_comments WHERE comment_time IS NOT NULL GROUP BY 1
 
 COMMENT_VOLUME_SPIKES_SQL = f"""
 WITH c AS (SELECT comment_date, n_topic FROM ({TOPIC_SHARE_BY_DAY_SQL})),
-f AS (SELECT min(comment_date) AS first_date FROM c),
 b AS (SELECT c.comment_date, c.n_topic,
              (SELECT coalesce(sum(p.n_topic), 0) FROM c p
               WHERE p.comment_date BETWEEN c.comment_date - INTERVAL 28 DAY AND c.comment_date - INTERVAL 1 DAY) / 28.0 AS baseline
-      FROM c, f WHERE c.comment_date - INTERVAL 28 DAY >= f.first_date)
+      FROM c WHERE c.comment_date - INTERVAL 28 DAY >= (SELECT min(comment_date) FROM c))
 SELECT comment_date, n_topic, baseline, CASE WHEN baseline <> 0 THEN n_topic / baseline END AS ratio
 FROM b WHERE n_topic > 3 * baseline AND n_topic > 0
 """
