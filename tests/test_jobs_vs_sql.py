@@ -67,6 +67,7 @@ CASES = [
     (streams.stream_comment_snapshots, tone.LATEST_COMMENT_SNAPSHOTS_SQL),
     (streams.stream_price_payloads, prices.CURRENT_BARS_FROM_PAYLOADS_SQL),
     (streams.stream_board_daily_tone, activity.BOARD_DAILY_TONE_SQL),
+    (streams.stream_asset_mentions_daily, assets.ASSET_MENTIONS_DAILY_SQL),
 ]
 
 SCALES = ("odd", "sf0.001")

@@ -14,7 +14,7 @@ from compare import duck
 from tonetide.plans import activity, headlines, prices, tone
 from tonetide.streaming import jobs as streams
 
-TABLES = ("forum_comments", "finance_lexicon", "news_headlines", "api_payloads")
+TABLES = ("forum_comments", "finance_lexicon", "news_headlines", "api_payloads", "daily_bars")
 
 
 def test_distinct_authors_within_bound(spark, sf001):
@@ -179,3 +179,11 @@ def test_stream_board_daily_tone_restart_replaces_rescrapes(spark, odd):
     early.repartition(3).write.mode("append").parquet(table)
     got = streams.stream_board_daily_tone(spark, folder, work_dir=work, max_files=1)
     assert _rows(got) == _rows(activity.board_daily_tone(spark, odd), got.columns)
+
+
+def test_stream_asset_mentions_equals_batch(spark, split_odd):
+    from tonetide.plans import assets
+
+    got = streams.stream_asset_mentions_daily(spark, split_odd, max_files=1)
+    want = assets.asset_mentions_daily(spark, split_odd)
+    assert _rows(got) == _rows(want, got.columns)

@@ -27,6 +27,7 @@ from tonetide.operators.comments import (
     scored_comments,
 )
 from tonetide.operators.headlines import scored_batches
+from tonetide.operators.mentions import asset_symbols, with_mentions
 from tonetide.operators.prices import PRICE_COLUMNS, ohlcv_from_json, rejected_payloads
 from tonetide.operators.snapshots import keep_latest, merge_batch, merge_comments, read_version, write_once, write_version
 from tonetide.operators.snapshots import latest_version
@@ -168,6 +169,51 @@ def stream_headline_scores(
     return spark.read.parquet(out).select(*BATCH_COLUMNS)
 
 
+# Asset mentions ----------------------------------------------------------
+
+
+def stream_asset_mentions_daily(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    max_files: int | None = None,
+    runs: int = 2,
+) -> DataFrame:
+    """Daily count and mean negative tone of comments naming each asset, kept current from a stream.
+
+    Every arriving row with text and a comment time counts (copies too), as
+    in the batch job. The state is a count and a score sum per (asset, day),
+    bounded by assets times days, with no watermark so that rows months late
+    still count. The tickers are the distinct symbols of the daily bars,
+    fetched once with a size check. Each micro-batch writes the whole daily
+    table as version ``batch_id``; a replay finds it written.
+    """
+    work = _work(spark, "stream_asset_mentions_daily", work_dir)
+    lexicon = common.lexicon(spark, tables_dir)
+    symbols = asset_symbols(read_table(spark, tables_dir, "daily_bars"))
+    root = f"{work}/daily"
+    schema = "symbol string, comment_date date, n_comments bigint, sum_negative_score double"
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        write_version(batch, root, batch_id)
+
+    def writer():
+        rows = stream_table(spark, tables_dir, "forum_comments", max_files).select("comment_text", "comment_time")
+        rows = rows.where(F.col("comment_text").isNotNull() & F.col("comment_time").isNotNull())
+        mentioned = with_mentions(scored_comments(rows, lexicon, ["Negative"]), "comment_text", symbols)
+        agg = mentioned.groupBy("symbol", "comment_date").agg(
+            F.count(F.lit(1)).alias("n_comments"), F.sum("negative_score").alias("sum_negative_score")
+        )
+        return agg.writeStream.outputMode("complete").foreachBatch(save)
+
+    _run(writer, f"{work}/checkpoint", runs=runs)
+    version = latest_version(spark, root)
+    daily = spark.createDataFrame([], schema) if version is None else read_version(spark, root, version, schema)
+    return daily.select(
+        "symbol", "comment_date", "n_comments", (F.col("sum_negative_score") / F.col("n_comments")).alias("avg_negative_score")
+    )
+
+
 # Board daily tone over current snapshots ---------------------------------
 
 
