@@ -19,7 +19,6 @@ from tonetide.operators.regression import (
     ols_diagnostics,
     ols_fit,
     ols_fit_stats,
-    ols_predict,
 )
 from tonetide.plans import common
 from tonetide.plans.tone import DAILY_TONE_AND_PRICE_SQL, DEFAULT_SYMBOL, DEFAULT_WINDOW, daily_tone_all_criteria_frame, daily_tone_frame, symbol_prices
