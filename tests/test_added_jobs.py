@@ -99,3 +99,21 @@ def test_tone_price_fit_by_asset_matches_numpy(spark, sf001):
         assert math.isclose(r["slope_p_value"], _t_two_sided_p(b / se, len(g) - 2), abs_tol=1e-6)
         checked += 1
     assert checked > 0
+
+
+def test_headline_tone_event_window_by_hand(spark, odd):
+    got = {(r["symbol"], r["offset"]): r for r in assets.headline_tone_event_window(spark, odd, drop=-0.05, h=3).collect()}
+    bars = spark.read.parquet(f"{odd}/daily_bars.parquet").toPandas()
+    rets = _returns_by_hand(bars)
+    events = [k for k, (_, same, _) in rets.items() if same is not None and same <= -0.05]
+    news = {(r["symbol"], r["day"]): r["avg_negativity_score"] for r in headlines.headline_tone_by_symbol_day(spark, odd).collect()}
+    want = {}
+    for sym, day in events:
+        for k in range(-3, 4):
+            v = news.get((sym, day + dt.timedelta(days=k)))
+            if v is not None:
+                want.setdefault((sym, k), []).append(v)
+    assert set(got) == set(want) and want
+    for key, vals in want.items():
+        assert got[key]["n_events"] == len(vals)
+        assert _same(got[key]["avg_negativity_score"], sum(vals) / len(vals))

@@ -113,13 +113,23 @@ def tone_return_lead_lag(spark: SparkSession, tables_dir: str, max_lag: int = 5)
     return agg.select("symbol", "lag", "n", corr.alias("corr"))
 
 
-def tone_event_window(spark: SparkSession, tables_dir: str, drop: float = -0.2, h: int = 5) -> DataFrame:
-    """Mean mention tone at each day offset around an asset's sharp price drops."""
+def drop_event_days(spark: SparkSession, tables_dir: str, drop: float, h: int, day_col: str) -> DataFrame:
+    """(symbol, offset, ``day_col``) for every day within ``h`` days of a close-to-close drop of ``drop`` or worse.
+
+    Events come from the bar series with exact repeats collapsed and calendar
+    neighbours only; each event is copied once per offset, so the rows are
+    bounded by events times (2h + 1).
+    """
     rets = price_ops.bar_returns(common.bars(spark, tables_dir))
     events = rets.where(F.col("ret_same") <= drop).select("symbol", F.col("date").alias("__event"))
     offsets = F.sequence(F.lit(-h), F.lit(h))
     around = events.select("symbol", "__event", F.explode(offsets).alias("offset"))
-    around = around.withColumn("comment_date", F.date_add(F.col("__event"), F.col("offset")))
+    return around.select("symbol", "offset", F.date_add(F.col("__event"), F.col("offset")).alias(day_col))
+
+
+def tone_event_window(spark: SparkSession, tables_dir: str, drop: float = -0.2, h: int = 5) -> DataFrame:
+    """Mean mention tone at each day offset around an asset's sharp price drops."""
+    around = drop_event_days(spark, tables_dir, drop, h, "comment_date")
     mentions = mentions_frame(spark, tables_dir).select("symbol", "comment_date", "avg_negative_score")
     hit = around.join(mentions, ["symbol", "comment_date"], "inner")
     return hit.groupBy("symbol", F.col("offset").cast("int").alias("offset")).agg(
@@ -127,6 +137,22 @@ def tone_event_window(spark: SparkSession, tables_dir: str, drop: float = -0.2,
     )
 
 
+def headline_tone_event_window(spark: SparkSession, tables_dir: str, drop: float = -0.2, h: int = 5) -> DataFrame:
+    """Mean headline tone at each day offset around an asset's sharp price drops.
+
+    The news-side twin of :func:`tone_event_window`: for each drop event and
+    offset, the asset's headline tone of that day (mean over its headlines)
+    if it has headlines; one row per asset and offset with the events that
+    contribute and the plain mean of their daily headline tone.
+    """
+    around = drop_event_days(spark, tables_dir, drop, h, "day")
+    news = headline_tone_frame(spark, tables_dir).select("symbol", "day", "avg_negativity_score")
+    hit = around.join(news, ["symbol", "day"], "inner")
+    return hit.groupBy("symbol", F.col("offset").cast("int").alias("offset")).agg(
+        F.count(F.lit(1)).alias("n_events"), F.avg("avg_negativity_score").alias("avg_negativity_score")
+    )
+
+
 def weekly_tone_and_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly (Monday-start) mention tone and close-to-close return per asset."""
     mentions = mentions_frame(spark, tables_dir).withColumn("week_start", F.date_trunc("week", "comment_date").cast("date"))
