@@ -53,6 +53,7 @@ CASES = [
     (prices.rolling_price_volatility, prices.ROLLING_PRICE_VOLATILITY_SQL),
     (assets.asset_mentions_daily, assets.ASSET_MENTIONS_DAILY_SQL),
     (assets.daily_tone_and_price_by_asset, assets.DAILY_TONE_AND_PRICE_BY_ASSET_SQL),
+    (assets.board_asset_share_daily, assets.BOARD_ASSET_SHARE_DAILY_SQL),
     (assets.tone_vs_next_day_return, assets.TONE_VS_NEXT_DAY_RETURN_SQL),
     (assets.rolling_tone_return_correlation, assets.ROLLING_TONE_RETURN_CORRELATION_SQL),
     (assets.tone_event_window, assets.TONE_EVENT_WINDOW_SQL),

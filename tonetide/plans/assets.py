@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonetide.operators import prices as price_ops
-from tonetide.operators.comments import scored_comments
+from tonetide.operators.comments import comment_days, scored_comments
 from tonetide.operators.mentions import asset_symbols, with_mentions
 from tonetide.operators.prices import trailing_days
 from tonetide.operators.regression import ols_fit, with_inference
@@ -52,6 +52,27 @@ def daily_tone_and_price_by_asset(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def board_asset_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each board's daily comments that name each asset, to see where attention comes from.
+
+    Over comment rows with a comment time, copies included. The denominator
+    counts every such row of the board and day (null text names nothing);
+    the numerator counts those whose text contains the ticker, ignoring case.
+    Both are grouped counts with map-side partial aggregation, joined on
+    (board, day), which is bounded by boards times days.
+    """
+    rows = comment_days(common.comments(spark, tables_dir).select("board", "comment_text", "comment_time"))
+    rows = rows.where(F.col("comment_date").isNotNull())
+    totals = rows.groupBy("board", "comment_date").agg(F.count(F.lit(1)).alias("n_comments"))
+    symbols = asset_symbols(common.bars(spark, tables_dir))
+    named = with_mentions(rows.select("board", "comment_date", "comment_text"), "comment_text", symbols)
+    counts = named.groupBy("board", "comment_date", "symbol").agg(F.count(F.lit(1)).alias("n_mentions"))
+    out = counts.join(totals, ["board", "comment_date"], "inner")
+    return out.select(
+        "board", "comment_date", "symbol", "n_mentions", "n_comments", (F.col("n_mentions") / F.col("n_comments")).alias("share")
+    )
+
+
 def tone_returns_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     mentions = mentions_frame(spark, tables_dir)
     rets = price_ops.bar_returns(common.bars(spark, tables_dir)).withColumnRenamed("date", "comment_date")
@@ -246,6 +267,17 @@ SELECT symbol, CAST(lag AS INTEGER) AS lag, count(*) AS n,
 FROM p GROUP BY symbol, lag
 """
 
+BOARD_ASSET_SHARE_DAILY_SQL = """
+WITH c AS (SELECT board, CAST(comment_time AS DATE) AS comment_date, comment_text FROM forum_comments
+           WHERE comment_time IS NOT NULL),
+t AS (SELECT board, comment_date, count(*) AS n_comments FROM c GROUP BY 1, 2),
+s AS (SELECT DISTINCT symbol FROM daily_bars WHERE symbol IS NOT NULL),
+m AS (SELECT c.board, c.comment_date, s.symbol, count(*) AS n_mentions
+      FROM c JOIN s ON strpos(lower(c.comment_text), lower(s.symbol)) > 0 GROUP BY 1, 2, 3)
+SELECT m.board, m.comment_date, m.symbol, m.n_mentions, t.n_comments, m.n_mentions / t.n_comments AS share
+FROM m JOIN t USING (board, comment_date)
+"""
+
 _RETURNS_SQL = """
 WITH b AS (SELECT DISTINCT symbol, date, close FROM daily_bars)
 SELECT b.symbol, b.date, b.close, b.close / p.close - 1 AS ret_same, n.close / b.close - 1 AS ret_next
