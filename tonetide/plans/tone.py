@@ -249,10 +249,11 @@ def top_tone_words_by_day(
 def lexicon_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences and comment counts of every criterion word over all comments.
 
-    Each row's tokens are exploded once and semi-joined to the criterion
-    vocabulary (bounded by the word list); hits are counted per row and word,
-    then per word with map-side partial aggregation. Words with no occurrence
-    get zeros.
+    Each row's tokens are exploded once and kept when they are criterion
+    words (a hashed lookup in the size-checked vocabulary, or a semi-join
+    beyond the inline bound); hits are counted per row and word, then per
+    word with map-side partial aggregation. Words with no occurrence get
+    zeros.
     """
     lex = common.lexicon(spark, tables_dir)
     # (criterion, word) pairs of all four criteria in one pass over the word list.
@@ -270,7 +271,14 @@ def lexicon_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     # the summed hits (every occurrence) and the number of rows holding it.
     # All tokens of a row sit in one partition, so the first count is
     # complete before its shuffle.
-    hits = rows.select("__row", F.explode("tokens").alias("word")).join(vocab, "word", "left_semi")
+    words = word_list(vocab)
+    exploded = rows.select("__row", F.explode("tokens").alias("word"))
+    if words is not None:
+        # A hashed lookup in the size-checked word set: no join, so a very
+        # common token is never shuffled on its own to one task.
+        hits = exploded.where(F.expr(in_words("word", words)))
+    else:
+        hits = exploded.join(vocab, "word", "left_semi")
     per_row = hits.groupBy("__row", "word").agg(F.count(F.lit(1)).alias("__n"))
     per_word = per_row.groupBy("word").agg(
         F.sum("__n").alias("occurrences"), F.count(F.lit(1)).alias("n_comments")
