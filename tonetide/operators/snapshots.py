@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +26,18 @@ def version_path(root: str, version: int) -> str:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a finished Spark write left its ``_SUCCESS`` marker in ``path``."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    """True when a finished Spark write left its ``_SUCCESS`` marker in ``path``.
+
+    Spark checks that a file path exists when a reader is created, so an
+    absent marker shows up as a missing-path error.
+    """
+    try:
+        spark.read.format("text").load(f"{path.rstrip('/')}/_SUCCESS")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+    return True
 
 
 def write_once(df: DataFrame, path: str) -> None:
