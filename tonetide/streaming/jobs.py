@@ -229,8 +229,8 @@ def stream_board_daily_tone(
     A later scrape of a comment replaces its earlier contribution, whenever
     it arrives. Each micro-batch ``b``:
 
-    1. scores its rows where they are read and keeps only narrow columns
-       (ids, board, times, score), never the text;
+    1. scores its rows where they are read and writes only narrow columns
+       (ids, board, times, score), never the text, once for the later steps;
     2. merges them by comment_id into version ``b`` of a narrow snapshot
        table, writing version ``b + 1``;
     3. recomputes only the (board, day) groups that the batch touches, in
@@ -253,7 +253,11 @@ def stream_board_daily_tone(
     snap_columns = ["comment_id", "scraped_at", "board", "comment_time", "negative_score", "comment_date"]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        scored = latest_scored(batch, lexicon, ["board", "comment_time"]).select(*snap_columns)
+        # The scored batch is used three times below; writing it once (narrow,
+        # no text) keeps the batch from being tokenized again for each use.
+        scored_path = f"{work}/scored/batch_id={batch_id}"
+        write_once(latest_scored(batch, lexicon, ["board", "comment_time"]).select(*snap_columns), scored_path)
+        scored = spark.read.schema(snap_schema).parquet(scored_path)
         current = read_version(spark, snap_root, batch_id, snap_schema)
         merged = merge_batch(current, scored, latest_snapshots, ["comment_id"])
         write_version(merged, snap_root, batch_id + 1)
