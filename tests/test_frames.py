@@ -55,3 +55,14 @@ def test_fitted_in_window_predicts_every_row(spark):
     assert len(rows) == 10
     # y = 10 - x exactly on the complete pairs; the row with a missing y is predicted too.
     assert all(abs(p - (10.0 - x)) < 1e-9 for x, p in rows)
+
+
+def test_spread_widens_only_narrow_scans(spark):
+    from tonetide.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread(wide) is wide
+    assert sorted(r[0] for r in spread(narrow).collect()) == list(range(100))
