@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tonetide.llm import token_files, warc, word_bpe
+from tonetide.llm import languages, licenses, ngram_join, quality, token_files, warc, word_bpe
 from tonetide.sources.tables import fresh_path, read_table
 
 
@@ -37,3 +38,31 @@ def corpus_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     token_files.write_token_files(docs, tokenizer_file("byte_bpe_50k.json"), folder)
     return token_files.with_checksums(token_files.read_token_files(spark, folder))
+
+
+def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and labels of every document."""
+    return licenses.license_report(read_table(spark, tables_dir, "documents"))
+
+
+def fold(count: int, chosen: int) -> Column:
+    """Whether a document belongs to a held-out fold, by the CRC-32 of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % count == chosen, F.lit(False))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the documents is held out of the training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text", fold(4, 2).alias("held_out"))
+    return languages.predict_languages(docs.drop("lang"), languages.fit_languages(docs.where("NOT held_out")))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels is held out of the training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", fold(5, 0).alias("held_out"))
+    labels = read_table(spark, tables_dir, "labels").where(~fold(5, 0))
+    return quality.score_quality(docs, quality.fit_quality(docs, labels)).drop("text")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a shingle similarity of 0.75 or more."""
+    return ngram_join.link_similar(read_table(spark, tables_dir, "documents"))
