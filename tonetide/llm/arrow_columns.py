@@ -11,6 +11,16 @@ from pyspark.sql.types import DataType, StructField, StructType
 from tonetide.llm.blocks import Block, blocks
 
 
+#: Texts sent to a task's Python process at once; larger batches only take more memory.
+BATCH_BYTES = 8 << 20
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """The same rows, with the session set to send texts to Python in batches of bounded size."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def map_blocks(
     df: DataFrame,
     text: str,
@@ -32,4 +42,5 @@ def map_blocks(
             same = [block.rows.column(f.name) for f in kept]
             yield pa.RecordBatch.from_arrays([*same, *compute(block)], names)
 
-    return df.select(*dict.fromkeys([*(f.name for f in kept), text])).mapInArrow(run, schema)
+    needed = df.select(*dict.fromkeys([*(f.name for f in kept), text]))
+    return in_small_batches(needed).mapInArrow(run, schema)

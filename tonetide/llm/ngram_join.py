@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from tonetide.llm.arrow_columns import map_blocks
+from tonetide.llm.arrow_columns import in_small_batches, map_blocks
 from tonetide.llm.blocks import Block, blocks, find_words, gram_hashes, list_column, mix, word_hashes
 from tonetide.llm.components import connected_components, stage
 
@@ -37,7 +37,9 @@ GRAM = 5
 #: Slots of the shingle sketch, and how many of them travel in one row.
 SLOTS, SLOTS_PER_ROW = 1 << 17, 1 << 10
 #: Members of a signature's group that all others are compared with in one round.
-PIVOTS = 16
+PIVOTS = 128
+#: Bits of a set's parity sketch.
+PARITY_BITS = 2048
 BAND_RATIO = 4
 
 IS_WORD = np.ones(256, bool)
@@ -86,7 +88,7 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
         return pa.table({"slots": table.column("slots")[:1].cast(pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
 
     schema = "slots int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).groupBy("slots").applyInArrow(add, schema).orderBy("slots").collect()
+    rows = in_small_batches(docs.select("text")).mapInArrow(count, schema).groupBy("slots").applyInArrow(add, schema).orderBy("slots").collect()
     return np.concatenate([np.frombuffer(row["counts"], np.int64) for row in rows]) if rows else np.zeros(SLOTS, np.int64)
 
 
@@ -149,8 +151,28 @@ def shared_signatures(docs: DataFrame) -> DataFrame:
     )
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each slot of the shingle domain: whether an odd number of the set's shingles lie in it.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    slot = (mix(shingles + np.uint64(99)) % np.uint64(PARITY_BITS)).view(np.int64)
+    odd = np.bincount(slot, minlength=PARITY_BITS) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets (``id``, ``shingles``) have a similarity of 3/4 or more."""
+    """Those of ``pairs`` (``a``, ``b``) whose sets have a similarity of 3/4 or more.
+
+    ``sets`` has ``id``, ``size``, ``shingles`` and ``parity``. Similar sets differ in at most a
+    seventh of their sizes' sum, so most other pairs are dropped by the small sketches
+    before any full set is fetched.
+    """
+    brief = [sets.select(F.col("id").alias(c), F.col("size").alias(f"size_{c}"), F.col("parity").alias(f"parity_{c}")) for c in "ab"]
+    differing = F.lit(0)
+    for i in range(PARITY_BITS // 64):
+        differing += F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i]))
+    pairs = pairs.join(brief[0], "a").join(brief[1], "b").where(7 * differing <= F.col("size_a") + F.col("size_b")).select("a", "b")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -174,10 +196,13 @@ def link_similar(docs: DataFrame) -> DataFrame:
 
     def shingles(block: Block) -> list[pa.Array]:
         sets = shingle_sets(block.data, block.offsets)
-        return [list_column(np.concatenate(sets).view(np.int64), np.append(0, np.cumsum([len(s) for s in sets])))]
+        sizes = np.array([len(s) for s in sets])
+        full = list_column(np.concatenate(sets).view(np.int64), np.append(0, np.cumsum(sizes)))
+        return [pa.array(sizes), full, pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))]
 
     texts = docs.select("doc_id", "text").join(members, "doc_id")
-    sets = map_blocks(texts, "text", {"shingles": ArrayType(LongType())}, shingles, drop=["text"])
+    kinds = {"size": LongType(), "shingles": ArrayType(LongType()), "parity": ArrayType(LongType())}
+    sets = map_blocks(texts, "text", kinds, shingles, drop=["text"])
     sets = stage(sets.withColumnRenamed("doc_id", "id").dropDuplicates(["id"]), "sets")
 
     # First each set meets the group leader with which it shares most signatures.

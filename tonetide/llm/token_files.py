@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tonetide.llm.arrow_columns import in_small_batches
 from tonetide.llm.blocks import blocks
 from tonetide.llm.word_bpe import read_rules
 
@@ -67,7 +68,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     # Texts are sorted before they are encoded, so that each is encoded only once.
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     (
-        ordered.mapInArrow(encode, SCHEMA)
+        in_small_batches(ordered).mapInArrow(encode, SCHEMA)
         .write.option("parquet.writer.version", "PARQUET_2_0")
         .option("parquet.enable.dictionary", True)
         .option("parquet.block.size", ROW_GROUP_BYTES)
@@ -99,4 +100,4 @@ def with_checksums(rows: DataFrame) -> DataFrame:
             same = [batch.column(c) for c in ("doc_id", "start", "n_tokens")]
             yield pa.RecordBatch.from_arrays([*same, pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return rows.select("doc_id", "start", "n_tokens", "ids").mapInArrow(checksum, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return in_small_batches(rows.select("doc_id", "start", "n_tokens", "ids")).mapInArrow(checksum, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -20,6 +20,8 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonetide.llm.arrow_columns import in_small_batches
+
 FILE_BYTES = 256 << 20
 READ_BYTES = 1 << 20
 DATE = "2024-01-01T00:00:00Z"
@@ -140,7 +142,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
         if file:
             file.close()
 
-    rows.mapInArrow(write, "name string").write.parquet(f"{folder}/index")
+    in_small_batches(rows).mapInArrow(write, "name string").write.parquet(f"{folder}/index")
     return pages.sparkSession.read.schema("name string").parquet(f"{folder}/index")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from tonetide.llm.arrow_columns import map_blocks
+from tonetide.llm.arrow_columns import in_small_batches, map_blocks
 from tonetide.llm.blocks import Block
 
 #: Distinct pieces a task remembers before it starts anew; bounds memory, not results.
@@ -210,7 +210,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str =
                 joined = pc.binary_join(words, " ")
                 yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), joined], [*kept, text])
 
-    return encoded.select(*kept).mapInArrow(decode, schema)
+    return in_small_batches(encoded.select(*kept)).mapInArrow(decode, schema)
 
 
 def token_digests(encoded: DataFrame, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
