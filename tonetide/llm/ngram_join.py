@@ -14,9 +14,10 @@ shingles; any fixed order keeps the join exact. A set whose shingles fall into `
 parts or fewer gets single shingles as signatures besides, which finds its partners
 of the same kind.
 
-Candidates are verified on their full sets. Within a signature's group they are
-compared with a few members at a time, and a pair already in one component needs no
-comparison, so large groups of copies take steps in proportion to their size.
+Candidates are verified on their full sets. Within a signature's group all members
+first meet a few leading ones, and pairs already in one component need no comparison.
+What is left, such as distant copies of one text, is compared in blocks by parity
+sketches, which rule out nearly every pair that is not similar.
 """
 
 from __future__ import annotations
@@ -36,8 +37,10 @@ from tonetide.llm.components import connected_components, stage
 GRAM = 5
 #: Slots of the shingle sketch, and how many of them travel in one row.
 SLOTS, SLOTS_PER_ROW = 1 << 17, 1 << 10
-#: Members of a signature's group that all others are compared with in one round.
-PIVOTS = 128
+#: Leading members of a signature's group that all others are compared with.
+PIVOTS = 8
+#: Members of a group that are compared with each other, or with another block, at once.
+BLOCK = 1000
 #: Bits of a set's parity sketch.
 PARITY_BITS = 2048
 BAND_RATIO = 4
@@ -213,17 +216,12 @@ def link_similar(docs: DataFrame) -> DataFrame:
     links = stage(similar_pairs(first, sets), "pairs")
     components = stage(connected_components(links), "components")
 
-    # Then groups whose members are still apart are compared with some members at a time.
-    while True:
+    # Then members of groups that are still apart meet some leading members, and the rest each other.
+    for pairs_of in (_pairs_with_leaders, _pairs_between_blocks):
         apart = stage(_apart(shared, components), "apart")
         if apart.isEmpty():
             break
-        pivots = apart.where(F.col("place") <= PIVOTS).select("signature", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "component")))
-        pairs = apart.join(pivots, "signature").where(
-            "id > other_id AND component <> other_component AND 4 * least(size, other_size) >= 3 * greatest(size, other_size)"
-        )
-        found = similar_pairs(pairs.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct(), sets)
-        links = stage(links.union(found), "pairs")
+        links = stage(links.union(similar_pairs(pairs_of(apart, sets), sets)), "pairs")
         components = stage(connected_components(links), "components")
         shared = apart.where(F.col("place") > PIVOTS).select("signature", "id", "size")
 
@@ -243,3 +241,39 @@ def _apart(shared: DataFrame, components: DataFrame) -> DataFrame:
         .withColumn("place", F.row_number().over(group.orderBy("id")))
         .select("signature", "id", "size", "component", "place")
     )
+
+
+def _pairs_with_leaders(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of each member with the first ones of its groups, unless sizes or components rule them out."""
+    leaders = apart.where(F.col("place") <= PIVOTS).select("signature", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "component")))
+    pairs = apart.join(leaders, "signature").where(
+        "id > other_id AND component <> other_component AND 4 * least(size, other_size) >= 3 * greatest(size, other_size)"
+    )
+    return pairs.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
+
+
+def _pairs_between_blocks(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of different components within a group that sizes and parity sketches do not rule out."""
+    numbers = ["id", "size", "component"]
+
+    def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        values = np.column_stack([table.column(c).to_numpy() for c in numbers] + [np.array(table.column("parity").to_pylist(), np.int64)])
+        return pa.table({"signature": [key[0].as_py()], "block": [key[1].as_py()], "members": pa.array([values.tobytes()], pa.binary())})
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch.column("members"), batch.column("others")):
+                a, b = (np.frombuffer(x.as_py(), np.int64).reshape(-1, len(numbers) + PARITY_BITS // 64) for x in (left, right))
+                for row in a:
+                    near = b[(row[0] > b[:, 0]) & (row[2] != b[:, 2]) & (4 * np.minimum(row[1], b[:, 1]) >= 3 * np.maximum(row[1], b[:, 1]))]
+                    both = row[1] + near[:, 1]
+                    differing = np.bitwise_count((near[:, 3:] ^ row[3:]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+                    found = near[7 * differing <= both, 0]
+                    if len(found):
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), row[0])), pa.array(found)], ["a", "b"])
+
+    sketched = apart.join(sets.select("id", "parity"), "id").withColumn("block", F.floor(F.col("place") / BLOCK))
+    blocks_of = stage(sketched.groupBy("signature", "block").applyInArrow(pack, "signature long, block long, members binary"), "blocks")
+    others = blocks_of.toDF("signature", "other_block", "others")
+    # Each pair is kept where its larger id comes first, so blocks meet in both orders.
+    return blocks_of.join(others, "signature").select("members", "others").mapInArrow(compare, "a long, b long").distinct()
