@@ -186,7 +186,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
     ``component_id`` is the smallest ``doc_id`` reachable by links. Texts without words
-    are linked with nothing. Rows that share a ``doc_id`` keep a row each. Rows without
+    are linked with nothing. Rows that share a ``doc_id`` keep a row each and count as linked. Rows without
     a ``doc_id`` belong to a group only through others that have one.
     """
     profiles = stage(set_profiles(docs), "profiles")
@@ -206,7 +206,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(members, "doc_id")
     kinds = {"size": LongType(), "shingles": ArrayType(LongType()), "parity": ArrayType(LongType())}
     sets = map_blocks(texts, "text", kinds, shingles, drop=["text"])
-    sets = stage(sets.withColumnRenamed("doc_id", "id").dropDuplicates(["id"]), "sets")
+    sets = stage(sets.withColumnRenamed("doc_id", "id"), "sets")
 
     # First each set meets the group leader with which it shares most signatures.
     leaders = shared.groupBy("signature").agg(F.min(F.struct("id", "size")).alias("leader"))

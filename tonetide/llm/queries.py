@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonetide.llm import languages, licenses, ngram_join, quality, token_files, warc, word_bpe
+from tonetide.llm import decontaminate, languages, licenses, ngram_join, quality, token_files, warc, word_bpe
 from tonetide.sources.tables import fresh_path, read_table
 
 
@@ -66,3 +66,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by a shingle similarity of 0.75 or more."""
     return ngram_join.link_similar(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages found in documents, replaced words included."""
+    return decontaminate.contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
