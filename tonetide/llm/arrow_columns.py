@@ -31,7 +31,8 @@ def map_blocks(
     """Keep the rows and add one computed column per entry of ``added``.
 
     An existing column of the same name is replaced. ``compute`` gets a block of
-    whole texts and returns one array per added column, a value for each row.
+    whole texts and returns one array per added column, a value for each row. It
+    still sees the columns named in ``drop``.
     """
     kept = [f for f in df.schema.fields if f.name not in added and f.name not in drop]
     names = [*(f.name for f in kept), *added]
@@ -42,5 +43,5 @@ def map_blocks(
             same = [block.rows.column(f.name) for f in kept]
             yield pa.RecordBatch.from_arrays([*same, *compute(block)], names)
 
-    needed = df.select(*dict.fromkeys([*(f.name for f in kept), text]))
+    needed = df.select(*dict.fromkeys([*(f.name for f in kept), text, *drop]))
     return in_small_batches(needed).mapInArrow(run, schema)

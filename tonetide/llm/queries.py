@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonetide.llm import decontaminate, languages, licenses, ngram_join, quality, token_files, warc, word_bpe
+from tonetide.llm import decontaminate, languages, licenses, ngram_join, quality, suffix_dedup, token_files, vector_search, warc, word_bpe
 from tonetide.sources.tables import fresh_path, read_table
 
 
@@ -71,3 +71,13 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages found in documents, replaced words included."""
     return decontaminate.contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten highest inner products of every hundredth vector among all others."""
+    return vector_search.top_k(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that stand earlier in the corpus."""
+    return suffix_dedup.removal_report(read_table(spark, tables_dir, "documents"))
