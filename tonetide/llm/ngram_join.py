@@ -122,13 +122,15 @@ def signatures(shingles: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
 
 
 def set_profiles(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_id`` (equal for equal sets, null for empty ones) of every row."""
+    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets, null for empty ones) and ``parity`` of every row."""
 
     def profile(block: Block) -> list[pa.Array]:
         sets = shingle_sets(block.data, block.offsets)
-        return [pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) for s in sets], pa.int64())]
+        parity = pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))
+        return [pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) for s in sets], pa.int64()), parity]
 
-    return map_blocks(docs.select("doc_id", "text"), "text", {"n_shingles": LongType(), "set_id": LongType()}, profile, drop=["text"])
+    kinds = {"n_shingles": LongType(), "set_id": LongType(), "parity": ArrayType(LongType())}
+    return map_blocks(docs.select("doc_id", "text"), "text", kinds, profile, drop=["text"])
 
 
 def shared_signatures(docs: DataFrame) -> DataFrame:
@@ -164,22 +166,31 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose sets have a similarity of 3/4 or more.
 
-    ``sets`` has ``id``, ``size``, ``shingles`` and ``parity``. Similar sets differ in at most a
-    seventh of their sizes' sum, so most other pairs are dropped by the small sketches
-    before any full set is fetched.
+    ``sketches`` has ``id``, ``size`` and ``parity``. Similar sets differ in at most a
+    seventh of their sizes' sum, so most other pairs are dropped by their sketches,
+    and full sets are made only for the documents of those left.
     """
-    brief = [sets.select(F.col("id").alias(c), F.col("size").alias(f"size_{c}"), F.col("parity").alias(f"parity_{c}")) for c in "ab"]
+    brief = [sketches.select(*(F.col(c).alias(f"{c}_{end}") for c in ("id", "size", "parity"))) for end in "ab"]
     differing = F.lit(0)
     for i in range(PARITY_BITS // 64):
         differing += F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i]))
-    pairs = pairs.join(brief[0], "a").join(brief[1], "b").where(7 * differing <= F.col("size_a") + F.col("size_b")).select("a", "b")
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
+    both = pairs.join(brief[0], F.col("a") == F.col("id_a")).join(brief[1], F.col("b") == F.col("id_b"))
+    near = stage(both.where(7 * differing <= F.col("size_a") + F.col("size_b")).select("a", "b"), "near-pairs")
+    # Once written, the ids are known to be few, and Spark sends them to the texts instead of shuffling those.
+    wanted = stage(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-ids")
+
+    def shingles(block: Block) -> list[pa.Array]:
+        sets = shingle_sets(block.data, block.offsets)
+        return [list_column(np.concatenate(sets).view(np.int64), np.append(0, np.cumsum([len(s) for s in sets])))]
+
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
+    sets = stage(map_blocks(texts, "text", {"shingles": ArrayType(LongType())}, shingles, drop=["text"]), "sets")
+    left, right = sets.toDF("a", "of_a"), sets.toDF("b", "of_b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(left, "a").join(right, "b").where(100 * shared >= 75 * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    return near.join(left, "a").join(right, "b").where(100 * shared >= 75 * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -195,25 +206,16 @@ def link_similar(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.min("n_shingles").alias("size")
     )
     shared = stage(shared_signatures(docs).join(nodes, "set_id").select("signature", "id", "size"), "signatures")
-    members = shared.select(F.col("id").alias("doc_id")).distinct()
-
-    def shingles(block: Block) -> list[pa.Array]:
-        sets = shingle_sets(block.data, block.offsets)
-        sizes = np.array([len(s) for s in sets])
-        full = list_column(np.concatenate(sets).view(np.int64), np.append(0, np.cumsum(sizes)))
-        return [pa.array(sizes), full, pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))]
-
-    texts = docs.select("doc_id", "text").join(members, "doc_id")
-    kinds = {"size": LongType(), "shingles": ArrayType(LongType()), "parity": ArrayType(LongType())}
-    sets = map_blocks(texts, "text", kinds, shingles, drop=["text"])
-    sets = stage(sets.withColumnRenamed("doc_id", "id"), "sets")
+    members = shared.select("id").distinct()
+    sketches = profiles.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "parity").join(members, "id")
+    sketches = stage(sketches, "sketches")
 
     # First each set meets the group leader with which it shares most signatures.
     leaders = shared.groupBy("signature").agg(F.min(F.struct("id", "size")).alias("leader"))
     met = shared.join(leaders, "signature").where("id > leader.id AND 4 * least(size, leader.size) >= 3 * greatest(size, leader.size)")
     often = met.groupBy("id", F.col("leader.id").alias("b")).count()
     first = often.groupBy(F.col("id").alias("a")).agg(F.max_by("b", "count").alias("b"))
-    links = stage(similar_pairs(first, sets), "pairs")
+    links = stage(similar_pairs(first, sketches, docs), "pairs")
     components = stage(connected_components(links), "components")
 
     # Then members of groups that are still apart meet some leading members, and the rest each other.
@@ -221,7 +223,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
         apart = stage(_apart(shared, components), "apart")
         if apart.isEmpty():
             break
-        links = stage(links.union(similar_pairs(pairs_of(apart, sets), sets)), "pairs")
+        links = stage(links.union(similar_pairs(pairs_of(apart, sketches), sketches, docs)), "pairs")
         components = stage(connected_components(links), "components")
         shared = apart.where(F.col("place") > PIVOTS).select("signature", "id", "size")
 
@@ -243,7 +245,7 @@ def _apart(shared: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_with_leaders(apart: DataFrame, sets: DataFrame) -> DataFrame:
+def _pairs_with_leaders(apart: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs of each member with the first ones of its groups, unless sizes or components rule them out."""
     leaders = apart.where(F.col("place") <= PIVOTS).select("signature", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "component")))
     pairs = apart.join(leaders, "signature").where(
@@ -252,7 +254,7 @@ def _pairs_with_leaders(apart: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
 
 
-def _pairs_between_blocks(apart: DataFrame, sets: DataFrame) -> DataFrame:
+def _pairs_between_blocks(apart: DataFrame, sketches: DataFrame) -> DataFrame:
     """All pairs of different components within a group that sizes and parity sketches do not rule out."""
     numbers = ["id", "size", "component"]
 
@@ -272,7 +274,7 @@ def _pairs_between_blocks(apart: DataFrame, sets: DataFrame) -> DataFrame:
                     if len(found):
                         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), row[0])), pa.array(found)], ["a", "b"])
 
-    sketched = apart.join(sets.select("id", "parity"), "id").withColumn("block", F.floor(F.col("place") / BLOCK))
+    sketched = apart.join(sketches.select("id", "parity"), "id").withColumn("block", F.floor(F.col("place") / BLOCK))
     blocks_of = stage(sketched.groupBy("signature", "block").applyInArrow(pack, "signature long, block long, members binary"), "blocks")
     others = blocks_of.toDF("signature", "other_block", "others")
     # Each pair is kept where its larger id comes first, so blocks meet in both orders.
