@@ -8,10 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def tables_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1, named by TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
+from compare import tables_root
 
 
 @pytest.fixture(scope="session")

@@ -13,8 +13,7 @@ import os
 
 import pytest
 
-from compare import assert_same, duck
-from conftest import tables_root
+from compare import assert_same, duck, tables_root
 from tonetide.plans import activity, assets, fits, prices, snapshots, tone
 from tonetide.streaming import jobs as streams
 

@@ -35,27 +35,21 @@ def _inline_matches(df: DataFrame, text_col: str, symbols: list[str]) -> DataFra
 
 
 def _joined_matches(df: DataFrame, text_col: str, symbols: DataFrame) -> DataFrame:
-    """Exact matching for very many tickers: every substring of each ticker length is joined."""
-    rid = "__mention_row"
-    base = df.withColumn(rid, F.monotonically_increasing_id())
-    sym = symbols.select("symbol", F.lower("symbol").alias("__key"), F.length("symbol").alias("__len"))
-    lengths = [r["__len"] for r in sym.select("__len").distinct().collect()]
-    parts = []
-    lowered = F.lower(F.col(text_col))
-    for n in lengths:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(lowered) - n + 1, F.lit(1)))
-        grams = F.array_distinct(F.transform(starts, lambda i: F.substring(lowered, i, n)))
-        piece = base.select(rid, F.explode(grams).alias("__key")).join(
-            sym.where(F.col("__len") == n).select("__key", "symbol"), "__key", "inner"
-        )
-        parts.append(piece.select(rid, "symbol"))
-    if not parts:
-        return base.withColumn("symbol", F.lit(None).cast("string")).where(F.lit(False)).drop(rid)
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
-    found = found.distinct()
-    return base.join(found, rid, "inner").drop(rid)
+    """Exact matching for very many tickers: every substring of each ticker length is joined.
+
+    Mentions depend only on the text, so each distinct text is matched once and
+    joined back on it; nothing numbers the rows.
+    """
+    key = "__mention_key"
+    low = F.lower(F.col(key))
+    texts = df.select(F.col(text_col).alias(key)).distinct()
+    names = symbols.select("symbol", F.lower("symbol").alias("__part"))
+    lengths = [r[0] for r in names.select(F.length("__part")).distinct().collect()]
+    sizes = F.array(*[F.lit(n) for n in lengths]).cast("array<int>")
+    fitting = F.filter(sizes, lambda n: n <= F.length(low))
+    parts = F.flatten(F.transform(fitting, lambda n: F.transform(F.sequence(F.lit(1), F.length(low) - n + 1), lambda i: F.substring(low, i, n))))
+    found = texts.select(key, F.explode(F.array_distinct(parts)).alias("__part")).join(names, "__part").select(key, "symbol")
+    return df.join(found, F.col(text_col) == F.col(key)).drop(key)
 
 
 def with_mentions(df: DataFrame, text_col: str, symbols: DataFrame, max_inline: int = MAX_INLINE_SYMBOLS) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -49,11 +49,16 @@ def clean_price_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.select(
         F.col("symbol"),
         leading_date(clean("date")).alias("date"),
-        F.nullif(clean("price"), F.lit("")).try_cast("double").alias("price"),
+        decimal_number(clean("price")).alias("price"),
         F.col("export_name"),
     )
 
 
+def decimal_number(text: Column) -> Column:
+    """Text as a double if it is a decimal number, exponent form allowed; else null (``NaN`` and ``12d`` too)."""
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
+
+
 def _series(body):
     schema = f"struct<`{SERIES_KEY}`: map<string, map<string, string>>>"
     return F.from_json(body, schema)[SERIES_KEY]
@@ -78,7 +83,7 @@ def ohlcv_from_json(payloads: DataFrame, keep: Sequence[str] = ("payload_id", "s
     parsed = with_series(payloads).where(F.col("__series").isNotNull())
     entries = parsed.select(*keep, F.explode("__series").alias("__day", "__fields"))
     values = [
-        F.nullif(F.regexp_replace(F.col("__fields")[src], _WS, ""), F.lit("")).try_cast("double").alias(name)
+        decimal_number(F.regexp_replace(F.col("__fields")[src], _WS, "")).alias(name)
         for name, src in BAR_FIELDS
     ]
     return entries.select(*keep, F.col("__day").try_cast("date").alias("date"), *values)

@@ -30,24 +30,19 @@ def score_column_name(criterion: str) -> str:
 def _share_by_join(df: DataFrame, tokens_col: str, words: DataFrame, out_col: str) -> DataFrame:
     """Exact score for word sets too large to inline.
 
-    Tokens are exploded beside a row id, semi-joined to the words and counted
-    per row; map-side partial aggregation shrinks the counts to one row per
-    text before the shuffle.
+    A score depends only on the tokens, so hits are counted once per distinct
+    token array and joined back on it; nothing numbers the rows.
     """
-    rid = "__tonetide_row"
-    base = df.withColumn(rid, F.monotonically_increasing_id())
+    key, hit = "__tonetide_tokens_key", "__tonetide_hits"
+    distinct = df.select(F.col(tokens_col).alias(key)).where(F.size(key) > 0).distinct()
     hits = (
-        base.select(rid, F.explode(F.col(tokens_col)).alias("__tok"))
-        .join(words.select(F.col("word").alias("__tok")).distinct(), "__tok", "left_semi")
-        .groupBy(rid)
-        .agg(F.count(F.lit(1)).alias("__hits"))
+        distinct.select(key, F.explode(key).alias("word"))
+        .join(words.select("word").distinct(), "word", "left_semi")
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias(hit))
     )
-    scored = base.join(hits, rid, "left")
-    share = F.coalesce(
-        F.try_divide(F.coalesce(F.col("__hits"), F.lit(0)).cast("double"), F.size(F.col(tokens_col)).cast("double")),
-        F.lit(0.0),
-    )
-    return scored.withColumn(out_col, share).drop(rid, "__hits")
+    share = F.coalesce(F.try_divide(F.col(hit).cast("double"), F.size(F.col(tokens_col)).cast("double")), F.lit(0.0))
+    return df.join(hits, F.col(tokens_col) == F.col(key), "left").withColumn(out_col, share).drop(key, hit)
 
 
 def with_tokens(df: DataFrame, text_col: str, tokens_col: str = "tokens") -> DataFrame:
@@ -112,15 +107,11 @@ def score_lists(
         toks = "__tonetide_token_lists"
         with_toks = df.withColumn(toks, F.transform(F.col(list_col), lambda h: tokenize(h)))
         return with_toks.withColumn(out_col, word_shares_of(toks, words)).drop(toks)
-    rid = "__tonetide_list_row"
-    base = df.withColumn(rid, F.monotonically_increasing_id())
-    items = base.select(rid, F.posexplode(F.col(list_col)).alias("__pos", "__text"))
-    items = with_tokens(items, "__text", "__tok")
-    items = _share_by_join(items, "__tok", words_df, "__s")
-    per_row = items.groupBy(rid).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("__pos", "__s"))), lambda e: e["__s"]).alias("__scores")
-    )
-    out = base.join(per_row, rid, "left").withColumn(
-        out_col, F.coalesce(F.col("__scores"), F.array().cast("array<double>"))
-    )
-    return out.drop(rid, "__scores")
+    # Scores depend only on the list, so each distinct list is scored once and joined back.
+    key = "__tonetide_list"
+    items = df.select(F.col(list_col).alias(key)).where(F.size(key) > 0).distinct().select(key, F.posexplode(key).alias("__pos", "__text"))
+    items = _share_by_join(with_tokens(items, "__text", "__tok"), "__tok", words_df, "__s")
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("__pos", "__s"))), lambda e: e["__s"])
+    per_list = items.groupBy(key).agg(in_order.alias("__scores"))
+    out = df.join(per_list, F.col(list_col) == F.col(key), "left")
+    return out.withColumn(out_col, F.coalesce(F.col("__scores"), F.array().cast("array<double>"))).drop(key, "__scores")

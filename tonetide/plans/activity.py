@@ -83,7 +83,8 @@ def hot_thread_hourly_tone(spark: SparkSession, tables_dir: str, post_id: int =
         only=in_thread,
     )
     rows = current.where(in_thread & F.col("comment_time").isNotNull())
-    hour = F.date_trunc("hour", F.col("comment_time")).cast("timestamp_ntz")
+    # Arithmetic on wall-clock times never passes through the session's time zone.
+    hour = F.expr("comment_time - make_dt_interval(0, 0, extract(MINUTE FROM comment_time), extract(SECOND FROM comment_time))")
     return rows.groupBy(hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_comments"),
         F.countDistinct(_author_or_null()).alias("n_authors"),
@@ -98,8 +99,9 @@ def scrape_lag_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_id = first.select(
         "comment_id", F.col("__first.scraped_at").alias("first_scraped"), F.col("__first.comment_time").alias("comment_time")
     ).where(F.col("comment_time").isNotNull())
-    lag_s = F.expr("timestampdiff(MICROSECOND, comment_time, first_scraped)")
-    per_id = comment_days(per_id.withColumn("__lag_us", lag_s))
+    per_id = comment_days(per_id.withColumn("__lag", F.col("first_scraped") - F.col("comment_time")))
+    seconds = "((extract(DAY FROM __lag) * 24 + extract(HOUR FROM __lag)) * 60 + extract(MINUTE FROM __lag)) * 60 + extract(SECOND FROM __lag)"
+    per_id = per_id.withColumn("__lag_us", F.expr(f"cast(1000000 * ({seconds}) AS bigint)"))
     day_us = 86_400_000_000
     return per_id.groupBy("comment_date").agg(
         F.count(F.lit(1)).alias("n_comments"),

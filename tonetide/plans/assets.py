@@ -85,27 +85,39 @@ def tone_vs_next_day_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tone_returns_frame(spark, tables_dir)
 
 
-def rolling_tone_return_correlation(spark: SparkSession, tables_dir: str, w: int = 30) -> DataFrame:
-    """Pearson correlation of tone and next-day return over trailing ``w`` calendar days.
+def trailing_correlation(rows: DataFrame, day: str, x: str, y: str, w: int) -> DataFrame:
+    """``symbol``, ``day``, ``n`` and ``corr``: Pearson correlation over each row's last ``w`` calendar days.
 
     Rows are copied to the windows that contain them and grouped by window
-    end, so no window spans a whole asset history in one task.
+    end, so no window spans a whole asset history in one task. With fewer than
+    three rows or a constant side the correlation is null.
     """
-    rows = tone_returns_frame(spark, tables_dir).where(F.col("ret_next").isNotNull())
-    rows = rows.select("symbol", "comment_date", "avg_negative_score", "ret_next")
-    spread_rows = trailing_days(rows, "comment_date", w)
-    x, y = F.col("avg_negative_score"), F.col("ret_next")
-    agg = spread_rows.groupBy("symbol", F.col("__end").alias("comment_date")).agg(
+    agg = trailing_days(rows.select("symbol", day, x, y), day, w).groupBy("symbol", F.col("__end").alias(day)).agg(
         F.count(F.lit(1)).alias("n"),
         F.covar_pop(x, y).alias("__cov"),
-        F.var_pop(x).alias("__vx"),
-        F.var_pop(y).alias("__vy"),
+        (F.var_pop(x) * F.var_pop(y)).alias("__var"),
+        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("__varies"),
     )
-    defined = (F.col("n") >= 3) & (F.col("__vx") > 0) & (F.col("__vy") > 0)
-    corr = F.when(defined, F.col("__cov") / F.sqrt(F.col("__vx") * F.col("__vy")))
-    corr = F.when(corr > 1.0, F.lit(1.0)).when(corr < -1.0, F.lit(-1.0)).otherwise(corr)
-    kept = rows.select("symbol", "comment_date").join(agg, ["symbol", "comment_date"], "inner")
-    return kept.select("symbol", "comment_date", "n", corr.alias("corr"))
+    corr = F.when((F.col("n") >= 3) & F.col("__varies") & (F.col("__var") > 0), F.col("__cov") / F.sqrt("__var"))
+    # Rounding may carry a perfect correlation just beyond 1.
+    return agg.select("symbol", day, "n", F.when(F.abs(corr) > 1, F.signum(corr)).otherwise(corr).alias("corr"))
+
+
+def rolling_tone_return_correlation(spark: SparkSession, tables_dir: str, w: int = 30) -> DataFrame:
+    """Pearson correlation of tone and next-day return over trailing ``w`` calendar days."""
+    rows = tone_returns_frame(spark, tables_dir).where(F.col("ret_next").isNotNull())
+    found = trailing_correlation(rows, "comment_date", "avg_negative_score", "ret_next", w)
+    return rows.select("symbol", "comment_date").join(found, ["symbol", "comment_date"])
+
+
+def headline_comment_tone_agreement(spark: SparkSession, tables_dir: str, w: int = 30) -> DataFrame:
+    """Comment tone beside headline tone per asset and day, with their correlation over ``w`` calendar days."""
+    mentions = mentions_frame(spark, tables_dir).withColumnRenamed("comment_date", "date")
+    news = headline_tone_frame(spark, tables_dir).withColumnRenamed("day", "date")
+    columns = ["symbol", "date", "n_comments", "avg_negative_score", "n_headlines", "avg_negativity_score"]
+    both = common.staged(mentions.join(news, ["symbol", "date"]).select(*columns), "tone_agreement")
+    found = trailing_correlation(both, "date", "avg_negative_score", "avg_negativity_score", w)
+    return both.join(found.withColumnRenamed("n", "n_days"), ["symbol", "date"])
 
 
 def tone_return_lead_lag(spark: SparkSession, tables_dir: str, max_lag: int = 5) -> DataFrame:

@@ -7,10 +7,12 @@ the rows, and a lost executor never forces the scoring to run again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonetide.operators.frames import date_window
+from tonetide.operators.lexicon import validate_criterion
 from tonetide.operators.prices import trailing_days
 from tonetide.operators.regression import (
     fitted_in_window,
@@ -21,70 +23,132 @@ from tonetide.operators.regression import (
     ols_fit_stats,
 )
 from tonetide.plans import common
-from tonetide.plans.tone import DAILY_TONE_AND_PRICE_SQL, DEFAULT_SYMBOL, DEFAULT_WINDOW, daily_tone_all_criteria_frame, daily_tone_frame, symbol_prices
+from tonetide.plans.tone import (
+    ASSET_KEYWORDS,
+    DAILY_TONE_AND_PRICE_SQL,
+    DEFAULT_SYMBOL,
+    DEFAULT_WINDOW,
+    daily_tone_all_criteria_frame,
+    daily_tone_frame,
+    symbol_prices,
+    tone_in_window,
+)
 
-X = "avg_negative_score"
 Y = "price"
 
 
-def window_rows(spark: SparkSession, tables_dir: str, start: str = DEFAULT_WINDOW[0], end: str = DEFAULT_WINDOW[1]) -> DataFrame:
+def window_rows(
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = DEFAULT_WINDOW[0],
+    end: str = DEFAULT_WINDOW[1],
+    keywords: Sequence[str] = ASSET_KEYWORDS,
+    criterion: str = "Negative",
+    symbol: str = DEFAULT_SYMBOL,
+) -> DataFrame:
     """The flagship daily rows in [start, end], staged once for the fit and its uses."""
-    frame = daily_tone_frame(
-        common.comments(spark, tables_dir), common.lexicon(spark, tables_dir), common.quotes(spark, tables_dir)
-    )
-    inside = date_window(frame, "comment_date", start, end)
-    return common.staged(inside, "tone_window_rows")
+    return common.staged(tone_in_window(spark, tables_dir, start, end, keywords, criterion, symbol), "tone_window_rows")
+
 
+def tone_column(criterion: str) -> str:
+    """Name of the daily tone under a criterion."""
+    return f"avg_{validate_criterion(criterion)}_score"
 
-def tone_price_fit(spark: SparkSession, tables_dir: str, start: str = DEFAULT_WINDOW[0], end: str = DEFAULT_WINDOW[1]) -> DataFrame:
+
+def tone_price_fit(
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = DEFAULT_WINDOW[0],
+    end: str = DEFAULT_WINDOW[1],
+    keywords: Sequence[str] = ASSET_KEYWORDS,
+    criterion: str = "Negative",
+    symbol: str = DEFAULT_SYMBOL,
+) -> DataFrame:
     """One model row: n, intercept, slope, means and centred sums of the tone fit."""
-    fit = ols_fit(window_rows(spark, tables_dir, start, end), Y, X)
+    fit = ols_fit(window_rows(spark, tables_dir, start, end, keywords, criterion, symbol), Y, tone_column(criterion))
     return fit.select("n", "intercept", "slope", "mean_x", "mean_y", "sxx", "syy", "sxy")
 
 
 def tone_price_coefficients(
-    spark: SparkSession, tables_dir: str, start: str = DEFAULT_WINDOW[0], end: str = DEFAULT_WINDOW[1]
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = DEFAULT_WINDOW[0],
+    end: str = DEFAULT_WINDOW[1],
+    keywords: Sequence[str] = ASSET_KEYWORDS,
+    criterion: str = "Negative",
+    symbol: str = DEFAULT_SYMBOL,
 ) -> DataFrame:
     """Estimate, standard error, t, p and 95% interval for intercept and slope."""
-    return ols_coefficients(window_rows(spark, tables_dir, start, end), Y, X)
+    return ols_coefficients(window_rows(spark, tables_dir, start, end, keywords, criterion, symbol), Y, tone_column(criterion))
 
 
 def tone_price_fit_stats(
-    spark: SparkSession, tables_dir: str, start: str = DEFAULT_WINDOW[0], end: str = DEFAULT_WINDOW[1]
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = DEFAULT_WINDOW[0],
+    end: str = DEFAULT_WINDOW[1],
+    keywords: Sequence[str] = ASSET_KEYWORDS,
+    criterion: str = "Negative",
+    symbol: str = DEFAULT_SYMBOL,
 ) -> DataFrame:
     """R squared, F test, likelihood and information criteria of the tone fit."""
-    return ols_fit_stats(window_rows(spark, tables_dir, start, end), Y, X)
+    return ols_fit_stats(window_rows(spark, tables_dir, start, end, keywords, criterion, symbol), Y, tone_column(criterion))
 
 
 def tone_price_diagnostics(
-    spark: SparkSession, tables_dir: str, start: str = DEFAULT_WINDOW[0], end: str = DEFAULT_WINDOW[1]
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = DEFAULT_WINDOW[0],
+    end: str = DEFAULT_WINDOW[1],
+    keywords: Sequence[str] = ASSET_KEYWORDS,
+    criterion: str = "Negative",
+    symbol: str = DEFAULT_SYMBOL,
 ) -> DataFrame:
     """Residual diagnostics of the tone fit, residuals in date order."""
-    return ols_diagnostics(window_rows(spark, tables_dir, start, end), Y, X, "comment_date")
+    return ols_diagnostics(window_rows(spark, tables_dir, start, end, keywords, criterion, symbol), Y, tone_column(criterion), "comment_date")
 
 
 def regress_price_on_tone(
-    spark: SparkSession, tables_dir: str, start: str = DEFAULT_WINDOW[0], end: str = DEFAULT_WINDOW[1]
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = DEFAULT_WINDOW[0],
+    end: str = DEFAULT_WINDOW[1],
+    keywords: Sequence[str] = ASSET_KEYWORDS,
+    criterion: str = "Negative",
+    symbol: str = DEFAULT_SYMBOL,
 ) -> DataFrame:
     """In-sample fitted price for every day in the window, saved as a table."""
-    rows = window_rows(spark, tables_dir, start, end)
-    pred = fitted_in_window(rows, Y, X, "comment_date", out_col="predicted_price")
-    out = pred.select("comment_date", X, Y, "predicted_price")
+    rows = window_rows(spark, tables_dir, start, end, keywords, criterion, symbol)
+    pred = fitted_in_window(rows, Y, tone_column(criterion), "comment_date", out_col="predicted_price")
+    out = pred.select("comment_date", tone_column(criterion), Y, "predicted_price")
     return common.staged(out, "regression_predictions")
 
 
-def rolling_tone_price_fit(spark: SparkSession, tables_dir: str, w: int = 90) -> DataFrame:
+def rolling_tone_price_fit(
+    spark: SparkSession,
+    tables_dir: str,
+    w: int = 90,
+    keywords: Sequence[str] = ASSET_KEYWORDS,
+    criterion: str = "Negative",
+    symbol: str = DEFAULT_SYMBOL,
+) -> DataFrame:
     """Least squares over each trailing ``w``-day window, one row per day with a price.
 
     Each row is copied to the windows that contain it and the fits are plain
     grouped ``regr_*`` aggregates by window end.
     """
+    tone = tone_column(criterion)
     frame = daily_tone_frame(
-        common.comments(spark, tables_dir), common.lexicon(spark, tables_dir), common.quotes(spark, tables_dir)
+        common.comments(spark, tables_dir),
+        common.lexicon(spark, tables_dir),
+        common.quotes(spark, tables_dir),
+        keywords,
+        criterion,
+        symbol,
     )
-    rows = common.staged(frame.where(F.col(Y).isNotNull()).select("comment_date", X, Y), "rolling_fit_rows")
+    rows = common.staged(frame.where(F.col(Y).isNotNull()).select("comment_date", tone, Y), "rolling_fit_rows")
     spread_rows = trailing_days(rows, "comment_date", w)
-    fits = ols_fit(spread_rows.withColumnRenamed("comment_date", "__day").withColumnRenamed("__end", "comment_date"), Y, X, by=["comment_date"])
+    fits = ols_fit(spread_rows.withColumnRenamed("comment_date", "__day").withColumnRenamed("__end", "comment_date"), Y, tone, by=["comment_date"])
     days = rows.select("comment_date").distinct()
     out = days.join(fits, "comment_date", "inner")
     sse = F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0))
@@ -103,9 +167,10 @@ def multi_criterion_price_fit(
     symbol: str = DEFAULT_SYMBOL,
     start: str = DEFAULT_WINDOW[0],
     end: str = DEFAULT_WINDOW[1],
+    keywords: Sequence[str] = ASSET_KEYWORDS,
 ) -> DataFrame:
     """Price on all four daily tone averages plus an intercept, one row per term."""
-    daily = daily_tone_all_criteria_frame(common.comments(spark, tables_dir), common.lexicon(spark, tables_dir))
+    daily = daily_tone_all_criteria_frame(common.comments(spark, tables_dir), common.lexicon(spark, tables_dir), keywords)
     prices = symbol_prices(common.quotes(spark, tables_dir), symbol)
     joined = daily.join(prices, daily["comment_date"] == prices["date"], "inner")
     rows = date_window(joined.where(F.col("price").isNotNull()), "comment_date", start, end)

@@ -85,7 +85,7 @@ def payload_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def first_bar_days(spark: SparkSession, tables_dir: str, symbol: str = "DAIL", n: int = 5) -> DataFrame:
+def first_bar_days(spark: SparkSession, tables_dir: str, symbol: str = "NENO", n: int = 5) -> DataFrame:
     """The first ``n`` daily bars of one asset, numbered by position."""
     rows = common.bars(spark, tables_dir).where(F.col("symbol") == symbol)
     top = ops.first_rows(rows, ["date"], n)
@@ -137,7 +137,7 @@ _DISTINCT_BARS_SQL = "SELECT DISTINCT * FROM daily_bars"
 
 FIRST_BAR_DAYS_SQL = """
 SELECT row_number() OVER (ORDER BY date)::INTEGER AS position, symbol, date, open, high, low, close, volume
-FROM daily_bars WHERE symbol = 'DAIL' ORDER BY date LIMIT 5
+FROM daily_bars WHERE symbol = 'NENO' ORDER BY date LIMIT 5
 """
 
 BAR_QUALITY_ISSUES_SQL = """

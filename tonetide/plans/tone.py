@@ -35,7 +35,9 @@ from tonetide.operators.prices import clean_price_quotes
 from tonetide.operators.scoring import score_column_name
 from tonetide.plans import common
 
-DEFAULT_SYMBOL = "DAIL"
+#: The asset under study: its ticker, and fragments that comments about it contain.
+DEFAULT_SYMBOL = "NENO"
+ASSET_KEYWORDS = ("neno", "nenou")
 DEFAULT_WINDOW = ("2024-03-01", "2024-06-30")
 
 
@@ -86,7 +88,7 @@ def daily_tone_frame(
     comments: DataFrame,
     lexicon: DataFrame,
     quotes: DataFrame,
-    keywords: Sequence[str] = DEFAULT_KEYWORDS,
+    keywords: Sequence[str] = ASSET_KEYWORDS,
     criterion: str = "Negative",
     symbol: str = DEFAULT_SYMBOL,
 ) -> DataFrame:
@@ -102,7 +104,7 @@ def daily_tone_frame(
 def daily_tone_and_price(
     spark: SparkSession,
     tables_dir: str,
-    keywords: Sequence[str] = DEFAULT_KEYWORDS,
+    keywords: Sequence[str] = ASSET_KEYWORDS,
     criterion: str = "Negative",
     symbol: str = DEFAULT_SYMBOL,
 ) -> DataFrame:
@@ -130,7 +132,7 @@ def daily_tone_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic flag and the score are shuffled to keep each comment's latest
     scrape.
     """
-    on_topic = mentions_any(F.col("comment_text"), DEFAULT_KEYWORDS)
+    on_topic = mentions_any(F.col("comment_text"), ASSET_KEYWORDS)
     rows = common.comments(spark, tables_dir).withColumn("__on_topic", on_topic)
     current = latest_scored(rows, common.lexicon(spark, tables_dir), ["comment_time", "__on_topic"], only=F.col("__on_topic"))
     daily = daily_sentiment(current.where(F.col("__on_topic")), ["negative_score"], ["avg_negative_score"])
@@ -148,11 +150,22 @@ def daily_tone_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def tone_in_window(
-    spark: SparkSession, tables_dir: str, start: str = DEFAULT_WINDOW[0], end: str = DEFAULT_WINDOW[1]
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = DEFAULT_WINDOW[0],
+    end: str = DEFAULT_WINDOW[1],
+    keywords: Sequence[str] = ASSET_KEYWORDS,
+    criterion: str = "Negative",
+    symbol: str = DEFAULT_SYMBOL,
 ) -> DataFrame:
     """The flagship daily rows with comment_date in [start, end]."""
     frame = daily_tone_frame(
-        common.comments(spark, tables_dir), common.lexicon(spark, tables_dir), common.quotes(spark, tables_dir)
+        common.comments(spark, tables_dir),
+        common.lexicon(spark, tables_dir),
+        common.quotes(spark, tables_dir),
+        keywords,
+        criterion,
+        symbol,
     )
     return date_window(frame, "comment_date", start, end)
 
@@ -373,6 +386,10 @@ FILTER_TOPIC_COMMENTS_SQL = """
 SELECT * FROM forum_comments WHERE comment_text IS NOT NULL AND regexp_matches(comment_text, '(?i)(?:dail|dailom)')
 """
 
+ASSET_COMMENTS_SQL = """
+SELECT * FROM forum_comments WHERE comment_text IS NOT NULL AND regexp_matches(comment_text, '(?i)(?:neno|nenou)')
+"""
+
 LATEST_COMMENT_SNAPSHOTS_SQL = """
 SELECT DISTINCT ON (comment_id) * FROM forum_comments ORDER BY comment_id, scraped_at DESC
 """
@@ -380,10 +397,10 @@ SELECT DISTINCT ON (comment_id) * FROM forum_comments ORDER BY comment_id, scrap
 COMMENT_DAYS_SQL = "SELECT comment_id, scraped_at, CAST(comment_time AS DATE) AS comment_date FROM forum_comments"
 
 # Typed (date, price) quotes of the default asset.
-_DAIL_PRICES_SQL = r"""
+_ASSET_PRICES_SQL = r"""
 SELECT CAST(substr(regexp_replace(replace(date, '"', ''), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 1, 10) AS DATE) AS date,
        TRY_CAST(nullif(regexp_replace(replace(price, '"', ''), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS DOUBLE) AS price
-FROM price_quotes WHERE symbol = 'DAIL'
+FROM price_quotes WHERE symbol = 'NENO'
 """
 
 
@@ -406,18 +423,18 @@ SELECT s.*, {scores} FROM (
 DAILY_TONE_AND_PRICE_SQL = f"""
 WITH d AS (
   SELECT comment_date, avg(negative_score) AS avg_negative_score
-  FROM ({scored_rows_sql(FILTER_TOPIC_COMMENTS_SQL)}) WHERE comment_date IS NOT NULL GROUP BY comment_date)
+  FROM ({scored_rows_sql(ASSET_COMMENTS_SQL)}) WHERE comment_date IS NOT NULL GROUP BY comment_date)
 SELECT d.comment_date, d.avg_negative_score, p.date, p.price
-FROM d LEFT JOIN ({_DAIL_PRICES_SQL}) p ON d.comment_date = p.date
+FROM d LEFT JOIN ({_ASSET_PRICES_SQL}) p ON d.comment_date = p.date
 """
 
 DAILY_TONE_DEDUPED_SQL = f"""
 WITH d AS (
   SELECT comment_date, avg(negative_score) AS avg_negative_score
-  FROM ({scored_rows_sql(f"SELECT * FROM ({LATEST_COMMENT_SNAPSHOTS_SQL}) WHERE comment_text IS NOT NULL AND regexp_matches(comment_text, '(?i)(?:dail|dailom)')")})
+  FROM ({scored_rows_sql(f"SELECT * FROM ({LATEST_COMMENT_SNAPSHOTS_SQL}) WHERE comment_text IS NOT NULL AND regexp_matches(comment_text, '(?i)(?:neno|nenou)')")})
   WHERE comment_date IS NOT NULL GROUP BY comment_date)
 SELECT d.comment_date, d.avg_negative_score, p.date, p.price
-FROM d LEFT JOIN ({_DAIL_PRICES_SQL}) p ON d.comment_date = p.date
+FROM d LEFT JOIN ({_ASSET_PRICES_SQL}) p ON d.comment_date = p.date
 """
 
 TONE_IN_WINDOW_SQL = f"""
