@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
+import re
 import zlib
 
 import numpy as np
@@ -19,6 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tonetide.llm.arrow_columns import in_small_batches
 from tonetide.llm.blocks import blocks
@@ -29,14 +32,45 @@ PAGE_BYTES = 256 << 10
 SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(rules: str):
-    from tokenizers import Tokenizer
+#: Distinct pieces of text a task remembers before it starts anew; bounds memory, not results.
+REMEMBERED_PIECES = 400_000
+
+# Where white space is neither single nor within the text, pieces could be cut differently.
+_UNUSUAL_SPACE = re.compile(r"  |\s\s\s|^\s|\s\Z")
+
+
+class PieceEncoder:
+    """The tokenizers library, called once for each distinct piece between spaces.
+
+    Byte-level tokens reach across no space but a leading one, so a text's ids are
+    those of its pieces, each with the space before it.
+    """
 
-    tokenizer = Tokenizer.from_str(rules)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    def __init__(self, rules: str):
+        self.library = Tokenizer.from_str(rules)
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.known: dict[str, list[int]] = {}
+
+    def _call(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.library.encode_batch(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        pieces = [[text] if _UNUSUAL_SPACE.search(text) else text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text] for text in texts]
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known = {}
+        fresh = list(set(chain.from_iterable(pieces)).difference(self.known))
+        self.known.update(zip(fresh, self._call(fresh)))
+        found = [list(chain.from_iterable(map(self.known.__getitem__, own))) for own in pieces]
+        for piece in fresh:
+            if len(piece) > 100:  # whole texts are not worth remembering
+                del self.known[piece]
+        return found
+
+
+@lru_cache(maxsize=2)
+def _encoder(rules: str) -> PieceEncoder:
+    return PieceEncoder(rules)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) -> None:
@@ -53,7 +87,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         for block in blocks(batches, "text"):
             data, ends = block.data.tobytes(), block.offsets.tolist()
             texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
-            found = [e.ids for e in _tokenizer(rules).encode_batch(texts, add_special_tokens=False)]
+            found = _encoder(rules).encode(texts)
             counts = np.array([len(ids) + 1 for ids in found])
             offsets = np.append(0, np.cumsum(counts))
             flat = np.full(offsets[-1], end_id, np.int32)
