@@ -37,6 +37,7 @@ REMEMBERED_PIECES = 400_000
 
 # Where white space is neither single nor within the text, pieces could be cut differently.
 _UNUSUAL_SPACE = re.compile(r"  |\s\s\s|^\s|\s\Z")
+_SPACE_AND_WORD = re.compile(r" [^\s<]+")
 
 
 class PieceEncoder:
@@ -51,6 +52,20 @@ class PieceEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.known: dict[str, list[int]] = {}
+        sizes = {i: len(token) for token, i in self.library.get_vocab(with_added_tokens=False).items()}  # a character a byte
+        sizes |= {i: len(token.content.encode()) for i, token in self.library.get_added_tokens_decoder().items()}
+        self.sizes = np.zeros(max(sizes) + 1, np.int64)
+        self.sizes[list(sizes)] = list(sizes.values())
+
+    def _call_joined(self, pieces: list[str]) -> Iterator[list[int]]:
+        """Ids of pieces that are one space and a word each, from one call for many of them."""
+        for start in range(0, len(pieces), 5000):
+            part = pieces[start : start + 5000]
+            ids = self._call(["".join(part)])[0]
+            ends = np.cumsum(self.sizes[ids])
+            cuts = np.searchsorted(ends, np.cumsum([len(p.encode()) for p in part])) + 1
+            for a, b in zip([0, *cuts.tolist()], cuts.tolist()):
+                yield ids[a:b]
 
     def _call(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.library.encode_batch(texts, add_special_tokens=False)]
@@ -60,7 +75,10 @@ class PieceEncoder:
         if len(self.known) > REMEMBERED_PIECES:
             self.known = {}
         fresh = list(set(chain.from_iterable(pieces)).difference(self.known))
-        self.known.update(zip(fresh, self._call(fresh)))
+        plain = [p for p in fresh if _SPACE_AND_WORD.fullmatch(p)]
+        others = list(set(fresh).difference(plain))
+        self.known.update(zip(plain, self._call_joined(plain)))
+        self.known.update(zip(others, self._call(others)))
         found = [list(chain.from_iterable(map(self.known.__getitem__, own))) for own in pieces]
         for piece in fresh:
             if len(piece) > 100:  # whole texts are not worth remembering
