@@ -9,7 +9,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tonetide.operators.comments import latest_snapshots
-from tonetide.operators.snapshots import is_complete, merge_comments, read_version, write_once, write_version
+from tonetide.operators.snapshots import latest_version, merge_comments, read_all_versions, read_version, write_version
+from tonetide.streaming import jobs
 
 T = dt.datetime
 SCHEMA = "comment_id bigint, comment_text string, score int, scraped_at timestamp_ntz"
@@ -47,12 +48,42 @@ def test_merge_order_and_replay_do_not_matter(spark):
 def test_write_once_keeps_a_finished_version(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="versions-"), "t")
     df = spark.createDataFrame(ROWS, SCHEMA)
+    assert latest_version(spark, root) is None
     write_version(df, root, 1)
-    assert is_complete(spark, f"{root}/version=1")
     write_version(df.limit(1), root, 1)
     assert read_version(spark, root, 1, SCHEMA).count() == len(ROWS)
-    write_once(df, f"{root}/other")
-    assert spark.read.parquet(f"{root}/other").count() == len(ROWS)
+
+
+def test_an_interrupted_write_leaves_no_rows_behind(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="versions-"), "t")
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    # As if a write had stopped after moving its files and before its version was entered as finished.
+    df.write.parquet(f"{root}/rows-0-interrupted")
+    assert latest_version(spark, root) is None
+    write_version(df, root, 0)
+    assert read_version(spark, root, 0, SCHEMA).count() == len(ROWS)
+    assert read_all_versions(spark, root, SCHEMA).count() == len(ROWS)
+
+
+def test_a_version_without_rows_is_found(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="versions-"), "t")
+    write_version(spark.createDataFrame([], SCHEMA), root, 0)
+    assert latest_version(spark, root) == 0
+    assert read_version(spark, root, 0, SCHEMA).count() == 0
+
+
+def test_streams_over_tables_without_usable_rows(spark, odd):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in ("forum_comments", "finance_lexicon", "api_payloads"):
+        table = spark.read.parquet(f"{odd}/{name}.parquet")
+        if name == "forum_comments":
+            table = table.limit(0)
+        if name == "api_payloads":
+            table = table.withColumn("body", F.lit("<html>busy</html>"))
+        table.write.parquet(f"{folder}/{name}.parquet")
+    assert jobs.stream_price_payloads(spark, folder, runs=1).count() == 0
+    assert jobs.stream_comment_snapshots(spark, folder, runs=1).count() == 0
+    assert jobs.stream_board_daily_tone(spark, folder, runs=1).count() == 0
 
 
 def test_merge_batch_matches_null_keys_like_grouping(spark):

@@ -1,83 +1,78 @@
 """Keyed snapshot tables kept current by merging batches (copy-on-write versions).
 
-A snapshot table lives under one root folder as ``version=<n>`` sub-folders,
-each a complete copy. Merging a batch reads version n, keeps the latest row
-per key over the stored rows and the batch, and writes version n + 1. The
-merge is a mergeable max per key, so it is idempotent (merging a batch twice
-changes nothing) and independent of batch order. Readers take the highest
-version, found by Spark's own partition discovery.
+Each version of a table is a complete copy in a folder of its own. Merging a
+batch reads version n, keeps the latest row per key over the stored rows and
+the batch, and writes version n + 1. The merge is a mergeable max per key, so
+it is idempotent (merging a batch twice changes nothing) and independent of
+batch order.
+
+Every attempt to write a version takes a new folder, which is entered in the
+table's list of finished versions only once it is complete. Readers follow that
+list, so what an interrupted attempt left behind is never read or added to, and
+a version without rows is a version like any other.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonetide.operators.comments import latest_snapshots
 
-VERSION_COL = "version"
 
-
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{VERSION_COL}={version}"
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a finished Spark write left its ``_SUCCESS`` marker in ``path``.
-
-    Spark checks that a file path exists when a reader is created, so an
-    absent marker shows up as a missing-path error.
-    """
+def _finished(spark: SparkSession, root: str) -> DataFrame:
+    """``version`` and ``folder`` of every finished write under ``root``."""
+    schema = "version bigint, folder string"
     try:
-        spark.read.format("text").load(f"{path.rstrip('/')}/_SUCCESS")
+        return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/finished")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
-            return False
+            return spark.createDataFrame([], schema)
         raise
-    return True
-
 
-def write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless a finished write is already there.
 
-    A replayed micro-batch or merge computes exactly the rows already written,
-    so a finished folder is kept as it is and nothing is ever deleted. A folder
-    left by a write that failed before committing holds no committed files and
-    is completed in place.
-    """
-    if not is_complete(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+def _folders(spark: SparkSession, root: str, which: Column) -> list[str]:
+    """One finished folder for each chosen version, oldest first."""
+    rows = _finished(spark, root).where(which).groupBy("version").agg(F.min("folder").alias("folder")).collect()
+    return [f"{root.rstrip('/')}/{row['folder']}" for row in sorted(rows)]
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write one complete version; a replay of the same version leaves it as it is."""
-    write_once(df, version_path(root, version))
+    """Write one complete version, unless a finished one is there.
+
+    A replayed micro-batch or merge computes exactly the rows already written, so
+    a finished version is kept as it is.
+    """
+    spark = df.sparkSession
+    if _folders(spark, root, F.col("version") == version):
+        return
+    folder = f"rows-{version}-{uuid.uuid4().hex}"
+    df.write.parquet(f"{root.rstrip('/')}/{folder}")
+    entry = spark.range(1, numPartitions=1).select(F.lit(version).cast("bigint").alias("version"), F.lit(folder).alias("folder"))
+    entry.write.mode("append").parquet(f"{root.rstrip('/')}/finished")
 
 
 def read_version(spark: SparkSession, root: str, version: int, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(version_path(root, version))
+    """Rows of a finished version."""
+    folders = _folders(spark, root, F.col("version") == version)
+    if not folders:
+        raise ValueError(f"{root} has no finished version {version}")
+    return spark.read.schema(schema).parquet(folders[0])
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest version under ``root``, or None when the table has none yet."""
-    try:
-        versions = spark.read.parquet(root).select(VERSION_COL).distinct()
-        row = versions.agg(F.max(VERSION_COL)).first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    return None if row is None or row[0] is None else int(row[0])
+def read_all_versions(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Rows of all finished versions together, for tables that hold one batch in each."""
+    folders = _folders(spark, root, F.lit(True))
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def read_current(spark: SparkSession, root: str, schema) -> DataFrame | None:
-    version = latest_version(spark, root)
-    if version is None:
-        return None
-    return read_version(spark, root, version, schema)
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Highest finished version under ``root``, or None when the table has none yet."""
+    return _finished(spark, root).agg(F.max("version")).first()[0]
 
 
 def keep_latest(key: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

@@ -14,25 +14,18 @@ DEFAULT_CUTOFF = "2024-07-01"
 
 
 def upsert_comment_snapshots(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Build the snapshot table from scrapes before ``cutoff``, then merge the rest month by month.
+    """Build the snapshot table from scrapes before ``cutoff``, then merge the later ones into it.
 
-    Later scrapes are split into batches by the month of ``scraped_at``; each
-    batch is merged by comment_id (a later scrape replaces the stored row),
-    and the last batch is merged a second time to show that a re-run changes
-    nothing. The returned table is the final version.
+    The later scrapes are merged by comment_id (a later scrape replaces the stored
+    row), and merged a second time to show that a re-run changes nothing. The
+    returned table is the final version.
     """
     rows = common.comments(spark, tables_dir).select(*COMMENT_COLUMNS)
-    schema = rows.schema
     root = fresh_path(spark, "comment_snapshots")
     limit = F.lit(cutoff).cast("timestamp_ntz")
     write_version(latest_snapshots(rows.where(F.col("scraped_at") < limit)), root, 0)
-    later = rows.where(F.col("scraped_at") >= limit).withColumn("__month", F.trunc("scraped_at", "month"))
-    months = [r[0] for r in later.select("__month").distinct().orderBy("__month").collect()]
-    version = 0
-    batches = [*months, *months[-1:]]
-    for month in batches:
-        batch = later.where(F.col("__month") == F.lit(month)).drop("__month")
-        current = read_version(spark, root, version, schema)
-        write_version(merge_comments(current, batch), root, version + 1)
-        version += 1
-    return read_version(spark, root, version, schema)
+    later = rows.where(F.col("scraped_at") >= limit)
+    for version in (0, 1):
+        current = read_version(spark, root, version, rows.schema)
+        write_version(merge_comments(current, later), root, version + 1)
+    return read_version(spark, root, 2, rows.schema)

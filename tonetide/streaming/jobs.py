@@ -29,8 +29,8 @@ from tonetide.operators.comments import (
 from tonetide.operators.headlines import scored_batches
 from tonetide.operators.mentions import asset_symbols, with_mentions
 from tonetide.operators.prices import PRICE_COLUMNS, ohlcv_from_json, rejected_payloads
-from tonetide.operators.snapshots import keep_latest, merge_batch, merge_comments, read_version, write_once, write_version
-from tonetide.operators.snapshots import latest_version
+from tonetide.operators.snapshots import keep_latest, latest_version, merge_batch, merge_comments
+from tonetide.operators.snapshots import read_all_versions, read_version, write_version
 from tonetide.plans import common
 from tonetide.plans.headlines import BATCH_COLUMNS
 from tonetide.sources.tables import fresh_path, read_table
@@ -131,8 +131,7 @@ def stream_comment_snapshots(
     source = stream_table(spark, tables_dir, "forum_comments", max_files).select(*COMMENT_COLUMNS)
     schema = source.schema
     root = f"{work}/snapshots"
-    if latest_version(spark, root) is None:
-        write_version(spark.createDataFrame([], schema), root, 0)
+    write_version(spark.createDataFrame([], schema), root, 0)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = read_version(spark, root, batch_id, schema)
@@ -246,18 +245,16 @@ def stream_board_daily_tone(
     snap_root, daily_root = f"{work}/snapshots", f"{work}/daily"
     snap_schema = "comment_id bigint, scraped_at timestamp_ntz, board string, comment_time timestamp_ntz, negative_score double, comment_date date"
     daily_schema = "board string, comment_date date, n_comments bigint, avg_negative_score double"
-    if latest_version(spark, snap_root) is None:
-        write_version(spark.createDataFrame([], snap_schema), snap_root, 0)
-        write_version(spark.createDataFrame([], daily_schema), daily_root, 0)
+    write_version(spark.createDataFrame([], snap_schema), snap_root, 0)
+    write_version(spark.createDataFrame([], daily_schema), daily_root, 0)
     group = ["board", "comment_date"]
     snap_columns = ["comment_id", "scraped_at", "board", "comment_time", "negative_score", "comment_date"]
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # The scored batch is used three times below; writing it once (narrow,
         # no text) keeps the batch from being tokenized again for each use.
-        scored_path = f"{work}/scored/batch_id={batch_id}"
-        write_once(latest_scored(batch, lexicon, ["board", "comment_time"]).select(*snap_columns), scored_path)
-        scored = spark.read.schema(snap_schema).parquet(scored_path)
+        write_version(latest_scored(batch, lexicon, ["board", "comment_time"]).select(*snap_columns), f"{work}/scored", batch_id)
+        scored = read_version(spark, f"{work}/scored", batch_id, snap_schema)
         current = read_version(spark, snap_root, batch_id, snap_schema)
         merged = merge_batch(current, scored, latest_snapshots, ["comment_id"])
         write_version(merged, snap_root, batch_id + 1)
@@ -309,12 +306,11 @@ def stream_price_payloads(
         "symbol string, market string, date date, fetched_at timestamp_ntz, payload_id bigint, "
         + ", ".join(f"{c} double" for c in PRICE_COLUMNS)
     )
-    if latest_version(spark, bars_root) is None:
-        write_version(spark.createDataFrame([], bar_schema), bars_root, 0)
+    write_version(spark.createDataFrame([], bar_schema), bars_root, 0)
     reducer = keep_latest(BAR_KEY, ("fetched_at", "payload_id"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_once(rejected_payloads(batch), f"{quarantine}/batch_id={batch_id}")
+        write_version(rejected_payloads(batch), quarantine, batch_id)
         bars = ohlcv_from_json(batch, keep=("payload_id", "symbol", "market", "fetched_at"))
         current = read_version(spark, bars_root, batch_id, bar_schema)
         write_version(merge_batch(current, bars.select(*current.columns), reducer, BAR_KEY), bars_root, batch_id + 1)
@@ -329,8 +325,8 @@ def stream_price_payloads(
 
 def stream_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
     """Rejected responses collected by :func:`stream_price_payloads` under ``work_dir``."""
-    schema = "payload_id bigint, symbol string, http_status int, body string, batch_id bigint"
-    return spark.read.schema(schema).parquet(f"{work_dir.rstrip('/')}/quarantine").drop("batch_id")
+    schema = "payload_id bigint, symbol string, http_status int, body string"
+    return read_all_versions(spark, f"{work_dir.rstrip('/')}/quarantine", schema)
 
 
 # Hourly activity with a lateness bound -----------------------------------
