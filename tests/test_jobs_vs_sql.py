@@ -48,6 +48,7 @@ CASES = [
     (prices.first_bar_days, prices.FIRST_BAR_DAYS_SQL),
     (prices.bar_quality_issues, prices.BAR_QUALITY_ISSUES_SQL),
     (prices.reconcile_quotes_with_bars, prices.RECONCILE_QUOTES_WITH_BARS_SQL),
+    (prices.consolidated_daily_prices, prices.CONSOLIDATED_DAILY_PRICES_SQL),
     (prices.bars_round_trip_csv, prices.BARS_ROUND_TRIP_CSV_SQL),
     (prices.rolling_price_volatility, prices.ROLLING_PRICE_VOLATILITY_SQL),
     (assets.asset_mentions_daily, assets.ASSET_MENTIONS_DAILY_SQL),

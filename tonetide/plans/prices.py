@@ -11,6 +11,8 @@ from tonetide.sources.tables import fresh_path, scan_csv, sink_csv
 
 BAR_SCHEMA = "date date, open double, high double, low double, close double, volume double, symbol string"
 BAR_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume")
+#: Where a day's price can come from, and the column that holds it.
+PRICE_SOURCES = {"quote": "quote_price", "bar": "bar_close", "api": "api_close"}
 
 
 def clean_price_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,6 +105,26 @@ def reconcile_quotes_with_bars(spark: SparkSession, tables_dir: str, tol: float
     return ops.reconcile(quotes, common.bars(spark, tables_dir), tol)
 
 
+def consolidated_daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One agreed price per asset and day: the median of what exports, stored bars and API responses say.
+
+    An export that quotes a day several times counts with the median of its
+    distinct prices. All sources meet in one grouping on asset and day, so a day
+    missing in one of them is kept and a repeated row changes nothing.
+    """
+    quotes = ops.clean_price_quotes(common.quotes(spark, tables_dir)).select("symbol", "date", F.lit("quote").alias("source"), "price")
+    bars = common.bars(spark, tables_dir).select("symbol", "date", F.lit("bar"), "close")
+    responses = current_bars_frame(common.payloads(spark, tables_dir).where(F.col("market") == "USD"))
+    rows = quotes.union(bars).union(responses.select("symbol", "date", F.lit("api"), "close"))
+    per_source = [F.median(F.when(F.col("source") == s, F.col("price"))).alias(c) for s, c in PRICE_SOURCES.items()]
+    days = rows.where(F.col("price").isNotNull() & F.col("date").isNotNull()).distinct().groupBy("symbol", "date").agg(*per_source)
+    known = days.withColumn("known", F.array_sort(F.array_compact(F.array(*PRICE_SOURCES.values())))).withColumn("n_sources", F.size("known"))
+    middle = [F.get("known", F.floor((F.col("n_sources") - i) / 2).cast("int")) for i in (1, 0)]
+    priced = known.withColumn("price", (middle[0] + middle[1]) / 2)
+    spread = F.try_divide(F.array_max("known") - F.array_min("known"), F.col("price"))
+    return priced.select("symbol", "date", *PRICE_SOURCES.values(), "price", "n_sources", spread.alias("spread"))
+
+
 def bars_round_trip_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write bars as headed CSV, one folder per symbol in date order, and read them back."""
     path = fresh_path(spark, "bars_round_trip")
@@ -209,6 +231,19 @@ FROM ({INGEST_PRICE_PAYLOADS_SQL})
 QUALIFY row_number() OVER (PARTITION BY symbol, market, date ORDER BY fetched_at DESC, payload_id DESC) = 1
 """
 
+CONSOLIDATED_DAILY_PRICES_SQL = f"""
+WITH q AS (SELECT symbol, date, median(DISTINCT price) AS quote_price FROM ({CLEAN_PRICE_QUOTES_SQL}) WHERE price IS NOT NULL GROUP BY ALL),
+b AS (SELECT DISTINCT symbol, date, close AS bar_close FROM daily_bars WHERE close IS NOT NULL),
+a AS (SELECT symbol, date, close AS api_close FROM ({CURRENT_BARS_FROM_PAYLOADS_SQL})
+      WHERE market = 'USD' AND close IS NOT NULL AND date IS NOT NULL),
+d AS (SELECT * FROM q FULL JOIN b USING (symbol, date) FULL JOIN a USING (symbol, date)),
+p AS (SELECT *, (SELECT median(x) FROM unnest([quote_price, bar_close, api_close]) t(x)) AS price FROM d)
+SELECT symbol, date, quote_price, bar_close, api_close, price,
+       ((quote_price IS NOT NULL)::INTEGER + (bar_close IS NOT NULL)::INTEGER + (api_close IS NOT NULL)::INTEGER) AS n_sources,
+       CASE WHEN price <> 0 THEN (greatest(quote_price, bar_close, api_close) - least(quote_price, bar_close, api_close)) / price END AS spread
+FROM p
+"""
+
 PAYLOAD_COVERAGE_SQL = f"""
 WITH c AS (SELECT symbol, market, count(*) AS n_payloads, count(*) FILTER (WHERE series IS NULL) AS n_rejected
            FROM ({_SERIES_SQL}) GROUP BY symbol, market),

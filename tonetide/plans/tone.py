@@ -213,6 +213,8 @@ def comment_volume_spikes(
     the baseline is a plain grouped sum.
     """
     counts = topic_share_frame(common.comments(spark, tables_dir), keywords).select("comment_date", "n_topic")
+    # One row a day, used three times below: saved, so that the comments are read once.
+    counts = common.staged(counts, "topic_counts_by_day")
     first_date = counts.agg(F.min("comment_date")).first()[0]
     if first_date is None:
         return counts.select(
