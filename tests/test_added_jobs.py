@@ -7,7 +7,7 @@ import math
 
 import pandas as pd
 
-from tonetide.plans import assets, headlines
+from tonetide.plans import assets, fits, headlines, tone
 
 
 def _returns_by_hand(bars: pd.DataFrame) -> dict:
@@ -101,6 +101,28 @@ def test_tone_price_fit_by_asset_matches_numpy(spark, sf001):
     assert checked > 0
 
 
+def test_multi_criterion_price_fit_matches_numpy(spark, sf001):
+    import numpy as np
+
+    got = {r["term"]: r for r in fits.multi_criterion_price_fit(spark, sf001).collect()}
+    daily = tone.daily_tone_all_criteria(spark, sf001, tone.ASSET_KEYWORDS).toPandas()
+    prices = tone.symbol_prices(spark.read.parquet(f"{sf001}/price_quotes.parquet"), tone.DEFAULT_SYMBOL).toPandas()
+    start, end = map(dt.date.fromisoformat, tone.DEFAULT_WINDOW)
+    rows = daily.merge(prices.dropna(), left_on="comment_date", right_on="date")
+    rows = rows[(rows["comment_date"] >= start) & (rows["comment_date"] <= end)]
+    terms = ["negative", "positive", "uncertainty", "litigious"]
+    design = np.column_stack([np.ones(len(rows)), *(rows[f"avg_{t}_score"] for t in terms)]).astype(float)
+    y = rows["price"].to_numpy(float)
+    beta, _, rank, _ = np.linalg.lstsq(design, y, rcond=None)
+    assert rank == 5 and len(rows) > 5
+    resid = y - design @ beta
+    errors = np.sqrt(np.diag(resid @ resid / (len(rows) - 5) * np.linalg.inv(design.T @ design)))
+    assert set(got) == {"intercept", *terms}
+    for term, estimate, error in zip(["intercept", *terms], beta, errors):
+        assert math.isclose(got[term]["estimate"], estimate, rel_tol=1e-6)
+        assert math.isclose(got[term]["std_error"], error, rel_tol=1e-6)
+
+
 def test_headline_tone_event_window_by_hand(spark, odd):
     got = {(r["symbol"], r["offset"]): r for r in assets.headline_tone_event_window(spark, odd, drop=-0.05, h=3).collect()}
     bars = spark.read.parquet(f"{odd}/daily_bars.parquet").toPandas()
