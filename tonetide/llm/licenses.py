@@ -29,6 +29,25 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+#: Short statements of a licence, found where all their words stand. "All rights reserved"
+#: may also stand above an open licence; a text then has both labels.
+STATEMENTS = {
+    "the mit license": "mit",
+    "spdx license identifier mit": "mit",
+    "apache license 2 0": "apache-2",
+    "apache 2 0 license": "apache-2",
+    "spdx license identifier apache 2 0": "apache-2",
+    "under the bsd license": "bsd",
+    "bsd 2 clause license": "bsd",
+    "bsd 3 clause license": "bsd",
+    "gnu general public license": "gpl",
+    "under the gpl": "gpl",
+    "under the gnu gpl": "gpl",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "all rights reserved": "proprietary",
+}
+
 #: Opening sentences of common licence notices, found also when some words differ.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
@@ -55,13 +74,14 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def template_positions(docs: DataFrame) -> DataFrame:
-    """Rows ``(gram, at, template, label, template_words, is_phrase)`` of all templates: a few hundred at most."""
+    """Rows ``(gram, at, template, label, template_words, is_phrase, is_short)`` of all templates: a few hundred at most."""
     rows = []
-    for template, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
+    for template, (text, label) in enumerate([*PHRASES.items(), *STATEMENTS.items(), *NOTICES.items()]):
         data = np.frombuffer(text.encode(), np.uint8)
         counts, grams, _ = _grams(data, np.array([0, len(data)]))
-        rows += [(g, at, template, label, int(counts[0]), text in PHRASES) for at, g in enumerate(grams.tolist())]
-    schema = "gram long, at int, template int, label string, template_words int, is_phrase boolean"
+        kind = (text in PHRASES, text not in NOTICES)
+        rows += [(g, at, template, label, int(counts[0]), *kind) for at, g in enumerate(grams.tolist())]
+    schema = "gram long, at int, template int, label string, template_words int, is_phrase boolean, is_short boolean"
     return docs.sparkSession.createDataFrame(rows, schema)
 
 
@@ -69,7 +89,7 @@ def license_spans(docs: DataFrame, min_covered: float = MIN_COVERED) -> DataFram
     """Verified spans: ``doc_id, label, is_phrase, first_word, end_word, covered``.
 
     Words are counted from 0. ``covered`` is the share of the template's words found
-    in order; a phrase must be complete. Null and empty texts have no spans; rows that
+    in order; a phrase or short statement must be complete. Null and empty texts have no spans; rows that
     share a ``doc_id`` are searched one by one.
     """
 
@@ -81,22 +101,23 @@ def license_spans(docs: DataFrame, min_covered: float = MIN_COVERED) -> DataFram
     hits = rolling.select("doc_id", F.posexplode("grams").alias("place", "gram")).join(
         F.broadcast(template_positions(docs)), "gram"
     )
-    votes = hits.groupBy("doc_id", "template", "label", "template_words", "is_phrase", (F.col("place") - F.col("at")).alias("diagonal")).agg(
+    kind = ["doc_id", "template", "label", "template_words", "is_phrase", "is_short"]
+    votes = hits.groupBy(*kind, (F.col("place") - F.col("at")).alias("diagonal")).agg(
         F.min("place").alias("first"), F.max("place").alias("last"), F.collect_set("at").alias("found")
     )
-    # Phrases stay on their own diagonal; longer notices may shift by one word in eight.
+    # Short templates stay on their own diagonal; longer notices may shift by one word in eight.
     near = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     new_span = F.col("diagonal") - F.lag("diagonal").over(near) > F.floor(F.col("template_words") / 8)
     spans = (
         votes.withColumn("new", F.coalesce(new_span, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("new").over(near))
-        .groupBy("doc_id", "template", "label", "template_words", "is_phrase", "span")
+        .groupBy(*kind, "span")
         .agg(F.min("first").alias("first_word"), (F.max("last") + GRAM).alias("end_word"), F.flatten(F.collect_list("found")).alias("found"))
     )
     words = F.array_distinct(F.flatten(F.transform("found", lambda at: F.sequence(at, at + (GRAM - 1)))))
     covered = F.size(words) / F.col("template_words")
     return spans.select("doc_id", "label", "is_phrase", "first_word", "end_word", covered.alias("covered")).where(
-        F.when(F.col("is_phrase"), F.col("covered") == 1).otherwise(F.col("covered") >= min_covered)
+        F.when(F.col("is_short"), F.col("covered") == 1).otherwise(F.col("covered") >= min_covered)
     )
 
 
