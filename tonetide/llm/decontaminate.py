@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tonetide.llm.components import stage
 
 #: Places of a window that count, for each mask. A replaced word spoils a mask only where it is marked.
-MASKS = ((0, 1, 2, 4, 7), (0, 2, 3, 6, 7))
+#: Wherever 4 of 15 words are replaced, one of these masks still fits between them.
+MASKS = ((0, 1, 2, 4, 7), (0, 2, 3, 6, 7), (0, 1, 4, 5, 6), (0, 1, 8, 10, 11))
 #: Share of a passage's words that must be found about their places, and the fewest words a match needs.
 MIN_SHARE = 0.7
 MIN_WORDS = 8
