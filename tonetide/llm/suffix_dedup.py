@@ -6,8 +6,8 @@ multiply the corpus, so suffixes are taken at anchors that the text itself fixes
 least hash of all short grams within a string picks one, and equal strings pick the
 same. Suffixes whose anchor gram stands only once drop out first.
 
-The others are sorted in each task, cut to the bytes that their strings span, and
-exchanged as front-coded runs: each suffix without the prefix it shares with the one
+The others are sorted in each task, cut to the bytes that their strings span. Of equal
+ones in a task only the earliest goes on, and the rest are removed. They are exchanged as front-coded runs: each suffix without the prefix it shares with the one
 before. A loser tree combines the runs. It knows how much each contender shares with
 the last winner and compares only what lies beyond. Equal suffixes then stand together,
 and only different ones around the edges of a repeat are compared string by string.
@@ -96,6 +96,16 @@ class Run(NamedTuple):
     starts: np.ndarray
 
 
+def earliest_of_equal(suffixes: list[bytes], doc_ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the earliest copy of every suffix, and of all later copies."""
+    seen: set[bytes] = set()
+    later = np.zeros(len(suffixes), bool)
+    for i in np.lexsort((starts, doc_ids)).tolist():
+        later[i] = suffixes[i] in seen
+        seen.add(suffixes[i])
+    return np.flatnonzero(~later), np.flatnonzero(later)
+
+
 def front_coded(suffixes: list[bytes], doc_ids: np.ndarray, starts: np.ndarray) -> Run:
     """Sort suffixes and leave out the prefixes they share."""
     order = np.array(sorted(range(len(suffixes)), key=suffixes.__getitem__), np.int64)
@@ -212,19 +222,27 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     total = repeated.agg(F.sum(F.size("grams"))).first()[0] or 0
     buckets = np.uint64(total // BUCKET + 1)
 
+    def exchanged(bucket: int, run: Run) -> pa.RecordBatch:
+        binary = [x if isinstance(x, bytes) else x.tobytes() for x in run]
+        columns = [pa.array([bucket]), *(pa.array([x], pa.binary()) for x in binary)]
+        return pa.RecordBatch.from_arrays(columns, ["bucket", "shared", "sizes", "tails", "doc_ids", "starts"])
+
     def sort_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         suffixes, parts = [], []
 
         def finished() -> Iterator[pa.RecordBatch]:
             bucket, doc_ids, starts = (np.concatenate(x) for x in zip(*parts))
-            order = np.argsort(bucket, kind="stable")
+            first, later = earliest_of_equal(suffixes, doc_ids, starts)
+            if len(later):
+                # Spans to remove need no merge; buckets below 0 carry them past it, spread over many groups.
+                sizes = np.array([len(suffixes[i]) for i in later], np.int32)
+                yield exchanged(-1 - int(doc_ids[later[0]]) % int(buckets), Run(sizes[:0], sizes, b"", doc_ids[later], starts[later]))
+            order = first[np.argsort(bucket[first], kind="stable")]
             cuts = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)).tolist() + [len(order)]
             for a, b in zip(cuts, cuts[1:]):
                 own = order[a:b]
                 run = front_coded([suffixes[i] for i in own], doc_ids[own], starts[own])
-                binary = [x if isinstance(x, bytes) else x.tobytes() for x in run]
-                columns = [pa.array([int(bucket[own[0]])]), *(pa.array([x], pa.binary()) for x in binary)]
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "shared", "sizes", "tails", "doc_ids", "starts"])
+                yield exchanged(int(bucket[own[0]]), run)
 
         for block in blocks(batches, "text"):
             found = find_anchors(block.data, block.offsets, length)
@@ -245,6 +263,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         runs = []
         for row in table.select(["shared", "sizes", "tails", "doc_ids", "starts"]).to_pylist():
             runs.append(Run(*(x if kind is None else np.frombuffer(x, kind) for x, kind in zip(row.values(), _RUN_TYPES))))
+        if table.column("bucket")[0].as_py() < 0:
+            doc_ids, starts, sizes = (np.concatenate([getattr(run, name) for run in runs]) for name in ("doc_ids", "starts", "sizes"))
+            return pa.table({"doc_id": doc_ids, "start": starts, "end": starts + sizes})
         doc_ids, starts = repeats_in(runs, length)
         order = np.lexsort((starts, doc_ids))
         doc_ids, starts = doc_ids[order], starts[order]
