@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonetide.llm import decontaminate, languages, licenses, ngram_join, quality, suffix_dedup, token_files, vector_search, warc, word_bpe
+from tonetide.llm import collocations, decontaminate, languages, licenses, ngram_join, quality, suffix_dedup, token_files, vector_search, warc, word_bpe
 from tonetide.sources.tables import fresh_path, read_table
 
 
@@ -81,3 +81,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages that stand earlier in the corpus."""
     return suffix_dedup.removal_report(read_table(spark, tables_dir, "documents"))
+
+
+def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading phrases of every language of the corpus, with the counts behind their scores."""
+    return collocations.find_collocations(read_table(spark, tables_dir, "documents"))
