@@ -14,10 +14,7 @@ shingles; any fixed order keeps the join exact. A set whose shingles fall into `
 parts or fewer gets single shingles as signatures besides, which finds its partners
 of the same kind.
 
-Candidates are verified on their full sets. Within a signature's group all members
-first meet a few leading ones, and pairs already in one component need no comparison.
-What is left, such as distant copies of one text, is compared in blocks by parity
-sketches, which rule out nearly every pair that is not similar.
+Candidates are then compared within their groups and verified on their full sets.
 """
 
 from __future__ import annotations
@@ -26,53 +23,21 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from tonetide.llm.arrow_columns import in_small_batches, map_blocks
-from tonetide.llm.blocks import Block, blocks, find_words, gram_hashes, list_column, mix, word_hashes
-from tonetide.llm.components import connected_components, stage
+from tonetide.llm.blocks import Block, blocks, list_column, mix
+from tonetide.llm.components import stage
+from tonetide.llm.similar_groups import Rule, link_members, parity_bits, set_id, shared_groups, shingle_rows, shingle_sets
 
 GRAM = 5
 #: Slots of the shingle sketch, and how many of them travel in one row.
 SLOTS, SLOTS_PER_ROW = 1 << 17, 1 << 10
-#: Leading members of a signature's group that all others are compared with.
-PIVOTS = 8
-#: Members of a group that are compared with each other, or with another block, at once.
-BLOCK = 1000
-#: Bits of a set's parity sketch.
-PARITY_BITS = 2048
 BAND_RATIO = 4
-
-IS_WORD = np.ones(256, bool)
-IS_WORD[[9, 10, 11, 12, 13, 32]] = False
-
-
-def shingle_rows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all shingles, repeats included, with row offsets; short texts are one shingle."""
-    words = find_words(data, offsets, IS_WORD)
-    hashes = word_hashes(data, words)
-    counts = np.diff(words.offsets)
-    sizes = np.where(counts < GRAM, np.minimum(counts, 1), counts - GRAM + 1)
-    ends = np.append(0, np.cumsum(sizes))
-    at = np.repeat(words.offsets[:-1] - ends[:-1], sizes) + np.arange(ends[-1])
-    grams = np.append(gram_hashes(hashes, GRAM), np.zeros(GRAM, np.uint64))[at]
-    for row in np.flatnonzero((counts > 0) & (counts < GRAM)):
-        own = hashes[words.offsets[row] : words.offsets[row + 1]]
-        grams[ends[row]] = gram_hashes(own, len(own))[0] + np.uint64(len(own))
-    return grams, ends
-
-
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of each text."""
-    grams, ends = shingle_rows(data, offsets)
-    return [np.unique(grams[a:b]) for a, b in zip(ends, ends[1:])]
-
-
-def set_id(shingles: np.ndarray) -> int | None:
-    """One hash for a whole set; None for an empty one."""
-    return int(mix(mix(shingles ^ np.uint64(len(shingles))).sum(keepdims=True)).view(np.int64)[0]) if len(shingles) else None
+#: Similar sets differ in at most a seventh of their sizes' sum.
+RULE = Rule(words=GRAM, percent=75, may_link=lambda differing, size: 7 * differing <= size)
 
 
 def shingle_frequencies(docs: DataFrame) -> np.ndarray:
@@ -81,7 +46,7 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.int64)
         for block in blocks(batches, "text"):
-            grams, _ = shingle_rows(block.data, block.offsets)
+            grams, _ = shingle_rows(block.data, block.offsets, GRAM)
             total += np.bincount((grams % np.uint64(SLOTS)).view(np.int64), minlength=SLOTS)
         rows = [part.tobytes() for part in total.reshape(-1, SLOTS_PER_ROW)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array(rows, pa.binary())], ["slots", "counts"])
@@ -125,7 +90,7 @@ def set_profiles(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets, null for empty ones) and ``parity`` of every row."""
 
     def profile(block: Block) -> list[pa.Array]:
-        sets = shingle_sets(block.data, block.offsets)
+        sets = shingle_sets(block.data, block.offsets, GRAM)
         parity = pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))
         return [pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) for s in sets], pa.int64()), parity]
 
@@ -138,59 +103,19 @@ def shared_signatures(docs: DataFrame) -> DataFrame:
     frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs))
 
     def sign(block: Block) -> list[pa.Array]:
-        sets = shingle_sets(block.data, block.offsets)
+        sets = shingle_sets(block.data, block.offsets, GRAM)
         found = [signatures(s, frequencies.value) for s in sets]
         ends = np.append(0, np.cumsum([len(f) for f in found]))
         flat = np.concatenate(found).view(np.int64)
         return [pa.array([set_id(s) for s in sets], pa.int64()), list_column(flat, ends)]
 
     rows = map_blocks(docs.select("text"), "text", {"set_id": LongType(), "signatures": ArrayType(LongType())}, sign, drop=["text"])
-    group = Window.partitionBy("signature")
-    return (
-        rows.select("set_id", F.explode("signatures").alias("signature"))
-        .withColumn("least", F.min("set_id").over(group))
-        .withColumn("most", F.max("set_id").over(group))
-        .where("least < most")
-        .select("signature", "set_id")
-        .distinct()
-    )
+    return shared_groups(rows.select("set_id", F.explode("signatures").alias("signature")))
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """One bit for each slot of the shingle domain: whether an odd number of the set's shingles lie in it.
-
-    Two sets differ in at least as many shingles as their sketches differ in bits.
-    """
-    slot = (mix(shingles + np.uint64(99)) % np.uint64(PARITY_BITS)).view(np.int64)
-    odd = np.bincount(slot, minlength=PARITY_BITS) % 2
-    return np.packbits(odd.astype(bool)).view(np.int64)
-
-
-def similar_pairs(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets have a similarity of 3/4 or more.
-
-    ``sketches`` has ``id``, ``size`` and ``parity``. Similar sets differ in at most a
-    seventh of their sizes' sum, so most other pairs are dropped by their sketches,
-    and full sets are made only for the documents of those left.
-    """
-    brief = [sketches.select(*(F.col(c).alias(f"{c}_{end}") for c in ("id", "size", "parity"))) for end in "ab"]
-    differing = F.lit(0)
-    for i in range(PARITY_BITS // 64):
-        differing += F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i]))
-    both = pairs.join(brief[0], F.col("a") == F.col("id_a")).join(brief[1], F.col("b") == F.col("id_b"))
-    near = stage(both.where(7 * differing <= F.col("size_a") + F.col("size_b")).select("a", "b"), "near-pairs")
-    # Once written, the ids are known to be few, and Spark sends them to the texts instead of shuffling those.
-    wanted = stage(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-ids")
-
-    def shingles(block: Block) -> list[pa.Array]:
-        sets = shingle_sets(block.data, block.offsets)
-        return [list_column(np.concatenate(sets).view(np.int64), np.append(0, np.cumsum([len(s) for s in sets])))]
-
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
-    sets = stage(map_blocks(texts, "text", {"shingles": ArrayType(LongType())}, shingles, drop=["text"]), "sets")
-    left, right = sets.toDF("a", "of_a"), sets.toDF("b", "of_b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return near.join(left, "a").join(right, "b").where(100 * shared >= 75 * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    """Parity bits of a set, about one for each shingle, so that large sets can be told apart too."""
+    return parity_bits(shingles, max(64, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 64)
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -200,82 +125,4 @@ def link_similar(docs: DataFrame) -> DataFrame:
     are linked with nothing. Rows that share a ``doc_id`` keep a row each and count as linked. Rows without
     a ``doc_id`` belong to a group only through others that have one.
     """
-    profiles = stage(set_profiles(docs), "profiles")
-    # Equal sets are one node, named by its smallest document.
-    nodes = profiles.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("id"), F.min("n_shingles").alias("size")
-    )
-    shared = stage(shared_signatures(docs).join(nodes, "set_id").select("signature", "id", "size"), "signatures")
-    members = shared.select("id").distinct()
-    sketches = profiles.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "parity").join(members, "id")
-    sketches = stage(sketches, "sketches")
-
-    # First each set meets the group leader with which it shares most signatures.
-    leaders = shared.groupBy("signature").agg(F.min(F.struct("id", "size")).alias("leader"))
-    met = shared.join(leaders, "signature").where("id > leader.id AND 4 * least(size, leader.size) >= 3 * greatest(size, leader.size)")
-    often = met.groupBy("id", F.col("leader.id").alias("b")).count()
-    first = often.groupBy(F.col("id").alias("a")).agg(F.max_by("b", "count").alias("b"))
-    links = stage(similar_pairs(first, sketches, docs), "pairs")
-    components = stage(connected_components(links), "components")
-
-    # Then members of groups that are still apart meet some leading members, and the rest each other.
-    for pairs_of in (_pairs_with_leaders, _pairs_between_blocks):
-        apart = stage(_apart(shared, components), "apart")
-        if apart.isEmpty():
-            break
-        links = stage(links.union(similar_pairs(pairs_of(apart, sketches), sketches, docs)), "pairs")
-        components = stage(connected_components(links), "components")
-        shared = apart.where(F.col("place") > PIVOTS).select("signature", "id", "size")
-
-    named = nodes.join(components, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
-    return profiles.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-
-
-def _apart(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of signature groups that span several components, numbered within their group."""
-    group = Window.partitionBy("signature")
-    return (
-        shared.join(components, "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-        .withColumn("least", F.min("component").over(group))
-        .withColumn("most", F.max("component").over(group))
-        .where("least < most")
-        .withColumn("place", F.row_number().over(group.orderBy("id")))
-        .select("signature", "id", "size", "component", "place")
-    )
-
-
-def _pairs_with_leaders(apart: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs of each member with the first ones of its groups, unless sizes or components rule them out."""
-    leaders = apart.where(F.col("place") <= PIVOTS).select("signature", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "component")))
-    pairs = apart.join(leaders, "signature").where(
-        "id > other_id AND component <> other_component AND 4 * least(size, other_size) >= 3 * greatest(size, other_size)"
-    )
-    return pairs.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
-
-
-def _pairs_between_blocks(apart: DataFrame, sketches: DataFrame) -> DataFrame:
-    """All pairs of different components within a group that sizes and parity sketches do not rule out."""
-    numbers = ["id", "size", "component"]
-
-    def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        values = np.column_stack([table.column(c).to_numpy() for c in numbers] + [np.array(table.column("parity").to_pylist(), np.int64)])
-        return pa.table({"signature": [key[0].as_py()], "block": [key[1].as_py()], "members": pa.array([values.tobytes()], pa.binary())})
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for left, right in zip(batch.column("members"), batch.column("others")):
-                a, b = (np.frombuffer(x.as_py(), np.int64).reshape(-1, len(numbers) + PARITY_BITS // 64) for x in (left, right))
-                for row in a:
-                    near = b[(row[0] > b[:, 0]) & (row[2] != b[:, 2]) & (4 * np.minimum(row[1], b[:, 1]) >= 3 * np.maximum(row[1], b[:, 1]))]
-                    both = row[1] + near[:, 1]
-                    differing = np.bitwise_count((near[:, 3:] ^ row[3:]).view(np.uint64)).sum(axis=1, dtype=np.int64)
-                    found = near[7 * differing <= both, 0]
-                    if len(found):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), row[0])), pa.array(found)], ["a", "b"])
-
-    sketched = apart.join(sketches.select("id", "parity"), "id").withColumn("block", F.floor(F.col("place") / BLOCK))
-    blocks_of = stage(sketched.groupBy("signature", "block").applyInArrow(pack, "signature long, block long, members binary"), "blocks")
-    others = blocks_of.toDF("signature", "other_block", "others")
-    # Each pair is kept where its larger id comes first, so blocks meet in both orders.
-    return blocks_of.join(others, "signature").select("members", "others").mapInArrow(compare, "a long, b long").distinct()
+    return link_members(docs, stage(set_profiles(docs), "profiles"), shared_signatures(docs), RULE)

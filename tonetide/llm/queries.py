@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonetide.llm import collocations, decontaminate, languages, licenses, ngram_join, quality, suffix_dedup, token_files, vector_search, warc, word_bpe
+from tonetide.llm import collocations, decontaminate, languages, licenses, minhash, ngram_join, quality, suffix_dedup, token_files, vector_search, warc, word_bpe
 from tonetide.sources.tables import fresh_path, read_table
 
 
@@ -86,3 +86,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leading phrases of every language of the corpus, with the counts behind their scores."""
     return collocations.find_collocations(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a word-pair similarity of 0.8 or more, with the one to keep."""
+    return minhash.link_near_duplicates(read_table(spark, tables_dir, "documents"))
