@@ -220,7 +220,7 @@ def _pairs_between_blocks(apart: DataFrame, sketches: DataFrame, rule: Rule, siz
 
     sketched = apart.join(sketches.select("id", "parity", F.size("parity").alias("width")), "id")
     sketched = sketched.withColumn("block", F.floor(F.col("place") / BLOCK))
-    packed = sketched.groupBy("signature", "width", "block").applyInArrow(pack, "signature long, width int, block long, members binary")
+    packed = sketched.groupBy("signature", "width", "block").applyInArrow(pack, "signature long, width long, block long, members binary")
     blocks_of = stage(packed, "blocks")
     others = blocks_of.toDF("signature", "other_width", "other_block", "others")
     # Each pair is kept where its larger id comes first, so blocks meet in both orders.
