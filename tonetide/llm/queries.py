@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonetide.llm import collocations, decontaminate, languages, licenses, minhash, ngram_join, quality, suffix_dedup, token_files, vector_search, warc, word_bpe
+from tonetide.llm import collocations, decontaminate, languages, licenses, minhash, ngram_join, quality, suffix_dedup, token_alignment, token_files, vector_search, warc, word_bpe
 from tonetide.sources.tables import fresh_path, read_table
 
 
@@ -91,3 +91,10 @@ def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by a word-pair similarity of 0.8 or more, with the one to keep."""
     return minhash.link_near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut every document alike, and how usual its linked tokens are in the corpus."""
+    docs = read_table(spark, tables_dir, "documents")
+    aligned = token_alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return token_alignment.with_link_counts(aligned)
