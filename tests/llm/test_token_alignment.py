@@ -13,7 +13,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from tonetide.llm.token_alignment import NOTHING, Tokens, align_documents, compose, fragment_of, with_link_counts, whole
-from tonetide.llm.word_bpe import byte_characters
+from tonetide.llm.byte_bpe import byte_characters
 
 BYTE_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECE_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

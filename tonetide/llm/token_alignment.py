@@ -13,7 +13,6 @@ Short documents are one chunk; their words are aligned once for each distinct wo
 from __future__ import annotations
 
 import hashlib
-import json
 import re
 import secrets
 from collections.abc import Iterable, Iterator
@@ -26,12 +25,12 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tonetide.llm.arrow_columns import in_small_batches
 from tonetide.llm.blocks import blocks, list_column
+from tonetide.llm.byte_bpe import byte_encoding
 from tonetide.llm.components import stage
-from tonetide.llm.word_bpe import byte_characters, read_rules
+from tonetide.llm.word_bpe import read_rules
 
 #: Texts of more bytes are cut into chunks of about this size.
 CHUNK = 64 << 10
@@ -84,13 +83,20 @@ def count_pairs(pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.nd
     return pairs[order[first]], np.add.reduceat(times[order], first)
 
 
+def shared_ends(a: Tokens, b: Tokens) -> np.ndarray:
+    """Offsets where tokens of both end."""
+    if not len(b.ends):
+        return b.ends
+    return a.ends[b.ends[np.minimum(np.searchsorted(b.ends, a.ends), len(b.ends) - 1)] == a.ends]
+
+
 def align(a: Tokens, b: Tokens, cuts: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     """Groups of each part of a text, whose parts end at ``cuts``, where tokens of both end.
 
     Returns the parts' groups as text, their counts of A tokens, B tokens and groups, all linked
     pairs, and where each part's pairs end.
     """
-    shared = np.intersect1d(a.ends, b.ends)
+    shared = shared_ends(a, b)
     group_a, group_b = np.searchsorted(shared, a.ends), np.searchsorted(shared, b.ends)
     first_a, first_b = (np.searchsorted(g, np.arange(len(shared) + 1)) for g in (group_a, group_b))
     in_a, in_b = np.diff(first_a), np.diff(first_b)
@@ -122,7 +128,7 @@ def _spelled(size: int) -> np.ndarray:
 
 def fragment_of(a: Tokens, b: Tokens) -> Fragment:
     """The fragment of the tokens that end within a byte range."""
-    shared = np.intersect1d(a.ends, b.ends)
+    shared = shared_ends(a, b)
     if not len(shared):
         return Fragment((a.ids.tolist(), b.ids.tolist()), None, ([], []))
     cuts = [np.searchsorted(t.ends, shared[[0, -1]], side="right") for t in (a, b)]
@@ -171,15 +177,9 @@ class TokenizerPair:
     """Both tokenizers, and the words aligned so far."""
 
     def __init__(self, rules: str, model: bytes):
-        self.a = Tokenizer.from_str(rules)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
+        self.a = byte_encoding(rules)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        value = {c: bytes([i]) for i, c in enumerate(byte_characters())}
-        vocabulary = json.loads(rules)["model"]["vocab"]
-        self.size_a = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.size_a[list(vocabulary.values())] = [sum(len(value[c]) for c in token) for token in vocabulary]
+        self.size_a = np.array([len(self.a.decode_single_token_bytes(i)) for i in range(self.a.n_vocab)])
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.size_b = np.array([len(x) for x in self.bytes_b])
@@ -192,7 +192,7 @@ class TokenizerPair:
 
     def tokens(self, text: str) -> tuple[Tokens, Tokens] | None:
         """Tokens of both for a text that begins with a space; None if B does not give back its bytes."""
-        a = np.array(self.a.encode(text, add_special_tokens=False).ids, np.int64)
+        a = np.array(self.a.encode_ordinary(text), np.int64)
         b = self.b.encode(text[1:])
         if b"".join(map(self.bytes_b.__getitem__, b)) != text.encode():
             return None

@@ -11,9 +11,6 @@ the ids.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import chain
-import re
 import zlib
 
 import numpy as np
@@ -21,10 +18,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tonetide.llm.arrow_columns import in_small_batches
 from tonetide.llm.blocks import blocks
+from tonetide.llm.byte_bpe import byte_encoding
 from tonetide.llm.word_bpe import read_rules
 
 ROW_GROUP_BYTES = 32 << 20
@@ -32,65 +29,6 @@ PAGE_BYTES = 256 << 10
 SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 
 
-#: Distinct pieces of text a task remembers before it starts anew; bounds memory, not results.
-REMEMBERED_PIECES = 400_000
-
-# Where white space is neither single nor within the text, pieces could be cut differently.
-_UNUSUAL_SPACE = re.compile(r"  |\s\s\s|^\s|\s\Z")
-_SPACE_AND_WORD = re.compile(r" [^\s<]+")
-
-
-class PieceEncoder:
-    """The tokenizers library, called once for each distinct piece between spaces.
-
-    Byte-level tokens reach across no space but a leading one, so a text's ids are
-    those of its pieces, each with the space before it.
-    """
-
-    def __init__(self, rules: str):
-        self.library = Tokenizer.from_str(rules)
-        self.library.no_truncation()
-        self.library.no_padding()
-        self.known: dict[str, list[int]] = {}
-        sizes = {i: len(token) for token, i in self.library.get_vocab(with_added_tokens=False).items()}  # a character a byte
-        sizes |= {i: len(token.content.encode()) for i, token in self.library.get_added_tokens_decoder().items()}
-        self.sizes = np.zeros(max(sizes) + 1, np.int64)
-        self.sizes[list(sizes)] = list(sizes.values())
-
-    def _call_joined(self, pieces: list[str]) -> Iterator[list[int]]:
-        """Ids of pieces that are one space and a word each, from one call for many of them."""
-        for start in range(0, len(pieces), 5000):
-            part = pieces[start : start + 5000]
-            ids = self._call(["".join(part)])[0]
-            ends = np.cumsum(self.sizes[ids])
-            cuts = np.searchsorted(ends, np.cumsum([len(p.encode()) for p in part])) + 1
-            for a, b in zip([0, *cuts.tolist()], cuts.tolist()):
-                yield ids[a:b]
-
-    def _call(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.library.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        pieces = [[text] if _UNUSUAL_SPACE.search(text) else text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text] for text in texts]
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known = {}
-        fresh = list(set(chain.from_iterable(pieces)).difference(self.known))
-        plain = [p for p in fresh if _SPACE_AND_WORD.fullmatch(p)]
-        others = list(set(fresh).difference(plain))
-        self.known.update(zip(plain, self._call_joined(plain)))
-        self.known.update(zip(others, self._call(others)))
-        found = [list(chain.from_iterable(map(self.known.__getitem__, own))) for own in pieces]
-        for piece in fresh:
-            if len(piece) > 100:  # whole texts are not worth remembering
-                del self.known[piece]
-        return found
-
-
-@lru_cache(maxsize=2)
-def _encoder(rules: str) -> PieceEncoder:
-    return PieceEncoder(rules)
-
-
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) -> None:
     """Encode every whole text and write the ids to a new folder, in ascending ``doc_id`` order.
 
@@ -105,7 +43,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         for block in blocks(batches, "text"):
             data, ends = block.data.tobytes(), block.offsets.tolist()
             texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
-            found = _encoder(rules).encode(texts)
+            found = [byte_encoding(rules).encode_to_numpy(text, allowed_special="all") for text in texts]
             counts = np.array([len(ids) + 1 for ids in found])
             offsets = np.append(0, np.cumsum(counts))
             flat = np.full(offsets[-1], end_id, np.int32)
@@ -133,11 +71,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a token folder with ``start``, the number of ids before each in the whole corpus."""
     rows = spark.read.schema(SCHEMA).parquet(path)
-    # One row for each part: few, whatever the number of documents.
+    # One row for each part of the folder, so no more than the tasks that wrote it.
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    return rows.join(bases, "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def with_checksums(rows: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from tonetide.llm.arrow_columns import in_small_batches, map_blocks
 from tonetide.llm.blocks import Block
+from tonetide.llm.byte_bpe import byte_characters
 
 #: Distinct pieces a task remembers before it starts anew; bounds memory, not results.
 REMEMBERED_PIECES = 400_000
@@ -38,13 +39,6 @@ _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 _WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
 
 
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    hidden = iter(range(256, 512))
-    return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
-
-
 class WordBpe:
     """Vocabulary, merge table and the text pieces encoded so far."""
 
