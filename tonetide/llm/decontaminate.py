@@ -95,7 +95,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     aligned = hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word")).agg(F.count("*").alias("hits"))
     # The hits are few against the texts; once written, their size tells Spark whether to broadcast them.
     aligned = stage(aligned, "seed-hits")
-    texts = docs.select("doc_id", F.col("text").alias("document"))
+    # Only texts with hits take part in the join.
+    wanted = stage(aligned.select("doc_id").distinct(), "hit-documents")
+    texts = docs.select("doc_id", F.col("text").alias("document")).join(wanted, "doc_id")
     both = aligned.join(items, "item_id").join(texts, "doc_id")
     both = both.select("doc_id", "item_id", "first_word", words(F.col("text")).alias("passage"), words(F.col("document")).alias("words"))
     # One word in eight may be missing or added, so the text is read that much further on both sides.
