@@ -75,15 +75,26 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) ->
 
 
 def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id`` and the anchor grams in it that stand more than once in the corpus."""
+    """``doc_id`` and the anchor grams in it that stand more than once in the corpus.
+
+    A gram that a block of texts holds several times is known to repeat. Only its first place is
+    counted with those of other blocks, so that a very common passage does not meet in one task.
+    """
 
     def anchors(block: Block) -> list[pa.Array]:
-        found = find_anchors(block.data, block.offsets, length)
-        return [list_column(found.grams.view(np.int64), np.searchsorted(found.first, block.offsets))]
+        grams = find_anchors(block.data, block.offsets, length)
+        _, first, of, counts = np.unique(grams.grams, return_index=True, return_inverse=True, return_counts=True)
+        # 0: may be the only one; 1: first of several; more: a further one, by its place.
+        kinds = np.where(counts[of] > 1, np.arange(len(of)) + 2, 0)
+        kinds[first[counts > 1]] = 1
+        ends = np.searchsorted(grams.first, block.offsets)
+        return [list_column(grams.grams.view(np.int64), ends), list_column(kinds, ends)]
 
-    rows = map_blocks(docs, "text", {"grams": ArrayType(LongType())}, anchors, drop=["text"])
-    counted = rows.select("doc_id", F.explode("grams").alias("gram")).withColumn("n", F.count("*").over(Window.partitionBy("gram")))
-    return counted.where("n > 1").groupBy("doc_id").agg(F.collect_set("gram").alias("grams"))
+    rows = map_blocks(docs, "text", {"grams": ArrayType(LongType()), "kinds": ArrayType(LongType())}, anchors, drop=["text"])
+    found = rows.select("doc_id", F.explode(F.arrays_zip("grams", "kinds")).alias("x")).select("doc_id", F.col("x.grams").alias("gram"), F.col("x.kinds").alias("kind"))
+    together = Window.partitionBy("gram", F.when(F.col("kind") > 1, F.col("kind")))
+    counted = found.withColumn("n", F.count("*").over(together))
+    return counted.where("n > 1 OR kind > 0").groupBy("doc_id").agg(F.collect_set("gram").alias("grams"))
 
 
 class Run(NamedTuple):
@@ -310,10 +321,13 @@ def removal_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The same rows with repeated passages cut out of ``text``; characters that a cut would split stay whole."""
-    spans = repeated_spans(docs, length).withColumnRenamed("spans", "_spans")
+    name = "spans"
+    while name in docs.columns:
+        name += "_"
+    spans = repeated_spans(docs, length).withColumnRenamed("spans", name)
 
     def cut(block: Block) -> list[pa.Array]:
-        rows = block.rows.rename_columns(["spans" if n == "_spans" else n for n in block.rows.schema.names])
+        rows = block.rows.rename_columns(["own" if n == "spans" != name else "spans" if n == name else n for n in block.rows.schema.names])
         kept, _ = _kept(block._replace(rows=rows))
         inner = (block.data & 0xC0) == 0x80
         lead = np.maximum.accumulate(np.where(inner, 0, np.arange(len(kept)))) if len(kept) else np.zeros(0, np.int64)
@@ -325,4 +339,4 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return [pa.array(texts, pa.string(), mask=block.rows.column("text").is_null().to_numpy(zero_copy_only=False))]
 
     joined = docs.join(spans, "doc_id", "left")
-    return map_blocks(joined, "text", {"text": StringType()}, cut, drop=["_spans"]).select(*docs.columns)
+    return map_blocks(joined, "text", {"text": StringType()}, cut, drop=[name]).select(*docs.columns)
