@@ -12,7 +12,7 @@ from tonetide.llm.blocks import Block, blocks
 
 
 #: Texts sent to a task's Python process at once; larger batches only take more memory.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def in_small_batches(df: DataFrame) -> DataFrame:

@@ -51,6 +51,9 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = MAX_
             cut = offsets[row : end + 1]
             yield Block(batch.slice(row, end - row), data[cut[0] : cut[-1]], cut - cut[0])
             row = end
+        # Arrow keeps freed memory for itself, and a worker process outlives many tasks.
+        del texts, data
+        pa.default_memory_pool().release_unused()
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Words:

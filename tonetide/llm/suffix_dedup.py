@@ -278,6 +278,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             doc_ids, starts, sizes = (np.concatenate([getattr(run, name) for run in runs]) for name in ("doc_ids", "starts", "sizes"))
             return pa.table({"doc_id": doc_ids, "start": starts, "end": starts + sizes})
         doc_ids, starts = repeats_in(runs, length)
+        pa.default_memory_pool().release_unused()
         order = np.lexsort((starts, doc_ids))
         doc_ids, starts = doc_ids[order], starts[order]
         new = np.append(True, (np.diff(doc_ids) != 0) | (np.diff(starts) > length))[: len(starts)]
