@@ -31,7 +31,7 @@ from tonetide.llm.blocks import Block
 from tonetide.llm.byte_bpe import byte_characters
 
 #: Distinct pieces a task remembers before it starts anew; bounds memory, not results.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 100_000
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACES = regex.compile(f"[{_SPACE}]+")
