@@ -14,7 +14,7 @@ import os
 import pytest
 
 from compare import assert_same, duck, tables_root
-from tonetide.plans import activity, assets, fits, prices, snapshots, tone
+from tonetide.plans import activity, assets, fits, foresight, prices, snapshots, tone
 from tonetide.streaming import jobs as streams
 
 CASES = [
@@ -39,6 +39,9 @@ CASES = [
     (fits.tone_price_fit_stats, fits.TONE_PRICE_FIT_STATS_SQL),
     (fits.regress_price_on_tone, fits.REGRESS_PRICE_ON_TONE_SQL),
     (fits.rolling_tone_price_fit, fits.ROLLING_TONE_PRICE_FIT_SQL),
+    (foresight.daily_tone_as_known, foresight.DAILY_TONE_AS_KNOWN_SQL),
+    (foresight.tone_portfolio_backtest, foresight.TONE_PORTFOLIO_BACKTEST_SQL),
+    (foresight.words_before_price_moves, foresight.WORDS_BEFORE_PRICE_MOVES_SQL),
     (prices.clean_price_export, prices.CLEAN_PRICE_EXPORT_SQL),
     (prices.clean_price_quotes, prices.CLEAN_PRICE_QUOTES_SQL),
     (prices.ingest_price_payloads, prices.INGEST_PRICE_PAYLOADS_SQL),

@@ -1,4 +1,4 @@
-"""Student t tail probabilities and quantiles for model rows.
+"""Tail probabilities and quantiles of Student t and F for model rows.
 
 These run as an Arrow-batched pandas UDF over one row per fitted model, which
 is tiny next to the aggregates that produce it. The incomplete beta function
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 
-def _t_functions():
-    """Plain-Python helpers, built in a closure so workers need no package import."""
+def tail_functions():
+    """Two-sided t probability, t quantile and upper F probability, built in a closure so workers need no package import."""
     import math
 
     def betacf(a: float, b: float, x: float) -> float:
@@ -81,12 +81,15 @@ def _t_functions():
                 break
         return 0.5 * (lo + hi)
 
-    return two_sided_p, t_quantile
+    def f_upper_p(f: float, df1: float, df2: float) -> float:
+        return betainc(df2 / 2.0, df1 / 2.0, df2 / (df2 + df1 * f))
+
+    return two_sided_p, t_quantile, f_upper_p
 
 
 def t_two_sided_p(t: Column, df: Column) -> Column:
     """Two-sided p-value of a t statistic with ``df`` degrees of freedom (null if undefined)."""
-    two_sided_p, _ = _t_functions()
+    two_sided_p, _, _ = tail_functions()
 
     @F.pandas_udf(DoubleType())
     def p_udf(ts: pd.Series, dfs: pd.Series) -> pd.Series:
@@ -99,7 +102,7 @@ def t_two_sided_p(t: Column, df: Column) -> Column:
 
 def t_critical(df: Column, q: float = 0.975) -> Column:
     """The ``q`` quantile of Student t with ``df`` degrees of freedom (null if undefined)."""
-    _, t_quantile = _t_functions()
+    _, t_quantile, _ = tail_functions()
 
     @F.pandas_udf(DoubleType())
     def q_udf(dfs: pd.Series) -> pd.Series:

@@ -52,6 +52,24 @@ def _joined_matches(df: DataFrame, text_col: str, symbols: DataFrame) -> DataFra
     return df.join(found, F.col(text_col) == F.col(key)).drop(key)
 
 
+def with_mention_lists(df: DataFrame, text_col: str, symbols: DataFrame, max_inline: int = MAX_INLINE_SYMBOLS) -> DataFrame:
+    """Every input row with its mentioned tickers as an array column ``symbols``; null text mentions nothing."""
+    names = [row["symbol"] for row in symbols.select("symbol").limit(max_inline + 1).collect()]
+    nothing = F.array().cast("array<string>")
+    if not names:
+        return df.withColumn("symbols", nothing)
+    if len(names) > max_inline:
+        key = "__mention_text_key"
+        texts = df.select(F.col(text_col).alias(key)).where(F.col(key).isNotNull()).distinct()
+        found = _joined_matches(texts, key, symbols).groupBy(key).agg(F.sort_array(F.collect_set("symbol")).alias("symbols"))
+        joined = df.join(found, F.col(text_col) == F.col(key), "left").drop(key)
+        return joined.withColumn("symbols", F.coalesce("symbols", nothing))
+    pairs = ", ".join(f"named_struct('s', {sql_text(s)}, 'l', {sql_text(s.lower())})" for s in sorted(names))
+    # The outer lambda binds the lower-cased text once for all tickers.
+    hits = f"transform(array(lower(`{text_col}`)), t -> transform(filter(array({pairs}), c -> instr(t, c.l) > 0), c -> c.s))[0]"
+    return df.withColumn("symbols", F.coalesce(F.expr(hits), nothing))
+
+
 def with_mentions(df: DataFrame, text_col: str, symbols: DataFrame, max_inline: int = MAX_INLINE_SYMBOLS) -> DataFrame:
     """One row per (input row, mentioned ticker) in a ``symbol`` column.
 

@@ -59,31 +59,31 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
 
 
-def _series(body):
-    schema = f"struct<`{SERIES_KEY}`: map<string, map<string, string>>>"
-    return F.from_json(body, schema)[SERIES_KEY]
-
-
 def with_series(payloads: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``__series``: the parsed daily series map, or null when absent.
+    """Add ``__series``: the daily series as a map from day to any JSON value, or null when absent.
 
-    A body that is null, not valid JSON (truncated text and HTML included),
-    not an object, or an object without the series key gives null.
+    A body that is null, not exactly one valid JSON value (truncated text, HTML and text after
+    the object included), not an object, or an object without a series object gives null. One
+    malformed day leaves the others as they are.
     """
-    return payloads.withColumn("__series", _series(F.col(body_col)))
+    # As the only element of a list, a body with anything after its first value is invalid or has a second element.
+    parsed = payloads.withColumn("__json", F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit("]"))))
+    series = F.try_variant_get("__json", f'$[0]["{SERIES_KEY}"]', "variant")
+    one_object = F.try_variant_get("__json", "$[1]", "variant").isNull() & F.schema_of_variant(series).startswith("OBJECT")
+    return parsed.withColumn("__series", F.when(one_object, series.try_cast("map<string, variant>"))).drop("__json")
 
 
 def ohlcv_from_json(payloads: DataFrame, keep: Sequence[str] = ("payload_id", "symbol", "market")) -> DataFrame:
     """One bar row per stored response and day of its daily series.
 
     Each of the five fields is read as a decimal number; a missing, empty or
-    non-numeric field gives null for that column only. Overlapping days of
-    different responses all stay.
+    non-numeric field gives null for that column only, and a day that is no object has only nulls.
+    Overlapping days of different responses all stay.
     """
     parsed = with_series(payloads).where(F.col("__series").isNotNull())
     entries = parsed.select(*keep, F.explode("__series").alias("__day", "__fields"))
     values = [
-        decimal_number(F.regexp_replace(F.col("__fields")[src], _WS, "")).alias(name)
+        decimal_number(F.regexp_replace(F.try_variant_get("__fields", f'$["{src}"]', "string"), _WS, "")).alias(name)
         for name, src in BAR_FIELDS
     ]
     return entries.select(*keep, F.col("__day").try_cast("date").alias("date"), *values)

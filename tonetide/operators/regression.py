@@ -73,7 +73,10 @@ def with_inference(model: DataFrame) -> DataFrame:
 
 
 def ols_coefficients(df: DataFrame, y: str, x: str, by: Sequence[str] = (), level: float = 0.95) -> DataFrame:
-    """Per term ('intercept', 'x'): estimate, std_error, t_value, p_value, ci_low, ci_high."""
+    """Per term ('intercept', 'x'): estimate, std_error, t_value, p_value, ci_low, ci_high.
+
+    A perfect fit has standard errors of 0 and intervals of no width, but no t and p values.
+    """
     m = with_inference(ols_fit(df, y, x, by))
     m = m.withColumn("__tcrit", t_critical(F.col("df_resid"), 1.0 - (1.0 - level) / 2.0))
     terms = F.array(
@@ -83,8 +86,6 @@ def ols_coefficients(df: DataFrame, y: str, x: str, by: Sequence[str] = (), leve
                  F.col("se_slope").alias("std_error"), F.col("t_slope").alias("t_value")),
     )
     rows = m.select(*by, "df_resid", "__tcrit", F.inline(terms))
-    ok_se = F.col("std_error") > 0
-    rows = rows.withColumn("std_error", F.when(ok_se, F.col("std_error")))
     rows = rows.withColumn("p_value", t_two_sided_p(F.col("t_value"), F.col("df_resid")))
     half = F.col("__tcrit") * F.col("std_error")
     return rows.select(
@@ -174,12 +175,12 @@ def residuals(df: DataFrame, y: str, x: str, by: Sequence[str] = ()) -> DataFram
 def ols_diagnostics(df: DataFrame, y: str, x: str, order_col: str, by: Sequence[str] = ()) -> DataFrame:
     """Durbin-Watson, residual skew and kurtosis, Jarque-Bera, omnibus and condition number.
 
-    Successive differences follow ``order_col`` within each ``by`` series.
+    Successive differences follow ``order_col``, then ``y``, within each ``by`` series.
     The series are daily model inputs, one row per day and key, so a series
     is bounded by the calendar.
     """
     res = residuals(df, y, x, by)
-    w = Window.partitionBy(*by).orderBy(F.col(order_col)) if by else Window.orderBy(F.col(order_col))
+    w = (Window.partitionBy(*by) if by else Window).orderBy(order_col, y)
     res = res.withColumn("__d", F.col("resid") - F.lag("resid").over(w))
     aggs = [
         F.count(F.lit(1)).alias("n"),

@@ -290,7 +290,7 @@ SELECT m.board, m.comment_date, m.symbol, m.n_mentions, t.n_comments, m.n_mentio
 FROM m JOIN t USING (board, comment_date)
 """
 
-_RETURNS_SQL = """
+RETURNS_SQL = """
 WITH b AS (SELECT DISTINCT symbol, date, close FROM daily_bars)
 SELECT b.symbol, b.date, b.close, b.close / p.close - 1 AS ret_same, n.close / b.close - 1 AS ret_next
 FROM b LEFT JOIN b p ON p.symbol = b.symbol AND p.date = b.date - INTERVAL 1 DAY
@@ -299,7 +299,7 @@ FROM b LEFT JOIN b p ON p.symbol = b.symbol AND p.date = b.date - INTERVAL 1 DAY
 
 TONE_VS_NEXT_DAY_RETURN_SQL = f"""
 SELECT m.symbol, m.comment_date, m.n_comments, m.avg_negative_score, r.close, r.ret_same, r.ret_next
-FROM ({ASSET_MENTIONS_DAILY_SQL}) m LEFT JOIN ({_RETURNS_SQL}) r ON r.symbol = m.symbol AND r.date = m.comment_date
+FROM ({ASSET_MENTIONS_DAILY_SQL}) m LEFT JOIN ({RETURNS_SQL}) r ON r.symbol = m.symbol AND r.date = m.comment_date
 """
 
 ROLLING_TONE_RETURN_CORRELATION_SQL = f"""
@@ -313,7 +313,7 @@ GROUP BY a.symbol, a.comment_date
 """
 
 TONE_EVENT_WINDOW_SQL = f"""
-WITH e AS (SELECT symbol, date FROM ({_RETURNS_SQL}) WHERE ret_same <= -0.2),
+WITH e AS (SELECT symbol, date FROM ({RETURNS_SQL}) WHERE ret_same <= -0.2),
 m AS ({ASSET_MENTIONS_DAILY_SQL})
 SELECT e.symbol, (m.comment_date - e.date)::INTEGER AS offset, count(*) AS n_events, avg(m.avg_negative_score) AS avg_negative_score
 FROM e JOIN m ON m.symbol = e.symbol AND m.comment_date BETWEEN e.date - INTERVAL 5 DAY AND e.date + INTERVAL 5 DAY
@@ -346,4 +346,4 @@ FROM f
 """
 
 # Lead-lag correlations of tone and returns, lags -5 to +5.
-TONE_RETURN_LEAD_LAG_SQL = TONE_RETURN_LEAD_LAG_SQL_TEMPLATE.format(mentions=ASSET_MENTIONS_DAILY_SQL, returns=_RETURNS_SQL)
+TONE_RETURN_LEAD_LAG_SQL = TONE_RETURN_LEAD_LAG_SQL_TEMPLATE.format(mentions=ASSET_MENTIONS_DAILY_SQL, returns=RETURNS_SQL)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tonetide.sources.outputs import replace_tables
 from tonetide.sources.tables import fresh_path, read_table, scan_table, sink_table, spread
 
 
@@ -40,6 +41,17 @@ def headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "news_headlines"))
 
 
+def saved(df: DataFrame, name: str, output: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Save a job's result and return it as read back.
+
+    With ``output`` it becomes the current table ``name`` of that folder, in place of an earlier
+    one; otherwise it goes to a new table under the shared folder.
+    """
+    if output is None:
+        return staged(df, name, partition_by)
+    return replace_tables(output, {name: df}, partition_by)[name]
+
+
 def staged(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to a new table under the shared folder and read it back.
 

@@ -117,12 +117,17 @@ def regress_price_on_tone(
     keywords: Sequence[str] = ASSET_KEYWORDS,
     criterion: str = "Negative",
     symbol: str = DEFAULT_SYMBOL,
+    output: str | None = None,
 ) -> DataFrame:
-    """In-sample fitted price for every day in the window, saved as a table."""
+    """In-sample fitted price for every day in the window, saved as a table (in the folder ``output``, if given)."""
     rows = window_rows(spark, tables_dir, start, end, keywords, criterion, symbol)
-    pred = fitted_in_window(rows, Y, tone_column(criterion), "comment_date", out_col="predicted_price")
-    out = pred.select("comment_date", tone_column(criterion), Y, "predicted_price")
-    return common.staged(out, "regression_predictions")
+    return common.saved(predictions(rows, criterion), "regression_predictions", output)
+
+
+def predictions(rows: DataFrame, criterion: str = "Negative") -> DataFrame:
+    """Daily rows with the price that a fit over all of them gives for their tone."""
+    tone = tone_column(criterion)
+    return fitted_in_window(rows, Y, tone, "comment_date", out_col="predicted_price").select("comment_date", tone, Y, "predicted_price")
 
 
 def rolling_tone_price_fit(

@@ -15,9 +15,9 @@ BAR_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume")
 PRICE_SOURCES = {"quote": "quote_price", "bar": "bar_close", "api": "api_close"}
 
 
-def clean_price_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every cell of the quoted export as text with its double quotes removed, saved as a table."""
-    return common.staged(ops.strip_quotes(common.quotes(spark, tables_dir)), "clean_price_export")
+def clean_price_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Every cell of the quoted export as text with its double quotes removed, saved as a table (in the folder ``output``, if given)."""
+    return common.saved(ops.strip_quotes(common.quotes(spark, tables_dir)), "clean_price_export", output)
 
 
 def clean_price_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,10 +41,12 @@ ASSET_KEYWORDS = ("neno", "nenou")
 DEFAULT_WINDOW = ("2024-03-01", "2024-06-30")
 
 
-def filter_topic_comments(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
-    """Forum comments whose text mentions any topic keyword, saved as a table."""
+def filter_topic_comments(
+    spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS, output: str | None = None
+) -> DataFrame:
+    """Forum comments whose text mentions any topic keyword, saved as a table (in the folder ``output``, if given)."""
     kept = keyword_filter(common.comments(spark, tables_dir), "comment_text", keywords)
-    return common.staged(kept.select(*COMMENT_COLUMNS), "filter_topic_comments")
+    return common.saved(kept.select(*COMMENT_COLUMNS), "filter_topic_comments", output)
 
 
 def comment_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,11 +109,12 @@ def daily_tone_and_price(
     keywords: Sequence[str] = ASSET_KEYWORDS,
     criterion: str = "Negative",
     symbol: str = DEFAULT_SYMBOL,
+    output: str | None = None,
 ) -> DataFrame:
     """The flagship job: daily tone of on-topic comments beside that day's price.
 
     The criterion is checked before any comment is read. The result is saved
-    as a table and returned as read back.
+    as a table (in the folder ``output``, if given) and returned as read back.
     """
     validate_criterion(criterion)
     frame = daily_tone_frame(
@@ -122,7 +125,7 @@ def daily_tone_and_price(
         criterion,
         symbol,
     )
-    return common.staged(frame, "daily_tone_and_price")
+    return common.saved(frame, "daily_tone_and_price", output)
 
 
 def daily_tone_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,13 +142,13 @@ def daily_tone_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_prices(daily, symbol_prices(common.quotes(spark, tables_dir), DEFAULT_SYMBOL))
 
 
-def daily_tone_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_tone_partitioned_write(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The flagship daily result written partitioned by month, read back."""
     frame = daily_tone_frame(
         common.comments(spark, tables_dir), common.lexicon(spark, tables_dir), common.quotes(spark, tables_dir)
     )
     with_month = frame.withColumn("month", F.trunc("comment_date", "month"))
-    back = common.staged(with_month, "daily_tone_by_month", partition_by=["month"])
+    back = common.saved(with_month, "daily_tone_by_month", output, partition_by=["month"])
     return back.select("comment_date", "avg_negative_score", "date", "price", F.col("month").cast("date"))
 
 
