@@ -37,7 +37,7 @@ CHUNK = 64 << 10
 #: Fragments joined by one step of the reduction.
 ARITY = 16
 #: Distinct words a task remembers before it starts anew; bounds memory, not results.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 
 #: Neither tokenizer has a token across a single space between other characters.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
