@@ -7,8 +7,9 @@ none of the bands in 5 of a billion cases.
 
 The samples are also folded into an odd sketch, a bitmap that holds for each slot whether an odd
 number of samples fell into it. The bits in which two sketches differ show how many samples
-differ, most precisely for high similarities, and rule out most other candidates. Those left
-are confirmed on their full sets.
+differ, most precisely for high similarities, and rule out most other candidates. A second
+bitmap, folded from all word pairs and growing with their number, rules out nearly all that lie just below
+the least similarity. Those left are confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ SKETCH_BITS = 1024
 #: At a similarity of 0.8, sketches differ in 88 bits on average, with a deviation of 12; more than this
 #: many come up in one of 10 million cases.
 MOST_BITS = 152
-RULE = Rule(words=GRAM, percent=80, may_link=lambda differing, size: differing <= MOST_BITS)
+RULE = Rule(words=GRAM, percent=80, sampled=SKETCH_BITS // 64, most_bits=MOST_BITS)
 
 _MULTIPLIERS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -60,15 +61,20 @@ def odd_sketch(sampled: np.ndarray) -> np.ndarray:
     return parity_bits(mix(sampled) + np.arange(SAMPLES, dtype=np.uint64), SKETCH_BITS)
 
 
+def set_parity(shingles: np.ndarray) -> np.ndarray:
+    """Parity bits of a whole set, two to four for each shingle, so that few differences share a bit."""
+    return parity_bits(shingles, max(64, 2 << (len(shingles) - 1).bit_length()) if len(shingles) else 64)
+
+
 def document_profiles(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id``, ``parity`` (the odd sketch) and ``bands`` of every row."""
+    """``doc_id``, ``n_shingles``, ``set_id``, ``parity`` (the odd sketch, then the whole set's) and ``bands`` of every row."""
 
     def profile(block: Block) -> list[pa.Array]:
         shingles, ends = shingle_rows(block.data, block.offsets, GRAM)
         sets = [np.unique(shingles[a:b]) for a, b in zip(ends, ends[1:])]
         sampled = samples(shingles, ends)
         bands = list_column(band_keys(sampled).view(np.int64).ravel(), np.arange(len(sets) + 1) * BANDS)
-        parity = pa.array([odd_sketch(s) for s in sampled], pa.list_(pa.int64()))
+        parity = pa.array([np.append(odd_sketch(s), set_parity(own)) for s, own in zip(sampled, sets)], pa.list_(pa.int64()))
         return [pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) for s in sets], pa.int64()), parity, bands]
 
     kinds = {"n_shingles": LongType(), "set_id": LongType(), "parity": ArrayType(LongType()), "bands": ArrayType(LongType())}

@@ -36,8 +36,7 @@ GRAM = 5
 #: Slots of the shingle sketch, and how many of them travel in one row.
 SLOTS, SLOTS_PER_ROW = 1 << 17, 1 << 10
 BAND_RATIO = 4
-#: Similar sets differ in at most a seventh of their sizes' sum.
-RULE = Rule(words=GRAM, percent=75, may_link=lambda differing, size: 7 * differing <= size)
+RULE = Rule(words=GRAM, percent=75)
 
 
 def shingle_frequencies(docs: DataFrame) -> np.ndarray:

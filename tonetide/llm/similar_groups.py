@@ -10,7 +10,7 @@ their full sets of word shingles.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -33,16 +33,21 @@ IS_WORD[[9, 10, 11, 12, 13, 32]] = False
 
 
 class Rule(NamedTuple):
-    """When two documents are similar.
+    """When two documents are similar, and how their sketches rule that out.
 
-    ``may_link(differing, size)`` tells whether two documents can be similar whose sketches
-    differ in so many bits and whose sets have so many shingles together; it gets
-    columns or arrays.
+    A sketch ends with the parity bits of the whole set, which prove that too many shingles differ. The first
+    ``sampled`` values may hold an odd sketch of samples; documents that differ in more than ``most_bits`` bits
+    of it are not compared further.
     """
 
     words: int
     percent: int
-    may_link: Callable[[Any, Any], Any]
+    sampled: int = 0
+    most_bits: int = 0
+
+    def may_link(self, differing: Any, size: Any) -> Any:
+        """Whether sets with ``size`` shingles together can be similar if ``differing`` parity bits differ; columns or arrays."""
+        return (100 + self.percent) * differing <= (100 - self.percent) * size
 
 
 def shingle_rows(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,6 +98,14 @@ def differing_bits(a: Column, b: Column) -> Column:
     return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
 
 
+def _first(values: Column, count: int) -> Column:
+    return F.slice(values, 1, count)
+
+
+def _after(values: Column, count: int) -> Column:
+    return F.slice(values, F.lit(count + 1), F.size(values)) if count else values
+
+
 def shared_groups(rows: DataFrame) -> DataFrame:
     """``signature, set_id`` of the groups that hold different sets, from a row for each signature of a set.
 
@@ -112,8 +125,10 @@ def similar_pairs(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, rule:
     """
     brief = [sketches.select(*(F.col(c).alias(f"{c}_{end}") for c in ("id", "size", "parity"))) for end in "ab"]
     both = pairs.join(brief[0], F.col("a") == F.col("id_a")).join(brief[1], F.col("b") == F.col("id_b"))
-    differing = differing_bits(F.col("parity_a"), F.col("parity_b"))
-    near = stage(both.where(rule.may_link(differing, F.col("size_a") + F.col("size_b"))).select("a", "b"), "near-pairs")
+    sampled, parity = ([part(F.col(f"parity_{end}"), rule.sampled) for end in "ab"] for part in (_first, _after))
+    if rule.sampled:
+        both = both.where(differing_bits(*sampled) <= rule.most_bits)
+    near = stage(both.where(rule.may_link(differing_bits(*parity), F.col("size_a") + F.col("size_b"))).select("a", "b"), "near-pairs")
     # Once written, the ids are known to be few, and Spark sends them to the texts instead of shuffling those.
     wanted = stage(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-ids")
 
@@ -196,6 +211,8 @@ def _pairs_between_blocks(apart: DataFrame, sketches: DataFrame, rule: Rule, siz
     Members of a block have sketches of one length.
     """
     numbers = ["id", "size", "component"]
+    # Where the parity bits of the whole set begin.
+    start = len(numbers) + rule.sampled
 
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         values = np.column_stack([table.column(c).to_numpy() for c in numbers] + [np.array(table.column("parity").to_pylist(), np.int64)])
@@ -207,18 +224,21 @@ def _pairs_between_blocks(apart: DataFrame, sketches: DataFrame, rule: Rule, siz
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right, width, other_width in zip(*(batch.column(c).to_pylist() for c in ("members", "others", "width", "other_width"))):
-                a = np.frombuffer(left, np.int64).reshape(-1, len(numbers) + width)
-                b = np.frombuffer(right, np.int64).reshape(-1, len(numbers) + other_width)
-                of_a, of_b = folded(a[:, len(numbers) :], other_width), folded(b[:, len(numbers) :], width)
+                a = np.frombuffer(left, np.int64).reshape(-1, start + width)
+                b = np.frombuffer(right, np.int64).reshape(-1, start + other_width)
+                of_a, of_b = folded(a[:, start:], other_width), folded(b[:, start:], width)
                 for row, sketch in zip(a, of_a):
                     fits = 100 * np.minimum(row[1], b[:, 1]) >= rule.percent * np.maximum(row[1], b[:, 1])
                     near = np.flatnonzero(fits & (row[0] > b[:, 0]) & (row[2] != b[:, 2]))
+                    if rule.sampled:
+                        samples = b[near, len(numbers) : start] ^ row[len(numbers) : start]
+                        near = near[np.bitwise_count(samples.view(np.uint64)).sum(axis=1, dtype=np.int64) <= rule.most_bits]
                     differing = np.bitwise_count((of_b[near] ^ sketch).view(np.uint64)).sum(axis=1, dtype=np.int64)
                     found = b[near[rule.may_link(differing, row[1] + b[near, 1])], 0]
                     if len(found):
                         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), row[0])), pa.array(found)], ["a", "b"])
 
-    sketched = apart.join(sketches.select("id", "parity", F.size("parity").alias("width")), "id")
+    sketched = apart.join(sketches.select("id", "parity", (F.size("parity") - rule.sampled).alias("width")), "id")
     sketched = sketched.withColumn("block", F.floor(F.col("place") / BLOCK))
     packed = sketched.groupBy("signature", "width", "block").applyInArrow(pack, "signature long, width long, block long, members binary")
     blocks_of = stage(packed, "blocks")
