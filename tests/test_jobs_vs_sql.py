@@ -14,7 +14,7 @@ import os
 import pytest
 
 from compare import assert_same, duck, tables_root
-from tonetide.plans import activity, assets, fits, foresight, prices, snapshots, tone
+from tonetide.plans import activity, assets, fits, forecasts, foresight, prices, snapshots, tone, vocabulary
 from tonetide.streaming import jobs as streams
 
 CASES = [
@@ -42,6 +42,12 @@ CASES = [
     (foresight.daily_tone_as_known, foresight.DAILY_TONE_AS_KNOWN_SQL),
     (foresight.tone_portfolio_backtest, foresight.TONE_PORTFOLIO_BACKTEST_SQL),
     (foresight.words_before_price_moves, foresight.WORDS_BEFORE_PRICE_MOVES_SQL),
+    (forecasts.walk_forward_return_forecast, forecasts.WALK_FORWARD_RETURN_FORECAST_SQL),
+    (forecasts.tone_price_break_date, forecasts.TONE_PRICE_BREAK_DATE_SQL),
+    (forecasts.record_weighted_tone, forecasts.RECORD_WEIGHTED_TONE_SQL),
+    (vocabulary.suggested_topic_keywords, vocabulary.SUGGESTED_TOPIC_KEYWORDS_SQL),
+    (vocabulary.learned_abbreviations, vocabulary.LEARNED_ABBREVIATIONS_SQL),
+    (snapshots.purge_withdrawn_comments, snapshots.PURGE_WITHDRAWN_COMMENTS_SQL),
     (prices.clean_price_export, prices.CLEAN_PRICE_EXPORT_SQL),
     (prices.clean_price_quotes, prices.CLEAN_PRICE_QUOTES_SQL),
     (prices.ingest_price_payloads, prices.INGEST_PRICE_PAYLOADS_SQL),
