@@ -339,6 +339,15 @@ def test_languages_and_quality_on_held_out_rows(spark, data_dir, nothing):
     assert quality.score_quality(nothing, quality.fit_quality(nothing, labels.limit(0))).count() == 0
 
 
+def test_quality_is_learned_from_every_labelled_text(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat(repeat('Word ', 1 + id % 7), id, if(id % 10 = 0, ' ## $$', '')) AS text")
+    model = quality.fit_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 10 > 0) AS quality"))
+    raw = [row["text"].encode() for row in docs.collect()]
+    features = quality.text_features(np.frombuffer(b"".join(raw), np.uint8), np.append(0, np.cumsum([len(r) for r in raw])))
+    assert np.allclose(model.mean, features.mean(axis=0), rtol=1e-9, atol=1e-12)
+    assert (model.strengths(features) < model.cut).sum() == 3000
+
+
 @pytest.fixture(scope="module")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
