@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tonetide.operators.comments import latest_snapshots
-from tonetide.operators.snapshots import latest_version, merge_comments, read_all_versions, read_version, write_version
+from tonetide.operators.snapshots import latest_version, merge_comments, merge_version, read_all_versions, read_version, write_version
 from tonetide.streaming import jobs
 
 T = dt.datetime
@@ -45,6 +45,17 @@ def test_merge_order_and_replay_do_not_matter(spark):
     assert _rows(forward) == _rows(backward) == _rows(replayed) == want
 
 
+def test_a_repeated_merge_writes_no_rows(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="versions-"), "t")
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    write_version(latest_snapshots(df.where("score < 7")), root, 0)
+    for version in range(3):
+        merge_version(spark, root, version, df, df.schema)
+        assert _rows(read_version(spark, root, version + 1, SCHEMA)) == _rows(latest_snapshots(df))
+    assert latest_version(spark, root) == 3
+    assert len([name for name in os.listdir(root) if name.startswith("rows-")]) == 2
+
+
 def test_write_once_keeps_a_finished_version(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="versions-"), "t")
     df = spark.createDataFrame(ROWS, SCHEMA)

@@ -1,6 +1,7 @@
 """Keyed snapshot tables kept current by merging batches (copy-on-write versions).
 
-Each version of a table is a complete copy in a folder of its own. Merging a
+Each version of a table is a complete copy in a folder of its own, or shares that
+of the version before if nothing changed. Merging a
 batch reads version n, keeps the latest row per key over the stored rows and
 the batch, and writes version n + 1. The merge is a mergeable max per key, so
 it is idempotent (merging a batch twice changes nothing) and independent of
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonetide.operators.comments import latest_snapshots
+from tonetide.sources.tables import fresh_path, scan_table, sink_table
 
 
 def _finished(spark: SparkSession, root: str) -> DataFrame:
@@ -52,6 +54,11 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
         return
     folder = f"rows-{version}-{uuid.uuid4().hex}"
     df.write.parquet(f"{root.rstrip('/')}/{folder}")
+    _enter(spark, root, version, folder)
+
+
+def _enter(spark: SparkSession, root: str, version: int, folder: str) -> None:
+    """Add a complete folder to the list of finished versions."""
     entry = spark.range(1, numPartitions=1).select(F.lit(version).cast("bigint").alias("version"), F.lit(folder).alias("folder"))
     entry.write.mode("append").parquet(f"{root.rstrip('/')}/finished")
 
@@ -115,6 +122,42 @@ def merge_batch(
     return untouched.unionByName(reducer(touched.unionByName(batch)))
 
 
+def changed_comments(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """``comment_id`` of the comments that a batch adds to the stored ones or has a later scrape of."""
+    latest = batch.where("comment_id IS NOT NULL").groupBy("comment_id").agg(F.max("scraped_at").alias("__latest"))
+    stored = current.select("comment_id", F.col("scraped_at").alias("__stored"))
+    later = F.coalesce(F.col("__stored") < F.col("__latest"), F.col("__stored").isNull())
+    return latest.join(stored, "comment_id", "left").where(later).select("comment_id")
+
+
 def merge_comments(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Insert unseen comments; replace a stored one only by a later scrape."""
-    return merge_batch(current, batch, latest_snapshots, ["comment_id"])
+    """Insert unseen comments; replace a stored one only by a later scrape.
+
+    Which comments change is found from ids and times alone. Their ids are written first, so that Spark knows
+    how many there are: a few are sent to the stored rows, which then need no shuffle. If nothing
+    changes, the result is ``current`` itself.
+    """
+    if current is None:
+        return latest_snapshots(batch)
+    path = fresh_path(current.sparkSession, "changed_comments")
+    sink_table(changed_comments(current, batch), path)
+    changed = scan_table(current.sparkSession, path, "comment_id bigint")
+    if changed.isEmpty():
+        return current
+    incoming = batch.select(*current.columns).join(changed, "comment_id", "left_semi")
+    return current.join(changed, "comment_id", "left_anti").unionByName(latest_snapshots(incoming))
+
+
+def merge_version(spark: SparkSession, root: str, version: int, batch: DataFrame, schema) -> None:
+    """Merge comments into a stored version and make the result the next one, unless that is finished.
+
+    If the batch changes nothing, both versions share one folder and no row is written again.
+    """
+    if _folders(spark, root, F.col("version") == version + 1):
+        return
+    current = read_version(spark, root, version, schema)
+    merged = merge_comments(current, batch)
+    if merged is current:
+        _enter(spark, root, version + 1, _folders(spark, root, F.col("version") == version)[0].rsplit("/", 1)[1])
+    else:
+        write_version(merged, root, version + 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tonetide.functions.text import is_removed
 from tonetide.operators.comments import COMMENT_COLUMNS, latest_snapshots
-from tonetide.operators.snapshots import merge_comments, read_version, write_version
+from tonetide.operators.snapshots import merge_version, read_version, write_version
 from tonetide.plans import common
 from tonetide.sources.tables import fresh_path, scan_table, sink_table
 
@@ -27,8 +27,7 @@ def upsert_comment_snapshots(spark: SparkSession, tables_dir: str, cutoff: str =
     write_version(latest_snapshots(rows.where(F.col("scraped_at") < limit)), root, 0)
     later = rows.where(F.col("scraped_at") >= limit)
     for version in (0, 1):
-        current = read_version(spark, root, version, rows.schema)
-        write_version(merge_comments(current, later), root, version + 1)
+        merge_version(spark, root, version, later, rows.schema)
     return read_version(spark, root, 2, rows.schema)
 
 

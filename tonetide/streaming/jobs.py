@@ -29,7 +29,7 @@ from tonetide.operators.comments import (
 from tonetide.operators.headlines import scored_batches
 from tonetide.operators.mentions import asset_symbols, with_mentions
 from tonetide.operators.prices import PRICE_COLUMNS, ohlcv_from_json, rejected_payloads
-from tonetide.operators.snapshots import keep_latest, latest_version, merge_batch, merge_comments
+from tonetide.operators.snapshots import keep_latest, latest_version, merge_batch, merge_version
 from tonetide.operators.snapshots import read_all_versions, read_version, write_version
 from tonetide.plans import common
 from tonetide.plans.headlines import BATCH_COLUMNS
@@ -134,8 +134,7 @@ def stream_comment_snapshots(
     write_version(spark.createDataFrame([], schema), root, 0)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = read_version(spark, root, batch_id, schema)
-        write_version(merge_comments(current, batch), root, batch_id + 1)
+        merge_version(spark, root, batch_id, batch, schema)
 
     def writer():
         return stream_table(spark, tables_dir, "forum_comments", max_files).select(*COMMENT_COLUMNS).writeStream.foreachBatch(merge)
