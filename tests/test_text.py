@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +129,22 @@ def test_criteria_word_lists_in_one_job(spark):
     assert capped["Negative"] is None and capped["Positive"] == ["gain"]
     with pytest.raises(ValueError):
         criteria_word_lists(lexicon(spark), ["Negative", "bogus"])
+
+
+def test_token_rules_equal_their_plain_forms(spark):
+    plain = [
+        (r'(\.{2,}|--|[;@#$%&?!*()\[\]{}<>"«»“”‘’„])', " $1 "),
+        (r"([:,])([^0-9])", " $1 $2"),
+        (r"([^.])\.('?)\s", "$1 . $2 "),
+        (r"([^'\s])(n't|'ll|'re|'ve|'s|'m|'d|')\s", "$1 $2 "),
+        (r"\b(?:(can)(not)|(gon|wan)(na)|(got)(ta)|(gim|lem)(me))\b", " $1$3$5$7 $2$4$6$8 "),
+    ]
+    # Random strings of difficult parts, made up for the test.
+    parts = ["'", "n't", "'s", "'ll", " ", " ", "  ", ".", "..", ",", ":", "a", "n", "Cannot", "gonna", "é", "“", "7", "--", "\n", "\u00a0", "\x85", "!"]
+    draw = random.Random(3)
+    df = spark.createDataFrame([("".join(draw.choices(parts, k=draw.randrange(14))),) for _ in range(5000)], "text string")
+    expected = F.concat(F.lower("text"), F.lit(" "))
+    for pattern, replacement in plain:
+        expected = F.regexp_replace(expected, F.lit(pattern), F.lit(replacement))
+    expected = F.regexp_extract_all(expected, F.lit(r"[^\s\p{Z}]+"), F.lit(0))
+    assert df.where(~expected.eqNullSafe(tokenize("text"))).collect() == []

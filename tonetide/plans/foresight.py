@@ -88,9 +88,13 @@ def comment_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Texts that name no asset need not travel.
     named = named.withColumn("comment_text", F.when(F.size("symbols") > 0, F.col("comment_text")))
     current = latest_snapshots(named).where("comment_time IS NOT NULL AND size(symbols) > 0")
-    pairs = current.select(F.explode("symbols").alias("symbol"), to_day(F.col("comment_time")).alias("date"), "comment_text")
-    returns = bar_returns(common.bars(spark, tables_dir)).where("ret_next IS NOT NULL").select("symbol", "date", "ret_next")
-    return pairs.join(returns, ["symbol", "date"]).select("symbol", "date", "ret_next", tokenize(F.col("comment_text")).alias("tokens"))
+    returns = bar_returns(common.bars(spark, tables_dir)).where("ret_next IS NOT NULL")
+    by_day = returns.groupBy("date").agg(F.collect_list(F.struct("symbol", "ret_next")).alias("returns"))
+    # Each text travels and is cut into tokens once, however many assets it names.
+    dated = current.select("symbols", to_day(F.col("comment_time")).alias("date"), "comment_text").join(by_day, "date")
+    named = F.filter("returns", lambda r: F.array_contains("symbols", r["symbol"])).alias("named")
+    cut = dated.select("date", named, tokenize(F.col("comment_text")).alias("tokens"))
+    return cut.select("date", "tokens", F.explode("named").alias("r")).select("r.symbol", "date", "r.ret_next", "tokens")
 
 
 def words_before_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
