@@ -171,6 +171,8 @@ def learned_return_tone(spark: SparkSession, tables_dir: str, features: int = 1
     part = F.greatest(F.floor(4 * F.date_diff("date", F.lit(first)) / days).cast("int") - 1, F.lit(0))
     scored = with_scores(pairs, "tokens", common.lexicon(spark, tables_dir), ["Negative"]).withColumn("part", part)
     hashed = HashingTF(inputCol="tokens", outputCol="words", numFeatures=features, binary=True).transform(scored)
+    # The fit reads its rows several times, and the tokens are hashed only once.
+    hashed = common.staged(hashed.select("symbol", "date", "part", "ret_next", "negative_score", "words"), "hashed_comments")
     learnable = hashed.where("part = 0")
     if learnable.isEmpty():
         predicted = hashed.withColumn("learned", F.lit(0.0))
