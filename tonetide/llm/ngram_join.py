@@ -36,6 +36,8 @@ GRAM = 5
 #: Slots of the shingle sketch, and how many of them travel in one row.
 SLOTS, SLOTS_PER_ROW = 1 << 17, 1 << 10
 BAND_RATIO = 4
+#: Bits of a fine sketch, unless a set has more shingles.
+FINE_BITS = 2048
 RULE = Rule(words=GRAM, percent=75)
 
 
@@ -86,14 +88,14 @@ def signatures(shingles: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
 
 
 def set_profiles(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets, null for empty ones) and ``parity`` of every row."""
+    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets, null for empty ones), ``parity`` and ``fine`` of every row."""
 
     def profile(block: Block) -> list[pa.Array]:
         sets = shingle_sets(block.data, block.offsets, GRAM)
-        parity = pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))
-        return [pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) for s in sets], pa.int64()), parity]
+        sketches = [pa.array([sketch(s) for s in sets], pa.list_(pa.int64())) for sketch in (parity_sketch, fine_sketch)]
+        return [pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) for s in sets], pa.int64()), *sketches]
 
-    kinds = {"n_shingles": LongType(), "set_id": LongType(), "parity": ArrayType(LongType())}
+    kinds = {"n_shingles": LongType(), "set_id": LongType(), "parity": ArrayType(LongType()), "fine": ArrayType(LongType())}
     return map_blocks(docs.select("doc_id", "text"), "text", kinds, profile, drop=["text"])
 
 
@@ -117,6 +119,12 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return parity_bits(shingles, max(64, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 64)
 
 
+def fine_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parity bits with up to 16 for each shingle of a usual text, so that few differences share a bit and hide each other."""
+    bits = 1 << max(len(shingles) - 1, 0).bit_length()
+    return parity_bits(shingles, max(64, bits, min(8 * bits, FINE_BITS)))
+
+
 def link_similar(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 

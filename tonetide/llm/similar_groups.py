@@ -148,7 +148,8 @@ def link_members(docs: DataFrame, profiles: DataFrame, shared: DataFrame, rule:
     """``doc_id, n_shingles, component_id`` of every row of ``profiles``.
 
     ``profiles`` has ``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets, null for
-    empty ones) and ``parity``; ``shared`` has ``signature`` and ``set_id``. ``component_id`` is the
+    empty ones) and ``parity``, and may have longer sketches, ``fine``, for the comparison of whole groups;
+    ``shared`` has ``signature`` and ``set_id``. ``component_id`` is the
     smallest ``doc_id`` reachable by links. Rows that share a ``doc_id`` count as linked, and rows without one
     belong to a group only through others that have one.
     """
@@ -159,7 +160,8 @@ def link_members(docs: DataFrame, profiles: DataFrame, shared: DataFrame, rule:
     )
     shared = stage(shared.join(nodes, "set_id").select("signature", "id", "size"), "signatures")
     members = shared.select("id").distinct()
-    sketches = profiles.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "parity").join(members, "id")
+    kinds = [c for c in ("parity", "fine") if c in profiles.columns]
+    sketches = profiles.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), *kinds).join(members, "id")
     sketches = stage(sketches, "sketches")
 
     # First each set meets the group leader with which it shares most groups.
@@ -215,30 +217,38 @@ def _pairs_between_blocks(apart: DataFrame, sketches: DataFrame, rule: Rule, siz
     start = len(numbers) + rule.sampled
 
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        values = np.column_stack([table.column(c).to_numpy() for c in numbers] + [np.array(table.column("parity").to_pylist(), np.int64)])
+        parity = table.column("parity").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        values = np.column_stack([*(table.column(c).to_numpy() for c in numbers), parity])
         return pa.table({"signature": [key[0].as_py()], "width": [key[1].as_py()], "block": [key[2].as_py()], "members": pa.array([values.tobytes()], pa.binary())})
 
     def folded(parity: np.ndarray, width: int) -> np.ndarray:
-        return parity if parity.shape[1] <= width else parity[:, :width] ^ parity[:, width:]
+        while parity.shape[1] > width:
+            half = parity.shape[1] // 2
+            parity = parity[:, :half] ^ parity[:, half:]
+        return parity
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right, width, other_width in zip(*(batch.column(c).to_pylist() for c in ("members", "others", "width", "other_width"))):
                 a = np.frombuffer(left, np.int64).reshape(-1, start + width)
                 b = np.frombuffer(right, np.int64).reshape(-1, start + other_width)
-                of_a, of_b = folded(a[:, start:], other_width), folded(b[:, start:], width)
-                for row, sketch in zip(a, of_a):
+                # Folded sketches rule out most pairs at less cost, and the full ones nearly all others.
+                full = min(width, other_width)
+                of_a, of_b = ([folded(x[:, start:], bits) for bits in (max(full // 8, 1), full)] for x in (a, b))
+                for row, *own in zip(a, *of_a):
                     fits = 100 * np.minimum(row[1], b[:, 1]) >= rule.percent * np.maximum(row[1], b[:, 1])
                     near = np.flatnonzero(fits & (row[0] > b[:, 0]) & (row[2] != b[:, 2]))
                     if rule.sampled:
                         samples = b[near, len(numbers) : start] ^ row[len(numbers) : start]
                         near = near[np.bitwise_count(samples.view(np.uint64)).sum(axis=1, dtype=np.int64) <= rule.most_bits]
-                    differing = np.bitwise_count((of_b[near] ^ sketch).view(np.uint64)).sum(axis=1, dtype=np.int64)
-                    found = b[near[rule.may_link(differing, row[1] + b[near, 1])], 0]
-                    if len(found):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), row[0])), pa.array(found)], ["a", "b"])
-
-    sketched = apart.join(sketches.select("id", "parity", (F.size("parity") - rule.sampled).alias("width")), "id")
+                    for sketch, others in zip(own, of_b):
+                        differing = np.bitwise_count((others[near] ^ sketch).view(np.uint64)).sum(axis=1, dtype=np.int64)
+                        near = near[rule.may_link(differing, row[1] + b[near, 1])]
+                    if len(near):
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(near), row[0])), pa.array(b[near, 0])], ["a", "b"])
+
+    finest = F.col("fine" if "fine" in sketches.columns else "parity")
+    sketched = apart.join(sketches.select("id", finest.alias("parity"), (F.size(finest) - rule.sampled).alias("width")), "id")
     sketched = sketched.withColumn("block", F.floor(F.col("place") / BLOCK))
     packed = sketched.groupBy("signature", "width", "block").applyInArrow(pack, "signature long, width long, block long, members binary")
     blocks_of = stage(packed, "blocks")
