@@ -168,6 +168,17 @@ def test_long_distinct_texts_of_a_group_are_told_apart_by_sketches():
     assert not ngram_join.RULE.may_link(differing, len(a) + len(b))
 
 
+def test_sketches_tell_apart_most_sets_that_are_somewhat_less_similar():
+    draw = np.random.default_rng(6)
+    left = 0
+    for _ in range(200):
+        whole = draw.integers(0, 1 << 63, 172).astype(np.uint64)
+        # 120 of 172 shingles are shared, a similarity of 0.70.
+        a, b = (ngram_join.fine_sketch(np.unique(part)) for part in (whole[:146], whole[26:]))
+        left += bool(ngram_join.RULE.may_link(np.bitwise_count((a ^ b).view(np.uint64)).sum(), 292))
+    assert left < 20
+
+
 def test_parity_of_whole_sets_rules_out_pairs_just_below_the_bound():
     draw = np.random.default_rng(4)
     for size in (60, 500, 20_000):
