@@ -12,7 +12,8 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tonetide.llm.token_alignment import NOTHING, Tokens, align_documents, compose, fragment_of, with_link_counts, whole
+from tonetide.llm import token_alignment
+from tonetide.llm.token_alignment import NOTHING, Tokens, align_and_count, align_documents, compose, fragment_of, with_link_counts, whole
 from tonetide.llm.byte_bpe import byte_characters
 
 BYTE_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -69,12 +70,21 @@ def test_equals_plain_alignment(spark):
         digest = hashlib.sha256(text.encode()).hexdigest() if own else ""
         expected[doc_id] = (*sizes, digest, best, sum(n * held[pair] for pair, n in linked.items()))
     for chunk in (64 << 10, 50):
-        found = with_link_counts(align_documents(docs, BYTE_FILE, PIECE_FILE, chunk))
-        assert found.columns == ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_best", "count_sum"]
-        assert {row[0]: tuple(row[1:]) for row in found.collect()} == expected
+        apart = with_link_counts(align_documents(docs, BYTE_FILE, PIECE_FILE, chunk))
+        for found in (apart, align_and_count(docs, BYTE_FILE, PIECE_FILE, chunk)):
+            assert found.columns == ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_best", "count_sum"]
+            assert {row[0]: tuple(row[1:]) for row in found.collect()} == expected
     assert with_link_counts(align_documents(docs.limit(0), BYTE_FILE, PIECE_FILE)).count() == 0
 
 
+def test_texts_are_aligned_and_counted_in_one_python_process_at_a_time(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(token_alignment, "_with_counts", lambda bundles: plans.append(bundles._jdf.queryExecution().optimizedPlan().toString()))
+    align_and_count(spark.createDataFrame([(1, "one two")], "doc_id long, text string"), BYTE_FILE, PIECE_FILE)
+    short = plans[0].split("MapInArrow finish")[0]
+    assert short.count("MapInArrow") == 1
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_fragments_compose_in_any_grouping(seed):
     draw = np.random.default_rng(seed)

@@ -96,5 +96,4 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How two tokenizers cut every document alike, and how usual its linked tokens are in the corpus."""
     docs = read_table(spark, tables_dir, "documents")
-    aligned = token_alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    return token_alignment.with_link_counts(aligned)
+    return token_alignment.align_and_count(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 import secrets
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
@@ -26,7 +26,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonetide.llm.arrow_columns import in_small_batches
+from tonetide.llm.arrow_columns import BATCH_BYTES, in_small_batches
 from tonetide.llm.blocks import blocks, list_column
 from tonetide.llm.byte_bpe import byte_encoding
 from tonetide.llm.components import stage
@@ -43,6 +43,8 @@ REMEMBERED_WORDS = 150_000
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _UNUSUAL_SPACE = re.compile(r"\s\s|\s\Z|\0")
 
+Batches = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class Tokens(NamedTuple):
     """Ids of consecutive tokens and the byte offsets where they end."""
@@ -299,8 +301,8 @@ def _read_fragment(row: dict) -> Fragment:
     return Fragment((row["prefix_a"], row["prefix_b"]), groups, (row["suffix_a"], row["suffix_b"]))
 
 
-def align_long_texts(docs: DataFrame, rules: str, model: bytes, chunk: int) -> DataFrame:
-    """Groups of each text, from fragments that are tokenized and composed by many tasks."""
+def align_long_texts(docs: DataFrame, rules: str, model: bytes, chunk: int, then: Batches, schema: str) -> DataFrame:
+    """Groups of each text, from fragments that are tokenized and composed by many tasks; ``then`` is applied to them."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -325,8 +327,10 @@ def align_long_texts(docs: DataFrame, rules: str, model: bytes, chunk: int) -> D
         return pa.Table.from_pylist([_fragment_row(keys, all(row["exact"] for row in rows), compose(map(_read_fragment, rows)))], fragment_schema)
 
     def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield _aligned_rows(pa.array([row["doc_id"]], pa.int64()), [whole(_read_fragment(row)) if row["exact"] else NO_GROUPS])
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        yield from then(
+            _aligned_rows(pa.array([row["doc_id"]], pa.int64()), [whole(_read_fragment(row)) if row["exact"] else NO_GROUPS]) for row in rows
+        )
 
     kinds = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "string": pa.string(), "array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64())}
     fragment_schema = pa.schema([(name, kinds[kind]) for name, kind in (column.split() for column in _FRAGMENT.split(", "))])
@@ -337,7 +341,7 @@ def align_long_texts(docs: DataFrame, rules: str, model: bytes, chunk: int) -> D
     while last:
         fragments = fragments.groupBy("text_id", F.floor(F.col("part") / ARITY)).applyInArrow(reduce, _FRAGMENT)
         last //= ARITY
-    return fragments.mapInArrow(finish, _ALIGNED)
+    return fragments.mapInArrow(finish, schema)
 
 
 def align_documents(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, chunk: int = CHUNK) -> DataFrame:
@@ -347,19 +351,64 @@ def align_documents(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str,
     the text. ``pairs`` holds each linked pair of ids once, A's in the upper half, and ``times`` how often.
     Null and empty texts, and texts whose bytes B does not give back, have no tokens.
     """
+    return _align(docs, byte_tokenizer, piece_tokenizer, chunk, iter, _ALIGNED)
+
+
+def _align(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, chunk: int, then: Batches, schema: str) -> DataFrame:
+    """Aligned documents after ``then``, which runs in the process that aligns them."""
     rules = read_rules(byte_tokenizer)
     with open(piece_tokenizer, "rb") as file:
         model = file.read()
 
-    def align_short(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             data, ends = block.data.tobytes(), block.offsets.tolist()
             texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
             yield _aligned_rows(block.rows.column("doc_id"), list(_loaded(rules, model).align_texts(texts)))
 
+    def align_short(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from then(aligned(batches))
+
     rows = in_small_batches(docs.select(F.col("doc_id").cast("long"), "text"))
     is_long = F.coalesce(F.octet_length("text") > chunk, F.lit(False))
-    return rows.where(~is_long).mapInArrow(align_short, _ALIGNED).union(align_long_texts(rows.where(is_long), rules, model, chunk))
+    return rows.where(~is_long).mapInArrow(align_short, schema).union(align_long_texts(rows.where(is_long), rules, model, chunk, then, schema))
+
+
+_NUMBERS = [c.split()[0] for c in _ALIGNED.split(", ")][:-2]
+_BUNDLES = "bundle long, pairs array<long>, held array<long>, rows binary, times binary"
+
+
+def _bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Aligned documents packed by the bundle, with each pair that it holds once and the number of its documents with that pair."""
+    for batch in _gathered(batches):
+        lists, times = batch.column("pairs"), batch.column("times").flatten()
+        pairs, places, held = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        own = list_column(places.astype(np.int32), np.append(0, np.cumsum(lists.value_lengths().to_numpy())))
+        rows = pa.RecordBatch.from_arrays([*(batch.column(c) for c in _NUMBERS), own], [*_NUMBERS, "places"])
+        with pa.BufferOutputStream() as out:
+            with pa.ipc.new_stream(out, rows.schema) as writer:
+                writer.write_batch(rows)
+            packed = out.getvalue().to_pybytes()
+        columns = [pa.array([secrets.randbits(63)]), pa.array([pairs]), pa.array([held]), pa.array([packed]), pa.array([times.to_numpy().astype(np.int32).tobytes()])]
+        yield pa.RecordBatch.from_arrays(columns, ["bundle", "pairs", "held", "rows", "times"])
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_BYTES``."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= BATCH_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def align_and_count(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, chunk: int = CHUNK) -> DataFrame:
+    """What :func:`with_link_counts` gives for :func:`align_documents`, with half as many Python processes at a time."""
+    return _with_counts(_align(docs, byte_tokenizer, piece_tokenizer, chunk, _bundles, _BUNDLES))
 
 
 def with_link_counts(aligned: DataFrame) -> DataFrame:
@@ -369,20 +418,11 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     links; ``n_best`` are the links whose count is the highest of their A id. Documents travel in bundles, so
     that a pair is looked up once for each bundle and no task needs the counts of the whole corpus.
     """
-    numbers = [c for c in aligned.columns if c not in ("pairs", "times")]
+    return _with_counts(in_small_batches(aligned).mapInArrow(_bundles, _BUNDLES))
 
-    def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists, times = batch.column("pairs"), batch.column("times").flatten()
-            pairs, places, held = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-            own = list_column(places.astype(np.int32), np.append(0, np.cumsum(lists.value_lengths().to_numpy())))
-            rows = pa.RecordBatch.from_arrays([*(batch.column(c) for c in numbers), own], [*numbers, "places"])
-            with pa.BufferOutputStream() as out:
-                with pa.ipc.new_stream(out, rows.schema) as writer:
-                    writer.write_batch(rows)
-                packed = out.getvalue().to_pybytes()
-            columns = [pa.array([secrets.randbits(63)]), pa.array([pairs]), pa.array([held]), pa.array([packed]), pa.array([times.to_numpy().astype(np.int32).tobytes()])]
-            yield pa.RecordBatch.from_arrays(columns, ["bundle", "pairs", "held", "rows", "times"])
+
+def _with_counts(bundles: DataFrame) -> DataFrame:
+    """Documents of all bundles with ``n_best`` and ``count_sum``."""
 
     def add_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bundled in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -393,9 +433,8 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
             lists, times = rows.column("places"), np.frombuffer(bundled["times"], np.int32)
             places, ends = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
             sums = [np.diff(np.append(0, np.cumsum(times * values[places]))[ends]) for values in (best, counts)]
-            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in numbers), *map(pa.array, sums)], [*numbers, "n_best", "count_sum"])
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in _NUMBERS), *map(pa.array, sums)], [*_NUMBERS, "n_best", "count_sum"])
 
-    bundles = in_small_batches(aligned).mapInArrow(bundle, "bundle long, pairs array<long>, held array<long>, rows binary, times binary")
     bundles = stage(bundles, "bundles")
     held = bundles.select(F.explode(F.arrays_zip("pairs", "held")).alias("x")).groupBy(F.col("x.pairs").alias("pair")).agg(F.sum("x.held").alias("n"))
     held = stage(held.withColumn("a", F.shiftright("pair", 32)), "link-counts")
@@ -406,5 +445,4 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     empty = F.array().cast("array<long>")
     joined = bundles.select("bundle", "rows", "times").join(looked_up, "bundle", "left")
     joined = joined.select("rows", "times", *(F.coalesce(F.col(f"found.{c}").cast("array<long>"), empty).alias(c) for c in ("at", "n", "best")))
-    schema = aligned.select(*numbers, F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum")).schema
-    return joined.mapInArrow(add_counts, schema)
+    return joined.mapInArrow(add_counts, _ALIGNED.replace("pairs array<long>, times array<long>", "n_best long, count_sum long"))
