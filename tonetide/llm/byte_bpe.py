@@ -7,8 +7,9 @@ from functools import lru_cache
 
 import tiktoken
 
-#: Where texts are cut before bytes are merged, as byte-level vocabularies of this kind expect.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Where texts are cut before bytes are merged, as byte-level vocabularies of this kind expect. Runs that end where their
+#: characters do are matched without steps back, which cuts alike and takes less time.
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def byte_characters() -> list[str]:
