@@ -78,6 +78,15 @@ def test_word_tokens_match_the_library(docs, nothing, texts):
     assert word_bpe.encode_texts(nothing, path).count() == 0
 
 
+def test_encoding_and_decoding_share_one_python_process_per_task(spark, docs):
+    path = tokenizer("word_bpe_49k.json")
+    decoded = word_bpe.decode_ids(word_bpe.encode_texts(docs, path), path)
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    ids = spark.createDataFrame([(1, None), (2, []), (3, [0, 0])], "doc_id long, ids array<int>")
+    first = Tokenizer.from_file(path).id_to_token(0)
+    assert [row["decoded"] for row in word_bpe.decode_ids(ids, path).orderBy("doc_id").collect()] == ["", "", f"{first} {first}"]
+
+
 def test_token_files_keep_order_and_places(spark, docs, nothing, texts):
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     folder = tempfile.mkdtemp()

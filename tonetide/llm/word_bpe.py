@@ -20,13 +20,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from tonetide.llm.arrow_columns import in_small_batches, map_blocks
+from tonetide.llm.arrow_columns import map_blocks
 from tonetide.llm.blocks import Block
 from tonetide.llm.byte_bpe import byte_characters
 
@@ -47,9 +46,6 @@ class WordBpe:
         vocab = spec["model"]["vocab"]
         end = spec["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = np.full(max([*vocab.values(), *self.special.values()]) + 1, "", object)
-        for token, i in [*vocab.items(), *self.special.items()]:
-            self.tokens[i] = token
         chars = byte_characters()
         self.inner = np.array([vocab[c] for c in chars], np.int64)
         self.final = np.array([vocab[c + end] for c in chars], np.int64)
@@ -61,7 +57,7 @@ class WordBpe:
         self.ranks = np.argsort(keys, kind="stable")
         self.keys = keys[self.ranks]
         # A product that an earlier merge already uses must be formed one place at a time.
-        first_use = np.full(len(self.tokens), len(pairs))
+        first_use = np.full(max(vocab.values()) + 1, len(pairs))
         np.minimum.at(first_use, left, np.arange(len(pairs)))
         np.minimum.at(first_use, right, np.arange(len(pairs)))
         self.one_by_one = first_use[self.products] < np.arange(len(pairs))
@@ -165,6 +161,13 @@ def read_rules(path: str) -> str:
         return file.read()
 
 
+def tokens_by_id(rules: str) -> list[str]:
+    """The text of every token, word ends included; ids without a token have an empty one."""
+    spec = json.loads(rules)
+    texts = {i: token for token, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return [texts.get(i, "") for i in range(max(texts) + 1)]
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Replace each whole text by its token ids, without added special tokens.
 
@@ -187,24 +190,14 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str =
 
     The vocabulary has no decoder of its own, so this is what its library returns
     too. Null or empty ids give an empty text.
+
+    Spark's own expressions look the tokens up. Another Python process for that would
+    run beside the one that encodes, and both would come to hold the vocabulary.
     """
-    rules = read_rules(tokenizer)
-    kept = [c for c in encoded.columns if c != text]
-    schema = encoded.select(*kept).withColumn(text, F.lit("")).schema
-
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = pa.array(_loaded(rules).tokens.tolist(), pa.string())
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
-                lists = rows.column(ids)
-                counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-                offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
-                words = pa.ListArray.from_arrays(offsets, tokens.take(lists.flatten()))
-                joined = pc.binary_join(words, " ")
-                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), joined], [*kept, text])
-
-    return in_small_batches(encoded.select(*kept)).mapInArrow(decode, schema)
+    # No token holds a line break: the vocabulary writes such bytes as other characters.
+    tokens = F.split(F.lit("\n".join(tokens_by_id(read_rules(tokenizer)))), "\n")
+    words = F.transform(ids, lambda i: tokens[i])
+    return encoded.drop(text).withColumn(text, F.coalesce(F.array_join(words, " "), F.lit("")))
 
 
 def token_digests(encoded: DataFrame, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
