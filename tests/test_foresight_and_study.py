@@ -54,6 +54,17 @@ def test_mention_lists_are_alike_for_lists_of_any_size(spark):
     assert with_mention_lists(df, "text", symbols.limit(0)).first()["symbols"] == []
 
 
+def test_words_count_each_asset_and_day_once(spark):
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    # More assets than one number has bits, each discussed twice on the first day and half of them once on the second.
+    rows = [(f"S{i}", first, 0.5, ["all", "all", f"w{i}"]) for i in range(130)] + [(f"S{i}", first, 0.5, ["all"]) for i in range(130)]
+    rows += [(f"S{i}", second, -0.5, ["all", None]) for i in range(65)] + [("S1", second, -0.5, [])]
+    pairs = spark.createDataFrame(rows, "symbol string, date date, ret_next double, tokens array<string>")
+    found = {r["word"]: tuple(r)[1:] for r in foresight.word_returns(pairs).collect()}
+    assert found == {"all": (325, 195, 97.5), None: (65, 65, -32.5)} | {f"w{i}": (1, 1, 0.5) for i in range(130)}
+    assert foresight.word_returns(pairs.where("false")).count() == 0
+
+
 def plain_granger(y, x, lags):
     days = range(lags, len(y))
     own = np.array([[1, *(y[d - k] for k in range(1, lags + 1))] for d in days])

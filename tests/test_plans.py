@@ -9,7 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from tonetide.operators.headlines import scored_batches
-from tonetide.plans import activity, common, tone
+from tonetide.plans import activity, common, foresight, tone
 
 
 def formatted_plan(df) -> str:
@@ -69,3 +69,10 @@ def test_topic_filter_runs_before_the_spread(spark, sf001):
     # Nodes are numbered from the scan upwards: the filter comes before the exchange.
     order = [n for _, n in sorted(zip(ids, names))]
     assert order.index("Filter") < order.index("Exchange")
+
+
+def test_words_are_not_grouped_by_asset_and_day(spark, sf0001):
+    plan = formatted_plan(foresight.words_before_price_moves(spark, sf0001))
+    keys = [next(line for line in s.splitlines() if line.startswith("Keys")) for s in node_sections(plan, "HashAggregate")]
+    by_word = [k for k in keys if "word#" in k]
+    assert by_word and not any("symbol#" in k for k in by_word)

words_before_price_moves: share one group among 64 assets when counting words

Symptom: Counting words kept a group in memory for every word, asset and day, and tasks with less memory than that spilled to disk.
Evidence: On 0.07 GB of comments the counting stage passed on 11,614,706 groups (205 MB), and its largest task held 218 MB.
Fix: Groups are now per word, day and 64 assets, with one bit for each asset, from which the distinct asset-days are counted exactly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1924 -> 888 s, shuffle 3.23 -> 1.47 GB, spill 1.90 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 73 -> 29 s, peak JVM execution memory of a task 1007 -> 235 MB; at 6 GB of input CPU 9665 -> 4376 s, shuffle 19.08 -> 8.07 GB, spill 13.77 -> 0.00 GB, read 9.62 -> 9.64 GB, longest task 106 -> 28 s, peak JVM execution memory of a task 1644 -> 268 MB; with hot keys, at 1 GB of input CPU 1742 -> 931 s, shuffle 3.23 -> 1.47 GB, spill 1.89 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 60 -> 34 s, peak JVM execution memory of a task 1007 -> 235 MB.

@@ -97,17 +97,32 @@ def comment_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select("date", "tokens", F.explode("named").alias("r")).select("r.symbol", "date", "r.ret_next", "tokens")
 
 
+def word_returns(pairs: DataFrame) -> DataFrame:
+    """``word, n_pairs, n_asset_days, total`` over the rows of :func:`comment_returns` whose comment holds the word.
+
+    A group for every word, asset and day would fill a task's memory. Instead, 64 assets share a group, which has one
+    bit for each of them. Assets are numbered from the most discussed one, so that most comments fall into the first groups.
+    """
+    by_use = Window.orderBy(F.desc("count"), "symbol")
+    numbers = pairs.groupBy("symbol").count().select("symbol", (F.row_number().over(by_use) - 1).alias("number"))
+    numbered = pairs.join(F.broadcast(numbers), "symbol")
+    asset = F.expr("number div 64").alias("block"), F.expr("shiftleft(1L, number % 64)").alias("asset")
+    used = numbered.select("date", *asset, "ret_next", F.explode(F.array_distinct("tokens")).alias("word"))
+    daily = used.groupBy("word", "date", "block").agg(F.count("*").alias("n"), F.sum("ret_next").alias("total"), F.bit_or("asset").alias("assets"))
+    return daily.groupBy("word").agg(
+        F.sum("n").alias("n_pairs"), F.sum(F.bit_count("assets")).alias("n_asset_days"), F.sum("total").alias("total")
+    )
+
+
 def words_before_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every word used about an asset, the mean return of the next day, with and without the word.
 
-    Words are first counted per asset and day, so a word in every comment is spread over many tasks. What
+    Words are first counted per day, so a word in every comment is spread over many tasks. What
     followed other comments comes from the totals less the word's own share.
     """
     pairs = common.staged(comment_returns(spark, tables_dir), "comment_returns")
     n_all, sum_all = pairs.agg(F.count("*"), F.sum("ret_next")).first()
-    used = pairs.select("symbol", "date", "ret_next", F.explode(F.array_distinct("tokens")).alias("word"))
-    daily = used.groupBy("word", "symbol", "date").agg(F.count("*").alias("n"), F.sum("ret_next").alias("total"))
-    words = daily.groupBy("word").agg(F.sum("n").alias("n_pairs"), F.count("*").alias("n_asset_days"), F.sum("total").alias("total"))
+    words = word_returns(pairs)
     others = F.lit(n_all) - F.col("n_pairs")
     listed = criterion_words(common.lexicon(spark, tables_dir)).withColumn("listed", F.lit(True))
     return words.join(listed, "word", "left").select(
