suggested_topic_keywords: look for tickers by a plain substring test

Symptom: Most CPU time of the keyword suggestions went into finding out which assets a comment mentions.
Evidence: On 0.07 GB of comments, 97 of about 100 task seconds were in the stage that matches tickers and cuts words; instr steps through the text by characters to return a position that nobody needs.
Fix: Ticker lists of comments are found with contains, which compares bytes and gives the same matches.
Effect: at 1 GB of input CPU 1454 -> 906 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 102 -> 53 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 7843 -> 4584 s, shuffle 5.85 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.74 GB, longest task 82 -> 51 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1450 -> 901 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 90 -> 52 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -66,7 +66,7 @@ def with_mention_lists(df: DataFrame, text_col: str, symbols: DataFrame, max_inl
         return joined.withColumn("symbols", F.coalesce("symbols", nothing))
     pairs = ", ".join(f"named_struct('s', {sql_text(s)}, 'l', {sql_text(s.lower())})" for s in sorted(names))
     # The outer lambda binds the lower-cased text once for all tickers.
-    hits = f"transform(array(lower(`{text_col}`)), t -> transform(filter(array({pairs}), c -> instr(t, c.l) > 0), c -> c.s))[0]"
+    hits = f"transform(array(lower(`{text_col}`)), t -> transform(filter(array({pairs}), c -> contains(t, c.l)), c -> c.s))[0]"
     return df.withColumn("symbols", F.coalesce(F.expr(hits), nothing))
 
 
